@@ -19,6 +19,21 @@ _REF = "ref"
 _ERROR = "error"
 
 
+def tagged_key_counts(entities: DataFrame, *by: str) -> DataFrame:
+    """Counts per census key `(tag, node_id)`: one key per kind, one per referenced node.
+
+    Rows of blocks that did not decode (no kind) count under the tag `error`.
+    Works on streaming DataFrames too, where it is the state of the census.
+    """
+    return _tagged_keys(entities, *by)
+
+
+def census_from_key_counts(counts: DataFrame, min_refs: int = 3) -> DataFrame:
+    """The census, with errors, from `(tag, node_id, n)` key counts."""
+    errors = F.coalesce(F.sum(F.when(F.col("tag") == _ERROR, F.col("n"))), F.lit(0))
+    return counts.agg(errors.alias("errors"), *_census_aggs(min_refs))
+
+
 def _tagged_keys(entities: DataFrame, *by: str) -> DataFrame:
     # A decoded row without a kind is an undecodable block; it is counted as an error.
     kind_key = F.array(F.struct(F.coalesce(F.col("entity_type"), F.lit(_ERROR)).alias("tag"),
@@ -53,8 +68,7 @@ def decoded_census(decoded: DataFrame, min_refs: int = 3) -> DataFrame:
     `decoded` holds entity rows plus one row without a kind per bad block, as
     the file scans return them, so errors and counts come from one pass.
     """
-    errors = F.coalesce(F.sum(F.when(F.col("tag") == _ERROR, F.col("n"))), F.lit(0))
-    return _tagged_keys(decoded).agg(errors.alias("errors"), *_census_aggs(min_refs))
+    return census_from_key_counts(_tagged_keys(decoded), min_refs)
 
 
 def census_by_source(entities: DataFrame, min_refs: int = 3) -> DataFrame:

@@ -1,0 +1 @@
+"""Incremental versions of the audits for data that keeps arriving."""
