@@ -25,6 +25,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mapaudit.sources import pbf
 
@@ -41,7 +42,9 @@ DECODED_SCHEMA = (
     "lat_nano bigint, lon_nano bigint, lat double, lon double, "
     "node_refs array<bigint>, member_ids array<bigint>, error string")
 
-FRAME_SCHEMA = "array<struct<block_id:bigint,kind:string,offset:bigint,size:bigint>>"
+FRAME_SCHEMA = T.ArrayType(T.StructType([
+    T.StructField("block_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("offset", T.LongType()), T.StructField("size", T.LongType())]))
 
 
 def is_framed(path_col="path"):
