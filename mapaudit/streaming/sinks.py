@@ -30,7 +30,8 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All rows written by `overwrite_batch`, without the batch id."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    columns = [field.name for field in spark.createDataFrame([], schema).schema]
+    return spark.read.parquet(root).select(*columns)
 
 
 def _fs(spark: SparkSession, path: str):
