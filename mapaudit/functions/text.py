@@ -8,17 +8,24 @@ Two number formats are used by the exports:
 * `shortest_decimal`: the shortest plain decimal that reads back as the same
   double, with at least one decimal (12.5, 3.0, 0.0001). Spark's own cast to
   string switches to exponent notation outside [1e-3, 1e7) and, on some Java
-  versions, is not always the shortest; here the number is printed with 1, 2,
-  ... decimals and the first form that reads back exactly is kept. All of it
-  stays in the JVM.
+  versions, is not always the shortest, so this one runs as a vectorised
+  pandas function on Arrow batches. It is only used to render final results
+  (reports and layer texts), never inside an aggregation or a join.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_MAX_DECIMALS = 40
+from mapaudit.functions import numbers
+
+# Executors receive the formatter by value, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(numbers)
+
+_shortest = F.pandas_udf(numbers.shortest_decimal_series, T.StringType())
 
 
 def six_decimals(x: Column) -> Column:
@@ -27,13 +34,7 @@ def six_decimals(x: Column) -> Column:
 
 def shortest_decimal(x: Column) -> Column:
     """Shortest round-trip plain decimal of a double; 'NaN' for NaN, null for null."""
-    forms = []
-    for k in range(1, _MAX_DECIMALS + 1):
-        text = F.format_string(f"%.{k}f", x)
-        forms.append(F.when(text.cast("double") == x, text))
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(x), F.lit("NaN"))
-            .otherwise(F.coalesce(*forms, x.cast("string"))))
+    return F.when(x.isNotNull(), _shortest(x.cast("double")))
 
 
 def percent_text(x: Column) -> Column:

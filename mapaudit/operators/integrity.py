@@ -316,14 +316,15 @@ FROM (SELECT DISTINCT source FROM osm_entities) s LEFT JOIN per_file p ON p.sour
 """
 
 
-def approx_distinct_node_counts(entities: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Estimates of `distinct_node_counts` from HyperLogLog++ sketches.
-
-    Each task builds two fixed-size sketches and only the sketches are
-    merged, so there is no shuffle of ids at all. Copies and repeated rows
-    do not change a sketch, and the same input gives the same estimate. The
-    default relative standard deviation of 0.5% keeps estimates well inside
-    2% of the exact counts.
+def approx_distinct_node_counts(entities: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimates of `distinct_node_counts` from HyperLogLog sketches.
+
+    Each task folds its ids into two fixed-size sketches (2^lg_config_k
+    registers, 64 KiB at the default) and only the sketches are merged, so
+    no id is shuffled. Copies and repeated rows do not change a sketch, and
+    the same input gives the same estimate. At the default size the relative
+    standard error is about 0.4%, well inside 2%; small sets are counted
+    exactly.
     """
     tagged = (entities.where(F.col("entity_type").isin(NODE, WAY))
               .select(F.explode(
@@ -335,6 +336,7 @@ def approx_distinct_node_counts(entities: DataFrame, relative_error: float = 0.0
                   .alias("t")))
     defined = F.when(F.col("t.defined"), F.col("t.node_id"))
     used = F.when(~F.col("t.defined"), F.col("t.node_id"))
-    return tagged.agg(
-        F.approx_count_distinct(defined, relative_error).cast("double").alias("nodes_defined"),
-        F.approx_count_distinct(used, relative_error).cast("double").alias("nodes_used"))
+    sketches = tagged.agg(F.hll_sketch_agg(defined, lg_config_k).alias("d"),
+                          F.hll_sketch_agg(used, lg_config_k).alias("u"))
+    return sketches.select(F.hll_sketch_estimate("d").cast("double").alias("nodes_defined"),
+                           F.hll_sketch_estimate("u").cast("double").alias("nodes_used"))

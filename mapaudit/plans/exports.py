@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapaudit.functions.text import digits, lines, percent_text, shortest_decimal, six_decimals
-from mapaudit.operators.census import census_percentages
-from mapaudit.operators.geometry import latest_points, polylines, request_ways
+from mapaudit.operators.census import percentage
+from mapaudit.operators.geometry import latest_points, request_ways
 from mapaudit.operators.integrity import missing_nodes
 from mapaudit.operators.topology import junction_line, midway_junctions
 
@@ -100,13 +100,15 @@ def census_report(census: DataFrame) -> DataFrame:
     """Add the six-line report to a census row (errors default to 0)."""
     if "errors" not in census.columns:
         census = census.withColumn("errors", F.lit(0).cast("bigint"))
-    pct = census_percentages(census)
-    with_pct = census.crossJoin(pct)
+    e, n = F.col("entities"), F.col("nodes")
     values = {c: digits(F.col(c)) for c in ("entities", "errors", "nodes", "ways", "relations",
                                            "intersections")}
-    values.update({c: percent_text(F.col(c)) for c in pct.columns})
-    return with_pct.select(*census.columns, lines(*[_render(t, values) for t in CENSUS_REPORT_LINES])
-                           .alias("report"))
+    values.update({"node_pct": percent_text(percentage(n, e)),
+                   "way_pct": percent_text(percentage(F.col("ways"), e)),
+                   "relation_pct": percent_text(percentage(F.col("relations"), e)),
+                   "intersection_pct": percent_text(percentage(F.col("intersections"), n))})
+    return census.select(*census.columns, lines(*[_render(t, values) for t in CENSUS_REPORT_LINES])
+                         .alias("report"))
 
 
 def integrity_report(counts: DataFrame) -> DataFrame:
@@ -134,25 +136,35 @@ def junction_layers(entities: DataFrame, requests: DataFrame) -> DataFrame:
 
     status is `no_ways` (no named way exists), `junction_off_ways` (the node
     is on none of them), `missing_node` (a used node is stored nowhere) or
-    `ok`; only `ok` requests get a layer.
+    `ok`; only `ok` requests get a layer. Ways appear in the order their ids
+    are first listed in the request. Each point is written on its reference
+    row before the references are regrouped into polylines.
     """
     chosen = request_ways(entities, requests)
     wanted = chosen.select(F.explode("node_refs").alias("node_id")).union(
         requests.select("node_id"))
     points = latest_points(entities, wanted)
-    lines_ = polylines(chosen.select("way_id", "node_refs").dropDuplicates(["way_id"]), points)
-    polyline = F.concat(F.lit("["), F.array_join(
-        F.transform("points", lambda p: _point_text(p["lat"], p["lon"])), ","), F.lit("]"))
+    found = points.select("node_id", "lat", "lon", F.lit(True).alias("found"))
+    refs = (chosen.select("way_id", "node_refs").dropDuplicates(["way_id"])
+            .select("way_id", F.posexplode_outer("node_refs").alias("idx", "node_id"))
+            .join(found, "node_id", "left")
+            .withColumn("text", _point_text(F.col("lat"), F.col("lon"))))
+    lines_ = (refs.groupBy("way_id")
+              .agg(F.count_if(F.col("idx").isNotNull() & F.col("found").isNull()).alias("n_missing"),
+                   F.sort_array(F.collect_list(F.when(F.col("idx").isNotNull(),
+                                                      F.struct("idx", "text")))).alias("pts"))
+              .select("way_id", "n_missing",
+                      F.concat(F.lit("["), F.array_join(F.transform("pts", lambda p: p["text"]), ","),
+                               F.lit("]")).alias("polyline")))
     per_request = (chosen.join(lines_, "way_id")
                    .groupBy("request_id")
                    .agg(F.bool_or(F.array_contains("node_refs", F.col("junction_id"))).alias("on_ways"),
                         F.sum("n_missing").alias("n_missing"),
-                        F.sort_array(F.collect_list(F.struct("first_at", polyline.alias("text"))))
+                        F.sort_array(F.collect_list(F.struct("first_at", F.col("polyline").alias("text"))))
                         .alias("ways")))
-    junction = points.select(F.col("node_id"), F.col("lat"), F.col("lon"))
     joined = (requests.select("request_id", "node_id", "point_var", "ways_var")
               .join(per_request, "request_id", "left")
-              .join(junction, "node_id", "left"))
+              .join(points, "node_id", "left"))
     status = (F.when(F.col("ways").isNull(), F.lit("no_ways"))
               .when(~F.col("on_ways"), F.lit("junction_off_ways"))
               .when(F.col("n_missing") > 0, F.lit("missing_node"))

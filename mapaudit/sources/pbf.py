@@ -105,9 +105,8 @@ def _zigzag(v: int) -> int:
     return (v >> 1) ^ -(v & 1)
 
 
-def packed_varints(buf: bytes, start: int, end: int) -> np.ndarray:
-    """Decode a packed run of varints into uint64, vectorised."""
-    data = np.frombuffer(buf, dtype=np.uint8, count=end - start, offset=start)
+def packed_varints(data: np.ndarray) -> np.ndarray:
+    """Decode a packed run of varints (uint8 array) into uint64, vectorised."""
     if data.size == 0:
         return np.zeros(0, dtype=np.uint64)
     if data[-1] & 0x80:
@@ -117,10 +116,11 @@ def packed_varints(buf: bytes, start: int, end: int) -> np.ndarray:
     starts[0] = 0
     starts[1:] = stops[:-1] + 1
     lengths = stops - starts + 1
-    if lengths.max() > 10:
+    longest = int(lengths.max())
+    if longest > 10:
         raise DecodeError("varint too long")
-    values = np.zeros(stops.size, dtype=np.uint64)
-    for k in range(int(lengths.max())):
+    values = (data[starts] & 0x7F).astype(np.uint64)
+    for k in range(1, longest):
         has = lengths > k
         chunk = (data[starts[has] + k] & 0x7F).astype(np.uint64)
         values[has] |= chunk << np.uint64(7 * k)
@@ -132,42 +132,74 @@ def _unzigzag(values: np.ndarray) -> np.ndarray:
     return ((v >> np.uint64(1)).astype(np.int64)) ^ (-(v & np.uint64(1)).astype(np.int64))
 
 
-def _delta_sint64(buf: bytes, span: tuple[int, int]) -> np.ndarray:
-    return np.cumsum(_unzigzag(packed_varints(buf, *span)), dtype=np.int64)
+def delta_segments(buf: bytes, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Decode many packed, zigzag, delta-coded runs at once.
+
+    Returns the concatenated values and, per run, its number of values. All
+    runs are decoded in one NumPy pass; the delta sums restart at each run.
+    """
+    sizes = np.fromiter((e - s for s, e in spans), dtype=np.int64, count=len(spans))
+    if sizes.sum() == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(len(spans), dtype=np.int64)
+    data = np.frombuffer(b"".join(buf[s:e] for s, e in spans), dtype=np.uint8)
+    ends = np.cumsum(sizes)
+    nonempty = sizes > 0
+    if np.any(data[ends[nonempty] - 1] & 0x80):
+        raise DecodeError("truncated packed varint")
+    terminators = np.concatenate(([0], np.cumsum(data < 0x80)))
+    counts = terminators[ends] - terminators[ends - sizes]
+    running = np.cumsum(_unzigzag(packed_varints(data)), dtype=np.int64)
+    first = np.concatenate(([0], np.cumsum(counts)))[:-1]
+    before = np.concatenate(([0], running))[first]
+    return running - np.repeat(before, counts), counts
+
+
+_NODE_CODE, _WAY_CODE, _RELATION_CODE = 0, 1, 2
+KIND_NAMES = (NODE, WAY, RELATION)
 
 
 class BlockColumns:
-    """Column arrays of the entities of one block, in stored order."""
+    """Column arrays of the entities of one block, in stored order.
 
-    __slots__ = ("kinds", "ids", "lat", "lon", "refs", "members")
+    `kind` holds 0 for nodes, 1 for ways and 2 for relations. Way node lists
+    and relation member lists are flat value arrays with a count per entity
+    (0 for other kinds).
+    """
 
-    def __init__(self):
-        self.kinds: list[str] = []
-        self.ids: list[int] = []
-        self.lat: list = []
-        self.lon: list = []
-        self.refs: list = []
-        self.members: list = []
+    __slots__ = ("kind", "ids", "lat", "lon", "ref_counts", "refs", "member_counts", "members")
+
+    def __init__(self, runs):
+        def cat(name, dtype=np.int64):
+            parts = [r[name] for r in runs]
+            return np.concatenate(parts).astype(dtype) if parts else np.zeros(0, dtype=dtype)
+        self.kind = cat("kind", np.int8)
+        self.ids = cat("ids")
+        self.lat = cat("lat")
+        self.lon = cat("lon")
+        self.ref_counts = cat("ref_counts")
+        self.refs = cat("refs")
+        self.member_counts = cat("member_counts")
+        self.members = cat("members")
 
     def __len__(self):
         return len(self.ids)
 
-    def add_nodes(self, ids, lat, lon):
-        n = len(ids)
-        self.kinds.extend([NODE] * n)
-        self.ids.extend(ids)
-        self.lat.extend(lat)
-        self.lon.extend(lon)
-        self.refs.extend([None] * n)
-        self.members.extend([None] * n)
+    @property
+    def kinds(self) -> list[str]:
+        return [KIND_NAMES[k] for k in self.kind]
+
 
-    def add(self, kind: str, entity_id: int, refs=None, members=None):
-        self.kinds.append(kind)
-        self.ids.append(entity_id)
-        self.lat.append(None)
-        self.lon.append(None)
-        self.refs.append(refs)
-        self.members.append(members)
+def _run(kind_code, ids, lat=None, lon=None, ref_counts=None, refs=None,
+         member_counts=None, members=None):
+    n = len(ids)
+    zeros = np.zeros(n, dtype=np.int64)
+    empty = np.zeros(0, dtype=np.int64)
+    return {"kind": np.full(n, kind_code, dtype=np.int8), "ids": np.asarray(ids, dtype=np.int64),
+            "lat": zeros if lat is None else lat, "lon": zeros if lon is None else lon,
+            "ref_counts": zeros if ref_counts is None else ref_counts,
+            "refs": empty if refs is None else refs,
+            "member_counts": zeros if member_counts is None else member_counts,
+            "members": empty if members is None else members}
 
 
 def _expect(wire: int, wanted: int, what: str):
@@ -175,73 +207,60 @@ def _expect(wire: int, wanted: int, what: str):
         raise DecodeError(f"{what} has wire type {wire}")
 
 
-def _decode_dense(buf, span, granularity, lat_offset, lon_offset, out: BlockColumns):
-    ids = lat = lon = None
+def _dense_run(buf, span, granularity, lat_offset, lon_offset):
+    columns = {}
     for number, wire, value in fields(buf, *span):
         if number in (1, 8, 9):
             _expect(wire, _LEN, "dense column")
-            column = _delta_sint64(buf, value)
-            if number == 1:
-                ids = column
-            elif number == 8:
-                lat = column
-            else:
-                lon = column
-    if ids is None:
-        ids = np.zeros(0, dtype=np.int64)
-    lat = np.zeros(0, dtype=np.int64) if lat is None else lat
-    lon = np.zeros(0, dtype=np.int64) if lon is None else lon
-    if not (len(ids) == len(lat) == len(lon)):
+            columns[number] = value
+    spans = [columns.get(n, (0, 0)) for n in (1, 8, 9)]
+    values, counts = delta_segments(buf, spans)
+    if not (counts[0] == counts[1] == counts[2]):
         raise DecodeError("dense node columns differ in length")
-    out.add_nodes(ids.tolist(), (lat * granularity + lat_offset).tolist(),
-                  (lon * granularity + lon_offset).tolist())
-
-
-def _decode_node(buf, span, granularity, lat_offset, lon_offset, out: BlockColumns):
-    node_id = lat = lon = None
-    for number, wire, value in fields(buf, *span):
-        if number in (1, 8, 9):
-            _expect(wire, _VARINT, "node field")
-            v = _zigzag(value)
+    n = int(counts[0])
+    ids, lat, lon = values[:n], values[n:2 * n], values[2 * n:]
+    return _run(_NODE_CODE, ids, lat * granularity + lat_offset, lon * granularity + lon_offset)
+
+
+def _plain_node_run(buf, spans, granularity, lat_offset, lon_offset):
+    ids, lats, lons = [], [], []
+    for span in spans:
+        node = {}
+        for number, wire, value in fields(buf, *span):
+            if number in (1, 8, 9):
+                _expect(wire, _VARINT, "node field")
+                node[number] = _zigzag(value)
+        if len(node) != 3:
+            raise DecodeError("node without id or coordinates")
+        ids.append(node[1])
+        lats.append(node[8])
+        lons.append(node[9])
+    lat = np.asarray(lats, dtype=np.int64)
+    lon = np.asarray(lons, dtype=np.int64)
+    return _run(_NODE_CODE, ids, lat * granularity + lat_offset, lon * granularity + lon_offset)
+
+
+def _list_run(buf, spans, kind_code, list_field):
+    """Ways (refs in field 8) or relations (member ids in field 9) of one run."""
+    ids, lists = [], []
+    for span in spans:
+        entity_id = None
+        packed = (0, 0)
+        for number, wire, value in fields(buf, *span):
             if number == 1:
-                node_id = v
-            elif number == 8:
-                lat = v
-            else:
-                lon = v
-    if node_id is None or lat is None or lon is None:
-        raise DecodeError("node without id or coordinates")
-    out.add_nodes([node_id], [lat * granularity + lat_offset], [lon * granularity + lon_offset])
-
-
-def _decode_way(buf, span, out: BlockColumns):
-    way_id = None
-    refs = np.zeros(0, dtype=np.int64)
-    for number, wire, value in fields(buf, *span):
-        if number == 1:
-            _expect(wire, _VARINT, "way id")
-            way_id = _signed64(value)
-        elif number == 8:
-            _expect(wire, _LEN, "way refs")
-            refs = _delta_sint64(buf, value)
-    if way_id is None:
-        raise DecodeError("way without id")
-    out.add(WAY, way_id, refs=refs.tolist())
-
-
-def _decode_relation(buf, span, out: BlockColumns):
-    relation_id = None
-    members = np.zeros(0, dtype=np.int64)
-    for number, wire, value in fields(buf, *span):
-        if number == 1:
-            _expect(wire, _VARINT, "relation id")
-            relation_id = _signed64(value)
-        elif number == 9:
-            _expect(wire, _LEN, "relation members")
-            members = _delta_sint64(buf, value)
-    if relation_id is None:
-        raise DecodeError("relation without id")
-    out.add(RELATION, relation_id, members=members.tolist())
+                _expect(wire, _VARINT, "entity id")
+                entity_id = _signed64(value)
+            elif number == list_field:
+                _expect(wire, _LEN, "packed list")
+                packed = value
+        if entity_id is None:
+            raise DecodeError("way or relation without id")
+        ids.append(entity_id)
+        lists.append(packed)
+    values, counts = delta_segments(buf, lists)
+    if kind_code == _WAY_CODE:
+        return _run(kind_code, ids, ref_counts=counts, refs=values)
+    return _run(kind_code, ids, member_counts=counts, members=values)
 
 
 def decode_block(payload: bytes) -> BlockColumns | None:
@@ -265,20 +284,33 @@ def decode_block(payload: bytes) -> BlockColumns | None:
             lon_offset = _signed64(value)
         elif number == 1:
             _expect(wire, _LEN, "string table")
-    out = BlockColumns()
+    runs = []
     for span in groups:
+        # Consecutive members of one kind form a run, decoded together in stored order.
+        pending_kind, pending = None, []
+
+        def flush():
+            if pending_kind == 1:
+                runs.append(_plain_node_run(payload, pending, granularity, lat_offset, lon_offset))
+            elif pending_kind == 3:
+                runs.append(_list_run(payload, pending, _WAY_CODE, 8))
+            elif pending_kind == 4:
+                runs.append(_list_run(payload, pending, _RELATION_CODE, 9))
+
         for number, wire, value in fields(payload, *span):
-            if number in (1, 2, 3, 4):
-                _expect(wire, _LEN, "group member")
-            if number == 1:
-                _decode_node(payload, value, granularity, lat_offset, lon_offset, out)
-            elif number == 2:
-                _decode_dense(payload, value, granularity, lat_offset, lon_offset, out)
-            elif number == 3:
-                _decode_way(payload, value, out)
-            elif number == 4:
-                _decode_relation(payload, value, out)
-    return out
+            if number not in (1, 2, 3, 4):
+                continue
+            _expect(wire, _LEN, "group member")
+            if number != pending_kind:
+                flush()
+                pending_kind, pending = number, []
+            if number == 2:
+                runs.append(_dense_run(payload, value, granularity, lat_offset, lon_offset))
+                pending_kind = None
+            else:
+                pending.append(value)
+        flush()
+    return BlockColumns(runs)
 
 
 def blob_payload(blob: bytes) -> bytes:
@@ -375,26 +407,51 @@ def _arrow():
     return pa, pc
 
 
-def decoded_batch(source, block_id, pos, kinds, ids, lat, lon, refs, members, errors):
-    """Build one Arrow batch of the decoded schema from Python columns."""
+def _list_array(pa, counts, values, present):
+    offsets = np.zeros(len(counts) + 1, dtype=np.int32)
+    np.cumsum(counts, out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int64()),
+                                    mask=pa.array(~present))
+
+
+DECODED_NAMES = ["source", "block_id", "pos", "entity_type", "id", "lat_nano", "lon_nano",
+                 "lat", "lon", "node_refs", "member_ids", "error"]
+
+
+def block_batch(source: str, block_id: int, block: BlockColumns):
+    """One Arrow batch of the decoded schema for the entities of one block."""
     pa, pc = _arrow()
-    lat_nano = pa.array(lat, pa.int64())
-    lon_nano = pa.array(lon, pa.int64())
+    n = len(block)
+    is_node = block.kind == _NODE_CODE
+    lat_nano = pa.array(block.lat, pa.int64(), mask=~is_node)
+    lon_nano = pa.array(block.lon, pa.int64(), mask=~is_node)
+    kinds = pa.DictionaryArray.from_arrays(pa.array(block.kind.astype(np.int32)),
+                                           pa.array(list(KIND_NAMES)))
     return pa.RecordBatch.from_arrays([
-        pa.array(source, pa.string()),
-        pa.array(block_id, pa.int64()),
-        pa.array(pos, pa.int64()),
-        pa.array(kinds, pa.string()),
-        pa.array(ids, pa.int64()),
+        pa.array(np.full(n, source, dtype=object), pa.string()),
+        pa.array(np.full(n, block_id, dtype=np.int64)),
+        pa.array(np.arange(n, dtype=np.int64)),
+        pc.cast(kinds, pa.string()),
+        pa.array(block.ids, pa.int64()),
         lat_nano,
         lon_nano,
         pc.divide(pc.cast(lat_nano, pa.float64()), 1e9),
         pc.divide(pc.cast(lon_nano, pa.float64()), 1e9),
-        pa.array(refs, pa.list_(pa.int64())),
-        pa.array(members, pa.list_(pa.int64())),
-        pa.array(errors, pa.string()),
-    ], names=["source", "block_id", "pos", "entity_type", "id", "lat_nano", "lon_nano",
-              "lat", "lon", "node_refs", "member_ids", "error"])
+        _list_array(pa, block.ref_counts, block.refs, block.kind == _WAY_CODE),
+        _list_array(pa, block.member_counts, block.members, block.kind == _RELATION_CODE),
+        pa.nulls(n, pa.string()),
+    ], names=DECODED_NAMES)
+
+
+def error_batch(source: str, block_id: int, error: str):
+    """One Arrow batch with the single error row of a block that did not decode."""
+    pa, _ = _arrow()
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(),
+             pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()),
+             pa.string()]
+    values = [source, block_id] + [None] * 9 + [error]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
+                                      names=DECODED_NAMES)
 
 
 def decode_arrow_batches(batches, strict: bool = False):
@@ -407,7 +464,6 @@ def decode_arrow_batches(batches, strict: bool = False):
         sources = batch.column("source").to_pylist()
         block_ids = batch.column("block_id").to_pylist()
         blobs = batch.column("blob")
-        cols = ([], [], [], [], [], [], [], [], [], [])
         for row, (source, block_id) in enumerate(zip(sources, block_ids)):
             blob = blobs[row].as_py()
             try:
@@ -415,24 +471,10 @@ def decode_arrow_batches(batches, strict: bool = False):
             except DecodeError as exc:
                 if strict:
                     raise RuntimeError(f"cannot decode {source} block {block_id}: {exc}") from None
-                for col, value in zip(cols, (source, block_id, None, None, None, None, None,
-                                             None, None, str(exc))):
-                    col.append(value)
-                continue
-            if block is None:
+                yield error_batch(source, block_id, str(exc))
                 continue
-            n = len(block)
-            cols[0].extend([source] * n)
-            cols[1].extend([block_id] * n)
-            cols[2].extend(range(n))
-            cols[3].extend(block.kinds)
-            cols[4].extend(block.ids)
-            cols[5].extend(block.lat)
-            cols[6].extend(block.lon)
-            cols[7].extend(block.refs)
-            cols[8].extend(block.members)
-            cols[9].extend([None] * n)
-        yield decoded_batch(*cols)
+            if block is not None and len(block):
+                yield block_batch(source, block_id, block)
 
 
 def frame_index_series(contents):

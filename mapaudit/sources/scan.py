@@ -93,9 +93,12 @@ def scan_pbf(files: DataFrame) -> DataFrame:
 
     block_id is the frame ordinal, counting the header frame as 0.
     """
+    # An explicit partition count keeps adaptive execution from merging the
+    # small frame rows back into one task: decoding is CPU-bound, not I/O-bound.
+    parallelism = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frames = (pbf_frames(files)
               .where(F.col("kind").isin(pbf.HEADER_TYPE, pbf.DATA_TYPE))
-              .repartition("source", "block_id"))
+              .repartition(parallelism, "source", "block_id"))
     return decode_blobs(frames, strict=True).select(*ENTITY_COLUMNS)
 
 
