@@ -492,3 +492,105 @@ def frame_index_series(contents):
             raise RuntimeError(f"cannot split framed file: {exc}") from None
         out.append([{"block_id": b, "kind": k, "offset": o, "size": s} for b, k, o, s in frames])
     return pd.Series(out)
+
+
+# ---------------------------------------------------------------------------
+# Reading framed files straight from storage, for files too large to be one value.
+
+def _open(path: str):
+    """Open a file by URI or local path with PyArrow's file systems."""
+    from pyarrow import fs
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return fs.LocalFileSystem().open_input_file(local)
+    if "://" not in path:
+        return fs.LocalFileSystem().open_input_file(path)
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def frame_index_of_file(handle) -> list[tuple[int, str, int, int]]:
+    """Like `frame_index`, reading only the frame headers of an open file."""
+    size = handle.size()
+    frames = []
+    i = 0
+    while i < size:
+        head = handle.read_at(4, i)
+        if len(head) < 4:
+            raise DecodeError("truncated frame length")
+        (header_size,) = struct.unpack(">I", head)
+        i += 4
+        if header_size > MAX_HEADER_SIZE or i + header_size > size:
+            raise DecodeError("bad or truncated blob header")
+        header = handle.read_at(header_size, i)
+        kind = None
+        blob_size = None
+        for number, wire, value in fields(header):
+            if number == 1:
+                _expect(wire, _LEN, "header type")
+                kind = header[value[0]:value[1]].decode("utf-8", "replace")
+            elif number == 3:
+                _expect(wire, _VARINT, "datasize")
+                blob_size = value
+        i += header_size
+        if kind is None or blob_size is None:
+            raise DecodeError("blob header without type or size")
+        if blob_size > MAX_BLOB_SIZE or i + blob_size > size:
+            raise DecodeError("bad or truncated blob")
+        frames.append((len(frames), kind, i, blob_size))
+        i += blob_size
+    return frames
+
+
+def frame_index_batches(batches):
+    """mapInArrow task: paths of framed files to their frames, read from storage."""
+    pa, _ = _arrow()
+    for batch in batches:
+        sources, block_ids, kinds, offsets, sizes = [], [], [], [], []
+        for path in batch.column("path").to_pylist():
+            try:
+                with _open(path) as handle:
+                    frames = frame_index_of_file(handle)
+            except DecodeError as exc:
+                raise RuntimeError(f"cannot split framed file {path}: {exc}") from None
+            for block_id, kind, offset, size in frames:
+                sources.append(path)
+                block_ids.append(block_id)
+                kinds.append(kind)
+                offsets.append(offset)
+                sizes.append(size)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sources, pa.string()), pa.array(block_ids, pa.int64()),
+             pa.array(kinds, pa.string()), pa.array(offsets, pa.int64()),
+             pa.array(sizes, pa.int64())],
+            names=["source", "block_id", "kind", "offset", "size"])
+
+
+def decode_frame_batches(batches):
+    """mapInArrow task: frame ranges (source, block_id, offset, size) to entities.
+
+    Reads each frame's bytes from storage and decodes them; a frame that does
+    not decode fails the task.
+    """
+    for batch in batches:
+        rows = zip(batch.column("source").to_pylist(), batch.column("block_id").to_pylist(),
+                   batch.column("offset").to_pylist(), batch.column("size").to_pylist())
+        handle, opened = None, None
+        try:
+            for source, block_id, offset, size in rows:
+                if source != opened:
+                    if handle is not None:
+                        handle.close()
+                    handle, opened = _open(source), source
+                data = handle.read_at(size, offset)
+                try:
+                    block = decode_blob(bytes(data))
+                except DecodeError as exc:
+                    raise RuntimeError(f"cannot decode {source} block {block_id}: {exc}") from None
+                if block is not None and len(block):
+                    yield block_batch(source, block_id, block)
+        finally:
+            if handle is not None:
+                handle.close()

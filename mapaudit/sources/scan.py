@@ -102,6 +102,30 @@ def scan_pbf(files: DataFrame) -> DataFrame:
     return decode_blobs(frames, strict=True).select(*ENTITY_COLUMNS)
 
 
+FRAME_RANGE_SCHEMA = "source string, block_id bigint, kind string, offset bigint, size bigint"
+
+
+def scan_pbf_paths(paths: DataFrame) -> DataFrame:
+    """Entities of framed files read straight from storage, by path.
+
+    For files of any size, including ones larger than a single binary value:
+    a first stage walks the frame headers of each file (one small read per
+    frame), the frame ranges are spread over tasks, and each task reads and
+    decodes only its ranges. `paths` needs a `path` column; a listing such as
+    `read_binary_files(...).select("path")` does not read file contents.
+    Fails the job if any frame cannot be decoded.
+    """
+    parallelism = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    framed = paths.where(is_framed()).select("path").distinct()
+    ranges = (framed.repartition(parallelism)
+              .mapInArrow(pbf.frame_index_batches, FRAME_RANGE_SCHEMA)
+              .where(F.col("kind").isin(pbf.HEADER_TYPE, pbf.DATA_TYPE))
+              .repartition(parallelism, "source", "block_id")
+              .sortWithinPartitions("source", "block_id"))
+    return (ranges.mapInArrow(pbf.decode_frame_batches, DECODED_SCHEMA)
+            .select(*ENTITY_COLUMNS))
+
+
 def scan_files(files: DataFrame) -> DataFrame:
     """Decoded rows of bare and framed files together, with `error` rows for bad bare files."""
     framed = scan_pbf(files).withColumn("error", F.lit(None).cast("string"))

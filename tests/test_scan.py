@@ -110,3 +110,23 @@ def test_real_test_files_decode(spark):
 
 def test_zlib_helper_is_real_zlib():
     assert zlib.decompress(zlib.compress(b"abc")) == b"abc"
+
+
+def test_framed_files_read_from_storage_by_path(spark, tmp_path):
+    from mapaudit.sources.tables import read_binary_files
+    content = framed_file([BLOCK_A, BLOCK_B, BLOCK_A])
+    (tmp_path / "one.osm.pbf").write_bytes(content)
+    (tmp_path / "two.osm.pbf").write_bytes(framed_file([BLOCK_B]))
+    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf").select("path")
+    by_path = entity_rows(scan.scan_pbf_paths(listing))
+    in_rows = entity_rows(scan.scan_pbf(read_binary_files(spark, str(tmp_path), glob="*.osm.pbf")))
+    assert by_path == in_rows
+    assert len(by_path) == 6 + 1 + 6 + 1
+
+
+def test_truncated_framed_file_by_path_fails(spark, tmp_path):
+    from mapaudit.sources.tables import read_binary_files
+    (tmp_path / "bad.osm.pbf").write_bytes(framed_file([BLOCK_A])[:-5])
+    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf").select("path")
+    with pytest.raises(Exception, match="cannot split"):
+        scan.scan_pbf_paths(listing).collect()
