@@ -322,7 +322,7 @@ def approx_distinct_node_counts(entities: DataFrame, lg_config_k: int = 16) -> D
     Each task folds its ids into two fixed-size sketches (2^lg_config_k
     registers, 64 KiB at the default) and only the sketches are merged, so
     no id is shuffled. Copies and repeated rows do not change a sketch, and
-    the same input gives the same estimate. At the default size the relative
+    the estimate depends only on the set of ids, not on order or partitioning. At the default size the relative
     standard error is about 0.4%, well inside 2%; small sets are counted
     exactly.
     """
@@ -338,5 +338,8 @@ def approx_distinct_node_counts(entities: DataFrame, lg_config_k: int = 16) -> D
     used = F.when(~F.col("t.defined"), F.col("t.node_id"))
     sketches = tagged.agg(F.hll_sketch_agg(defined, lg_config_k).alias("d"),
                           F.hll_sketch_agg(used, lg_config_k).alias("u"))
-    return sketches.select(F.hll_sketch_estimate("d").cast("double").alias("nodes_defined"),
-                           F.hll_sketch_estimate("u").cast("double").alias("nodes_used"))
+    # A union makes the estimate read the registers only (maxima, so independent of
+    # row order, partitioning and copies) instead of an insertion-order estimator.
+    def estimate(sketch):
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).cast("double")
+    return sketches.select(estimate("d").alias("nodes_defined"), estimate("u").alias("nodes_used"))
