@@ -12,9 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than there are cores over all cores.
+
+    A small table written as one row group is read by one task, which leaves
+    the other cores idle for the whole map side of a job. Large tables have
+    many splits and are returned unchanged, so no shuffle is added at scale.
+    Counting splits plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_entities(spark: SparkSession, folder: str) -> DataFrame:
