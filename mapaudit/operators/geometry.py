@@ -170,16 +170,25 @@ def junction_point(entities: DataFrame, requests: DataFrame) -> DataFrame:
             .select("request_id", "node_id", "lat", "lon"))
 
 
-def request_ways(entities: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request, the last stored copy of each named way that exists.
+def named_ways(requests: DataFrame) -> DataFrame:
+    """(request_id, junction_id, first_at, way_id): each distinct way id of a request.
 
-    Gives request_id, junction_id, way_id, `first_at` (first position of the
-    id in the request's list) and node_refs.
+    `first_at` is the id's position among the request's distinct ids, in the
+    order they are first listed; no shuffle is needed.
     """
-    named = (requests.select("request_id", F.col("node_id").alias("junction_id"),
-                             F.posexplode("way_ids").alias("k", "way_id"))
-             .groupBy("request_id", "junction_id", "way_id").agg(F.min("k").alias("first_at")))
-    return named.join(latest_ways(entities, named), "way_id")
+    return requests.select("request_id", F.col("node_id").alias("junction_id"),
+                           F.posexplode(F.array_distinct("way_ids")).alias("first_at", "way_id"))
+
+
+def request_ways(entities: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The named ways of each request that exist, and their last stored copies.
+
+    Returns `(chosen, ways)`: chosen has request_id, junction_id, first_at,
+    way_id and node_refs; ways has one row per way id (way_id, node_refs).
+    """
+    named = named_ways(requests)
+    ways = latest_ways(entities, named)
+    return named.join(ways, "way_id"), ways
 
 
 def junction_extract(entities: DataFrame, requests: DataFrame) -> DataFrame:
@@ -188,17 +197,17 @@ def junction_extract(entities: DataFrame, requests: DataFrame) -> DataFrame:
     A request qualifies when its node lies on at least one of its ways;
     unknown way ids and non-qualifying requests give no rows.
     """
-    chosen = request_ways(entities, requests)
-    on_ways = (chosen.where(F.array_contains("node_refs", F.col("junction_id")))
-               .select("request_id").distinct())
-    chosen = chosen.join(on_ways, "request_id", "left_semi")
-    wanted = chosen.select(F.explode("node_refs").alias("node_id")).union(
-        chosen.select(F.col("junction_id").alias("node_id")))
+    chosen, ways = request_ways(entities, requests)
+    qualifying = (chosen.groupBy("request_id")
+                  .agg(F.bool_or(F.array_contains("node_refs", F.col("junction_id"))).alias("on"))
+                  .where("on").select("request_id"))
+    wanted = ways.select(F.explode("node_refs").alias("node_id")).union(requests.select("node_id"))
     points = latest_points(entities, wanted)
-    lines = polylines(chosen.select("way_id", "node_refs").dropDuplicates(["way_id"]), points)
+    lines = polylines(ways, points)
     junction = points.select(F.col("node_id").alias("junction_id"),
                              F.col("lat").alias("junction_lat"), F.col("lon").alias("junction_lon"))
-    return (chosen.join(lines, "way_id").join(junction, "junction_id", "left")
+    return (chosen.join(qualifying, "request_id", "left_semi")
+            .join(lines, "way_id").join(junction, "junction_id", "left")
             .select("request_id", "way_id", "junction_lat", "junction_lon", "points"))
 
 

@@ -140,13 +140,11 @@ def junction_layers(entities: DataFrame, requests: DataFrame) -> DataFrame:
     are first listed in the request. Each point is written on its reference
     row before the references are regrouped into polylines.
     """
-    chosen = request_ways(entities, requests)
-    wanted = chosen.select(F.explode("node_refs").alias("node_id")).union(
-        requests.select("node_id"))
+    chosen, ways = request_ways(entities, requests)
+    wanted = ways.select(F.explode("node_refs").alias("node_id")).union(requests.select("node_id"))
     points = latest_points(entities, wanted)
     found = points.select("node_id", "lat", "lon", F.lit(True).alias("found"))
-    refs = (chosen.select("way_id", "node_refs").dropDuplicates(["way_id"])
-            .select("way_id", F.posexplode_outer("node_refs").alias("idx", "node_id"))
+    refs = (ways.select("way_id", F.posexplode_outer("node_refs").alias("idx", "node_id"))
             .join(found, "node_id", "left")
             .withColumn("text", _point_text(F.col("lat"), F.col("lon"))))
     lines_ = (refs.groupBy("way_id")
