@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapaudit.operators.model import NODE, ROW_KEY, WAY, of_kind
-from mapaudit.operators.topology import midway_junctions
+from mapaudit.operators.topology import midway_junction_ids
 
 _BOX = ("min_lat", "min_lon", "max_lat", "max_lon")
 
@@ -212,18 +212,22 @@ def junction_extract(entities: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def junction_geometries(entities: DataFrame) -> DataFrame:
-    """Every mid-way junction with the polyline of each distinct way through it."""
-    junctions = midway_junctions(entities).select("node_id")
+    """Every mid-way junction with the polyline of each distinct way through it.
+
+    Junction ids come from the reference counts alone (no way lists are
+    built); each junction lies on its ways, so one position lookup serves
+    both the polylines and the junction points.
+    """
+    junctions = midway_junction_ids(entities)
     through = (of_kind(entities, WAY)
                .select(F.col("id").alias("way_id"), F.explode("node_refs").alias("node_id"))
                .join(junctions, "node_id", "left_semi")
                .distinct())
-    ways = latest_ways(entities, through.select("way_id").distinct())
-    wanted = ways.select(F.explode("node_refs").alias("node_id"))
-    points = latest_points(entities, wanted)
+    ways = latest_ways(entities, through)
+    points = latest_points(entities, ways.select(F.explode("node_refs").alias("node_id")))
     lines = polylines(ways, points)
-    junction = latest_points(entities, junctions).select(
-        "node_id", F.col("lat").alias("junction_lat"), F.col("lon").alias("junction_lon"))
+    junction = points.select("node_id", F.col("lat").alias("junction_lat"),
+                             F.col("lon").alias("junction_lon"))
     return (through.join(lines, "way_id").join(junction, "node_id", "left")
             .select("node_id", "way_id", "junction_lat", "junction_lon", "points"))
 

@@ -84,6 +84,15 @@ def midway_junctions(entities: DataFrame, min_refs: int = 3) -> DataFrame:
             .select("node_id", F.sort_array("way_ids").alias("way_ids")))
 
 
+def midway_junction_ids(entities: DataFrame, min_refs: int = 3) -> DataFrame:
+    """The node ids of `midway_junctions`, without collecting way lists."""
+    return (_flagged_refs(entities)
+            .groupBy("node_id")
+            .agg(F.count(F.lit(1)).alias("n_refs"), F.bool_and("is_end").alias("all_ends"))
+            .where((F.col("n_refs") >= min_refs) & ~F.col("all_ends"))
+            .select("node_id"))
+
+
 def junction_line(node_id, way_ids):
     """`node,way,way,...` in plain digits, as written by the junction export."""
     return F.concat_ws(",", node_id.cast("string"),
