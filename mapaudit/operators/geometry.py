@@ -107,24 +107,38 @@ def _missing_of(pts):
     return F.size(F.filter(pts, lambda p: ~p["found"]))
 
 
-def polylines(ways: DataFrame, points: DataFrame) -> DataFrame:
+def _check_missing(df: DataFrame, on_missing: str) -> DataFrame:
+    """Keep null points (`null`) or fail the job on the first one (`error`)."""
+    if on_missing == "null":
+        return df
+    if on_missing != "error":
+        raise ValueError("on_missing must be 'null' or 'error'")
+    message = F.format_string("way %d uses %d node(s) stored nowhere", F.col("way_id"),
+                              F.col("n_missing"))
+    return df.where(F.when(F.col("n_missing") == 0, F.lit(True))
+                    .otherwise(F.raise_error(message).cast("boolean")))
+
+
+def polylines(ways: DataFrame, points: DataFrame, on_missing: str = "null") -> DataFrame:
     """Resolve `(way_id, node_refs)` rows, one per way id, into point lists.
 
     Returns way_id, `points` (same order and length as node_refs, null where a
-    node is unknown) and `n_missing`.
+    node is unknown) and `n_missing`. With `on_missing="error"` an unknown
+    node fails the job instead.
     """
     refs = ways.select("way_id", F.posexplode_outer("node_refs").alias("idx", "node_id"))
     grouped = _point_array(refs, points, ["way_id"])
-    return grouped.select("way_id", _points_of(F.col("pts")).alias("points"),
-                          _missing_of(F.col("pts")).alias("n_missing"))
+    return _check_missing(grouped.select("way_id", _points_of(F.col("pts")).alias("points"),
+                                         _missing_of(F.col("pts")).alias("n_missing")), on_missing)
 
 
-def way_geometries(entities: DataFrame) -> DataFrame:
+def way_geometries(entities: DataFrame, on_missing: str = "null") -> DataFrame:
     """Every way row, copies included, with its ordered polyline.
 
     Copies of a way row are identical, so their references are resolved
     together: the regroup by stored position keeps one struct per list
-    position and the copy count is recovered from the row count.
+    position and the copy count is recovered from the row count. With
+    `on_missing="error"` a way using a node stored nowhere fails the job.
     """
     refs = (of_kind(entities, WAY)
             .select(*ROW_KEY, F.col("id").alias("way_id"),
@@ -132,11 +146,12 @@ def way_geometries(entities: DataFrame) -> DataFrame:
     grouped = _point_array(refs, resolved_node_points(entities), [*ROW_KEY, "way_id"])
     n = F.size("pts")
     copies = F.when(n == 0, F.col("m")).otherwise(F.col("m").cast("bigint") / n).cast("int")
-    return (grouped
-            .select("way_id", *ROW_KEY, _points_of(F.col("pts")).alias("points"),
-                    _missing_of(F.col("pts")).alias("n_missing"),
-                    F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy"))
-            .drop("_copy"))
+    resolved = (grouped
+                .select("way_id", *ROW_KEY, _points_of(F.col("pts")).alias("points"),
+                        _missing_of(F.col("pts")).alias("n_missing"),
+                        F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy"))
+                .drop("_copy"))
+    return _check_missing(resolved, on_missing)
 
 
 def requested_way_ids(requests: DataFrame) -> DataFrame:
@@ -191,11 +206,13 @@ def request_ways(entities: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     return named.join(ways, "way_id"), ways
 
 
-def junction_extract(entities: DataFrame, requests: DataFrame) -> DataFrame:
+def junction_extract(entities: DataFrame, requests: DataFrame,
+                     on_missing: str = "null") -> DataFrame:
     """Junction coordinates and the polyline of each way of each request.
 
     A request qualifies when its node lies on at least one of its ways;
-    unknown way ids and non-qualifying requests give no rows.
+    unknown way ids and non-qualifying requests give no rows. A node stored
+    nowhere leaves a null point, or fails the job with `on_missing="error"`.
     """
     chosen, ways = request_ways(entities, requests)
     qualifying = (chosen.groupBy("request_id")
@@ -206,8 +223,9 @@ def junction_extract(entities: DataFrame, requests: DataFrame) -> DataFrame:
     lines = polylines(ways, points)
     junction = points.select(F.col("node_id").alias("junction_id"),
                              F.col("lat").alias("junction_lat"), F.col("lon").alias("junction_lon"))
-    return (chosen.join(qualifying, "request_id", "left_semi")
-            .join(lines, "way_id").join(junction, "junction_id", "left")
+    result = (chosen.join(qualifying, "request_id", "left_semi")
+              .join(lines, "way_id").join(junction, "junction_id", "left"))
+    return (_check_missing(result, on_missing)
             .select("request_id", "way_id", "junction_lat", "junction_lon", "points"))
 
 

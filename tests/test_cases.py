@@ -163,3 +163,15 @@ def test_number_formats(spark):
     assert [r.six for r in rows][:3] == ["57.596153", "-14.002706", "0.000000"]
     assert [r.short for r in rows] == ["57.5961525", "-14.0027055", "0.0", "0.00001", "12.5",
                                        "33.333333333333336", "10000000000000000000000.0"]
+
+
+def test_missing_nodes_can_fail_the_polylines(spark):
+    entities = frame(spark, Map().node(1, lat=1, lon=1).way(10, [1, 42]).way(11, [1]))
+    with pytest.raises(Exception, match="way 10 uses 1 node"):
+        geometry.way_geometries(entities, on_missing="error").collect()
+    ok = frame(spark, Map().node(1, lat=1, lon=1).way(11, [1, 1]))
+    assert geometry.way_geometries(ok, on_missing="error").count() == 1
+    requests = spark.createDataFrame([(1, 1, [10])], "request_id bigint, node_id bigint, "
+                                                     "way_ids array<bigint>")
+    with pytest.raises(Exception, match="stored nowhere"):
+        geometry.junction_extract(entities, requests, on_missing="error").collect()
