@@ -13,7 +13,10 @@ layouts are read:
   large file does not serialise the job. A bad frame fails the job.
 
 Decoding runs in Python inside `mapInArrow` (Arrow batches in and out); every
-operator after the scan is a native Spark expression. Decoded rows carry
+operator after the scan is a native Spark expression. Input batches are capped
+by `spark.sql.execution.arrow.maxBytesPerBatch` (64 MiB by default), so a task
+holds a bounded number of file bodies at a time, and each decoded block leaves
+as its own output batch. Decoded rows carry
 `source`, `block_id` and `pos`, so stored order is data, never the order of
 rows in a partition.
 """
