@@ -118,3 +118,24 @@ def test_entity_ingest_stream(spark, tmp_path, file_landing):
     expected = scan.scan_files(files).where("error is null").drop("error")
     assert rows_of(audits.read_ingested_entities(spark, root)) == rows_of(expected)
     assert rows_of(audits.read_quarantine(spark, root)) == rows_of(scan.corrupt_blocks(files))
+
+
+def test_damaged_framed_file_stops_the_ingest(spark, tmp_path):
+    from datetime import datetime
+
+    from pbf_fixtures import blob, data_block, framed_file
+    landing = tmp_path / "files"
+    landing.mkdir()
+    good = framed_file([data_block([{"dense": [(1, 10, 10)]}])])
+    # Made-up damaged file for the test: a framed file cut short inside its last frame.
+    rows = [("/x/good.osm.pbf", good), ("/x/cut.osm.pbf", good[:-6]),
+            ("/x/blobs/b.blob", blob(data_block([{"ways": [(5, [1])]}])))]
+    table = pa.table({"path": [p for p, _ in rows],
+                      "modification_time": [datetime(2024, 1, 1)] * len(rows),
+                      "length": [len(c) for _, c in rows],
+                      "content": [c for _, c in rows]})
+    pq.write_table(table, str(landing / "part-000.parquet"))
+    root = str(tmp_path / "ingest")
+    with pytest.raises(Exception, match="cannot split framed file"):
+        run_until_done(audits.start_entity_ingest(parquet_stream(spark, str(landing)), root))
+    assert audits.read_ingested_entities(spark, root).count() == 0
