@@ -81,21 +81,23 @@ def latest_ways(entities: DataFrame, way_ids: DataFrame | None = None) -> DataFr
             .select("way_id", F.col("w.node_refs").alias("node_refs")))
 
 
-def _point_array(refs: DataFrame, points: DataFrame, key: list[str]) -> DataFrame:
+def _point_array(refs: DataFrame, points: DataFrame, key: list[str],
+                 copies: bool = False) -> DataFrame:
     """Join references to points and regroup them into ordered point lists.
 
     `refs` has the key columns, `idx` and `node_id` (null idx for an empty
-    list). Returns the key columns, the row count `m`, and `pts`: the distinct
-    (idx, found, lat, lon) structs in list order.
+    list). Returns the key columns, the row count `m`, and `pts`: the
+    (idx, found, lat, lon) structs in list order. With `copies`, identical
+    copies of a list collapse to one struct per position.
     """
     found = points.select("node_id", "lat", "lon", F.lit(True).alias("found"))
     joined = refs.join(found, "node_id", "left")
+    item = F.when(F.col("idx").isNotNull(),
+                  F.struct("idx", F.coalesce("found", F.lit(False)).alias("found"), "lat", "lon"))
+    pts = F.collect_list(item)
     return (joined.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("m"),
-                 F.collect_list(F.struct("idx", F.coalesce("found", F.lit(False)).alias("found"),
-                                         "lat", "lon")).alias("pts"))
-            .withColumn("pts", F.array_sort(F.array_distinct(
-                F.filter("pts", lambda p: p["idx"].isNotNull())))))
+                 F.sort_array(F.array_distinct(pts) if copies else pts).alias("pts")))
 
 
 def _points_of(pts):
@@ -143,7 +145,7 @@ def way_geometries(entities: DataFrame, on_missing: str = "null") -> DataFrame:
     refs = (of_kind(entities, WAY)
             .select(*ROW_KEY, F.col("id").alias("way_id"),
                     F.posexplode_outer("node_refs").alias("idx", "node_id")))
-    grouped = _point_array(refs, resolved_node_points(entities), [*ROW_KEY, "way_id"])
+    grouped = _point_array(refs, resolved_node_points(entities), [*ROW_KEY, "way_id"], copies=True)
     n = F.size("pts")
     copies = F.when(n == 0, F.col("m")).otherwise(F.col("m").cast("bigint") / n).cast("int")
     resolved = (grouped
