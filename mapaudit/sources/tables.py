@@ -12,18 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+SPREAD_CHUNK_BYTES = 256 * 1024
+
+
+def _input_bytes(df: DataFrame) -> int:
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer splits than there are cores over all cores.
+    """Spread a table stored in fewer splits than there are cores over more tasks.
 
     A small table written as one row group is read by one task, which leaves
-    the other cores idle for the whole map side of a job. Large tables have
-    many splits and are returned unchanged, so no shuffle is added at scale.
-    Counting splits plans the scan but runs no job.
+    the other cores idle for the whole map side of a job. Such a table is
+    redistributed into one partition per 256 KiB of stored data, at most one
+    per core, so a tiny table stays in one partition. Tables with at least as
+    many splits as cores are returned unchanged, so no shuffle is added at
+    scale. Counting splits plans the scan but runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    target = min(cores, -(-_input_bytes(df) // SPREAD_CHUNK_BYTES))
+    return df.repartition(target) if target > splits else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
