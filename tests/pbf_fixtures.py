@@ -85,7 +85,8 @@ def header_block() -> bytes:
                             writingprogram="test").SerializeToString()
 
 
-def data_block(groups, granularity=None, lat_offset=None, lon_offset=None) -> bytes:
+def data_block(groups, granularity=None, lat_offset=None, lon_offset=None,
+               date_granularity=None) -> bytes:
     """`groups` is a list of dicts with keys dense, nodes, ways, relations.
 
     dense: list of (id, lat, lon) in stored units; nodes: the same, plain;
@@ -99,6 +100,8 @@ def data_block(groups, granularity=None, lat_offset=None, lon_offset=None) -> by
         block.lat_offset = lat_offset
     if lon_offset is not None:
         block.lon_offset = lon_offset
+    if date_granularity is not None:
+        block.date_granularity = date_granularity
     for g in groups:
         group = block.primitivegroup.add()
         if "dense" in g:
@@ -106,6 +109,7 @@ def data_block(groups, granularity=None, lat_offset=None, lon_offset=None) -> by
             group.dense.id.extend(deltas(ids))
             group.dense.lat.extend(deltas(lats))
             group.dense.lon.extend(deltas(lons))
+            group.dense.keys_vals.extend([1, 2, 0] * len(ids))
         for node_id, lat, lon in g.get("nodes", []):
             group.nodes.add(id=node_id, lat=lat, lon=lon, keys=[1], vals=[2])
         for way_id, refs in g.get("ways", []):

@@ -26,7 +26,7 @@ BLOCK_A = data_block(
     [{"dense": [(-5, 100, -200), (3, 150, -180), (10, 90, -250)]},
      {"ways": [(7, [3, -5, 10, 3]), (8, [])], "relations": [(9, [3, 7, -5])]}])
 BLOCK_B = data_block([{"nodes": [(4000000001, 12345, -67890)]}],
-                     granularity=1000, lat_offset=5000, lon_offset=-7000)
+                     granularity=1000, lat_offset=5000, lon_offset=-7000, date_granularity=1000)
 
 
 def test_bare_blobs_decode_dense_plain_ways_relations(spark):
