@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapaudit.operators.model import NODE, ROW_KEY, WAY, of_kind
-from mapaudit.operators.topology import midway_junction_ids
+from mapaudit.operators.topology import junction_way_sets
 
 _BOX = ("min_lat", "min_lon", "max_lat", "max_lon")
 
@@ -234,15 +234,12 @@ def junction_extract(entities: DataFrame, requests: DataFrame,
 def junction_geometries(entities: DataFrame) -> DataFrame:
     """Every mid-way junction with the polyline of each distinct way through it.
 
-    Junction ids come from the reference counts alone (no way lists are
-    built); each junction lies on its ways, so one position lookup serves
-    both the polylines and the junction points.
+    One aggregation over the references finds the junctions and the distinct
+    ways through each; each junction lies on its ways, so one position lookup
+    serves both the polylines and the junction points.
     """
-    junctions = midway_junction_ids(entities)
-    through = (of_kind(entities, WAY)
-               .select(F.col("id").alias("way_id"), F.explode("node_refs").alias("node_id"))
-               .join(junctions, "node_id", "left_semi")
-               .distinct())
+    through = (junction_way_sets(entities)
+               .select("node_id", F.explode("way_ids").alias("way_id")))
     ways = latest_ways(entities, through)
     points = latest_points(entities, ways.select(F.explode("node_refs").alias("node_id")))
     lines = polylines(ways, points)

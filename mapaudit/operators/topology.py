@@ -84,13 +84,14 @@ def midway_junctions(entities: DataFrame, min_refs: int = 3) -> DataFrame:
             .select("node_id", F.sort_array("way_ids").alias("way_ids")))
 
 
-def midway_junction_ids(entities: DataFrame, min_refs: int = 3) -> DataFrame:
-    """The node ids of `midway_junctions`, without collecting way lists."""
+def junction_way_sets(entities: DataFrame, min_refs: int = 3) -> DataFrame:
+    """Mid-way junctions with the distinct ids of the ways through them."""
     return (_flagged_refs(entities)
             .groupBy("node_id")
-            .agg(F.count(F.lit(1)).alias("n_refs"), F.bool_and("is_end").alias("all_ends"))
+            .agg(F.count(F.lit(1)).alias("n_refs"), F.bool_and("is_end").alias("all_ends"),
+                 F.collect_set("way_id").alias("way_ids"))
             .where((F.col("n_refs") >= min_refs) & ~F.col("all_ends"))
-            .select("node_id"))
+            .select("node_id", "way_ids"))
 
 
 def junction_line(node_id, way_ids):
