@@ -19,6 +19,8 @@ the rows, never on arrival order.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,10 @@ from mapaudit.streaming.sinks import (batch_folder, overwrite_batch, path_exists
 
 def _start(df: DataFrame, root: str, sink, output_mode: str, trigger: dict | None,
            name: str) -> StreamingQuery:
+    # Active queries need distinct names; the output folder makes the name unique.
+    query_name = f"{name}_{zlib.crc32(root.encode()):08x}"
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/checkpoint").queryName(name))
+              .option("checkpointLocation", f"{root}/checkpoint").queryName(query_name))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
