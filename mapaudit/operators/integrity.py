@@ -119,12 +119,30 @@ def distinct_node_counts(entities: DataFrame) -> DataFrame:
 
 
 def conflicting_node_copies(entities: DataFrame) -> DataFrame:
-    """Node ids stored more than once at different coordinates."""
-    per_position = (of_kind(entities, NODE)
-                    .groupBy("id", "lat", "lon").agg(F.count(F.lit(1)).alias("n")))
-    return (per_position.groupBy(F.col("id").alias("node_id"))
-            .agg(F.sum("n").alias("n_copies"), F.count(F.lit(1)).alias("n_positions"))
-            .where(F.col("n_positions") >= 2))
+    """Node ids stored more than once at different coordinates.
+
+    A first aggregation keeps, per id, the row count and the range of each
+    coordinate (plain numbers, so it is a map-side-combined hash aggregation);
+    an id conflicts when a range is not a single value or only some copies
+    carry a coordinate. Only those few ids are then grouped by position.
+    """
+    nodes = of_kind(entities, NODE).select(F.col("id").alias("node_id"), "lat", "lon")
+    n = F.col("n_copies")
+    stats = (nodes.groupBy("node_id")
+             .agg(F.count(F.lit(1)).alias("n_copies"),
+                  F.min("lat").alias("lo_lat"), F.max("lat").alias("hi_lat"),
+                  F.min("lon").alias("lo_lon"), F.max("lon").alias("hi_lon"),
+                  F.count("lat").alias("n_lat"), F.count("lon").alias("n_lon")))
+    differs = ((F.col("lo_lat") != F.col("hi_lat")) | (F.col("lo_lon") != F.col("hi_lon"))
+               | ((F.col("n_lat") > 0) & (F.col("n_lat") < n))
+               | ((F.col("n_lon") > 0) & (F.col("n_lon") < n)))
+    candidates = stats.where(differs).select("node_id", "n_copies")
+    positions = (nodes.join(candidates.select("node_id"), "node_id", "left_semi")
+                 .groupBy("node_id", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("node_id").agg(F.count(F.lit(1)).alias("n_positions")))
+    return (candidates.join(positions, "node_id")
+            .where(F.col("n_positions") >= 2)
+            .select("node_id", "n_copies", "n_positions"))
 
 
 def missing_relation_members(entities: DataFrame) -> DataFrame:

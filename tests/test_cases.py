@@ -175,3 +175,15 @@ def test_missing_nodes_can_fail_the_polylines(spark):
                                                      "way_ids array<bigint>")
     with pytest.raises(Exception, match="stored nowhere"):
         geometry.junction_extract(entities, requests, on_missing="error").collect()
+
+
+def test_conflicting_copies_with_missing_coordinates(spark):
+    rows = [("f", 1, 0, "node", 1, 1.0, 1.0), ("f", 1, 1, "node", 1, None, 1.0),
+            ("f", 1, 2, "node", 2, 2.0, 2.0), ("f", 1, 3, "node", 2, 2.0, 2.0),
+            ("f", 1, 4, "node", 3, 3.0, 3.0), ("f", 1, 5, "node", 3, 3.0, 4.0),
+            ("f", 1, 6, "node", 3, 3.0, 4.0), ("f", 1, 7, "way", 3, None, None)]
+    entities = spark.createDataFrame(rows, "source string, block_id bigint, pos bigint, "
+                                           "entity_type string, id bigint, lat double, lon double")
+    got = {r.node_id: (r.n_copies, r.n_positions)
+           for r in integrity.conflicting_node_copies(entities).collect()}
+    assert got == {1: (2, 2), 3: (3, 2)}
