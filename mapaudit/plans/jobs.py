@@ -165,8 +165,7 @@ def _committed_versions(spark: SparkSession, root: str) -> list[str]:
     names = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                status.getPath().suffix("/entities/_SUCCESS")):
+        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
             names.append(name)
     return sorted(names)
 
@@ -181,30 +180,31 @@ def latest_entity_table(spark: SparkSession, root: str) -> str:
 
 def read_entity_table(spark: SparkSession, root: str) -> DataFrame:
     """The entities of the newest committed version, partitioned by kind."""
-    return (spark.read.parquet(f"{latest_entity_table(spark, root)}/entities")
+    return (spark.read.parquet(f"{latest_entity_table(spark, root)}/section=entities")
             .select(*ENTITY_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{latest_entity_table(spark, root)}/quarantine")
+    """Undecodable bare block files of the newest committed version."""
+    return (spark.read.parquet(f"{latest_entity_table(spark, root)}/section=quarantine")
+            .select("source", "block_id", "error"))
 
 
 def decode_extracts_to_table(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Decode all extract files once into a Parquet entity table under `root`.
 
-    Each run writes a new version folder `v=<time>-<id>`: the quarantine list
-    of undecodable block files first, then the entities partitioned by
-    `entity_type`. A version counts only once Spark has committed its entity
-    files (`_SUCCESS`), so a stopped run leaves the previous version in
-    place and readers never see a partial table. A framed file that cannot
-    be decoded fails the run. Old versions are kept for the operator to
-    expire.
+    Each run writes a new version folder `v=<time>-<id>` in a single job that
+    decodes every file once: entities go to `section=entities`, partitioned by
+    `entity_type`, and undecodable bare block files to `section=quarantine`.
+    Spark writes `_SUCCESS` only when the whole job has committed, and readers
+    take the newest version that has it, so a stopped run leaves the previous
+    version in place and readers never see a partial table. A framed file
+    that cannot be decoded fails the run. Old versions are kept for the
+    operator to expire.
     """
     version = f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/{version}"
-    decoded = scan_files(files).checkpoint()
-    (decoded.where(F.col("error").isNotNull()).select("source", "block_id", "error")
-     .write.mode("errorifexists").parquet(f"{target}/quarantine"))
-    (decoded.where(F.col("error").isNull()).select(*ENTITY_COLUMNS)
-     .write.mode("errorifexists").partitionBy("entity_type").parquet(f"{target}/entities"))
+    decoded = scan_files(files).withColumn(
+        "section", F.when(F.col("error").isNull(), F.lit("entities")).otherwise(F.lit("quarantine")))
+    (decoded.write.mode("errorifexists").partitionBy("section", "entity_type").parquet(target))
     return read_entity_table(spark, root)

@@ -199,47 +199,53 @@ def read_ordering_check(spark: SparkSession, root: str) -> DataFrame:
 # --- Incremental entity table -----------------------------------------------------
 
 def start_entity_ingest(files: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append decoded entities of newly arrived files to `<root>/entities`.
-
-    Each micro-batch decodes its files, writes undecodable bare block files to
-    `<root>/quarantine`, writes the entities to a staging folder and then
-    publishes that folder with one rename, so readers see all rows of a batch
-    or none. A replayed batch finds its folder already published and adds
-    nothing. A framed file that cannot be decoded fails the batch and stops
-    the query.
+    """Append decoded entities of newly arrived files to the table under `root`.
+
+    Each micro-batch decodes its files once and writes them in one job to a
+    staging folder: entities under `section=entities` (by `entity_type`) and
+    undecodable bare block files under `section=quarantine`. The folder is then
+    published as `<root>/batches/batch_id=<id>` with one rename, so readers see
+    all rows of a batch or none, and a replayed batch finds its folder already
+    published and adds nothing. A framed file that cannot be decoded fails the
+    batch and stops the query.
     """
     new_files = files.select("path", "content").dropDuplicates(["path"])
     spark = files.sparkSession
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        target = batch_folder(f"{root}/entities", batch_id)
+        target = batch_folder(f"{root}/batches", batch_id)
         if path_exists(spark, target):
             return
-        decoded = scan_files(batch).persist()
-        try:
-            (decoded.where(F.col("error").isNotNull()).select("source", "block_id", "error")
-             .write.mode("overwrite").parquet(batch_folder(f"{root}/quarantine", batch_id)))
-            staged = staging_folder(root, batch_id)
-            (decoded.where(F.col("error").isNull()).select(*ENTITY_COLUMNS)
-             .write.partitionBy("entity_type").parquet(staged))
-            publish_folder(spark, staged, target)
-        finally:
-            decoded.unpersist()
+        staged = staging_folder(root, batch_id)
+        section = F.when(F.col("error").isNull(), F.lit("entities")).otherwise(F.lit("quarantine"))
+        (scan_files(batch).withColumn("section", section)
+         .write.partitionBy("section", "entity_type").parquet(staged))
+        publish_folder(spark, staged, target)
 
     return _start(new_files, root, ingest, "append", trigger, "entity_ingest")
 
 
-ENTITY_SCHEMA = ("source string, block_id bigint, pos bigint, id bigint, lat_nano bigint, "
-                 "lon_nano bigint, lat double, lon double, node_refs array<bigint>, "
-                 "member_ids array<bigint>, entity_type string")
+def _ingested(spark: SparkSession, root: str) -> DataFrame | None:
+    folder = f"{root}/batches"
+    if not path_exists(spark, folder):
+        return None
+    return spark.read.parquet(folder)
 
 
 def read_ingested_entities(spark: SparkSession, root: str) -> DataFrame:
-    folder = f"{root}/entities"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], ENTITY_SCHEMA).select(*ENTITY_COLUMNS)
-    return spark.read.parquet(folder).select(*ENTITY_COLUMNS)
+    """All entities published so far."""
+    table = _ingested(spark, root)
+    if table is None:
+        schema = ("source string, block_id bigint, pos bigint, entity_type string, id bigint, "
+                  "lat_nano bigint, lon_nano bigint, lat double, lon double, "
+                  "node_refs array<bigint>, member_ids array<bigint>")
+        return spark.createDataFrame([], schema)
+    return table.where(F.col("section") == "entities").select(*ENTITY_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/quarantine", "source string, block_id bigint, error string")
+    """Undecodable bare block files seen so far."""
+    table = _ingested(spark, root)
+    if table is None:
+        return spark.createDataFrame([], "source string, block_id bigint, error string")
+    return table.where(F.col("section") == "quarantine").select("source", "block_id", "error")

@@ -72,7 +72,8 @@ def test_entity_table_versions(spark, tmp_path):
     assert jobs.latest_entity_table(spark, root) != first_version
     quarantine = jobs.read_quarantine(spark, root)
     assert rows_of(quarantine) == rows_of(scan.corrupt_blocks(files))
-    kinds = {os.path.basename(p) for p in glob.glob(f"{jobs.latest_entity_table(spark, root)}/entities/*")}
+    kinds = {os.path.basename(p)
+             for p in glob.glob(f"{jobs.latest_entity_table(spark, root)}/section=entities/*")}
     assert {"entity_type=node", "entity_type=way", "entity_type=relation"} <= kinds
 
 
@@ -81,8 +82,8 @@ def test_unfinished_version_is_not_read(spark, tmp_path):
     root = str(tmp_path / "table")
     jobs.decode_extracts_to_table(spark, files, root)
     committed = jobs.latest_entity_table(spark, root)
-    # A later version whose entity files were never committed, as after a stopped run.
-    os.makedirs(os.path.join(root, "v=99991231000000-deadbeef", "entities"))
+    # A later version whose files were never committed, as after a stopped run.
+    os.makedirs(os.path.join(root, "v=99991231000000-deadbeef", "section=entities"))
     assert jobs.latest_entity_table(spark, root) == committed
 
 
