@@ -47,9 +47,31 @@ def bbox_layer(boxes: DataFrame, order: list[str]) -> DataFrame:
                  F.lit(BBOX_LAYER_SUFFIX)).alias("layer"))
 
 
-def write_single_text(df: DataFrame, column: str, path: str) -> None:
-    """Write one text column as a single part file, replacing earlier output."""
-    df.select(column).coalesce(1).write.mode("overwrite").text(path)
+def write_bbox_layer(boxes: DataFrame, order: list[str], path: str) -> None:
+    """Write the layer of `boxes` as one text file, replacing an earlier one.
+
+    The boxes are written one per row, in order, by a single ordered writer, so
+    the file is exactly the layer text while no task holds more than one box:
+    the layer is not limited by the largest value Spark can hold in one row.
+    The writer's line separator is the closing bracket `]`: each row is a box
+    without its closing bracket (the first one prefixed by the layer's opening
+    text), and a final empty row closes the list.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    keyed = boxes.select(key.alias("k"), box_text().alias("t"))
+    opened = F.expr("substring(t, 1, length(t) - 1)")
+    first = keyed.agg(F.min("k").alias("k"))
+    body = keyed.select(
+        F.lit(1).alias("part"), "k",
+        F.when(F.col("k") == first.scalar(), F.concat(F.lit(BBOX_LAYER_PREFIX), opened))
+        .otherwise(F.concat(F.lit(","), opened)).alias("text"))
+    no_boxes = first.where(F.col("k").isNull()).select(
+        F.lit(0).alias("part"), "k", F.lit(BBOX_LAYER_PREFIX).alias("text"))
+    closing = first.where(F.col("k").isNotNull()).select(
+        F.lit(2).alias("part"), "k", F.lit("").alias("text"))
+    rows = no_boxes.unionByName(body).unionByName(closing)
+    (rows.orderBy("part", "k").coalesce(1).select("text")
+     .write.mode("overwrite").option("lineSep", BBOX_LAYER_SUFFIX).text(path))
 
 
 def write_new_lines(df: DataFrame, column: str, path: str) -> None:

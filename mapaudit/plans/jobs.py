@@ -23,7 +23,7 @@ from mapaudit.operators.integrity import (decoded_node_usage, duplicate_id_count
                                           ordering_message, unique_id_check)
 from mapaudit.operators.topology import junction_line, midway_junctions
 from mapaudit.plans.exports import (bbox_layer, census_report, integrity_report, log_reports,
-                                    write_new_lines, write_single_text)
+                                    write_bbox_layer, write_new_lines)
 from mapaudit.sources.scan import (ENTITY_COLUMNS, decode_bare_files, is_framed, scan_blobs,
                                    scan_files, scan_pbf)
 
@@ -41,11 +41,10 @@ def block_area_export(files: DataFrame, layer_path: str | None = None) -> DataFr
     boxes = nodes.groupBy("source").agg(
         F.min("lat").alias("min_lat"), F.min("lon").alias("min_lon"),
         F.max("lat").alias("max_lat"), F.max("lon").alias("max_lon"))
-    layer = bbox_layer(boxes, ["source"])
     if layer_path is not None:
-        layer = layer.checkpoint()
-        write_single_text(layer, "layer", layer_path)
-    return layer
+        boxes = boxes.checkpoint()
+        write_bbox_layer(boxes, ["source"], layer_path)
+    return bbox_layer(boxes, ["source"])
 
 
 def unique_id_audit(files: DataFrame, strict: bool = False) -> DataFrame:

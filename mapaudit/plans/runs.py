@@ -243,10 +243,9 @@ def conflicting_node_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_bbox_layer(spark: SparkSession, folder: str) -> DataFrame:
-    layer = exports.bbox_layer(geometry.block_bboxes(read_entities(spark, folder)),
-                               ["source", "block_id"]).checkpoint()
-    exports.write_single_text(layer, "layer", new_run_folder(spark, "bbox-layer"))
-    return layer
+    boxes = geometry.block_bboxes(read_entities(spark, folder)).checkpoint()
+    exports.write_bbox_layer(boxes, ["source", "block_id"], new_run_folder(spark, "bbox-layer"))
+    return exports.bbox_layer(boxes, ["source", "block_id"])
 
 
 def write_junction_lines(spark: SparkSession, folder: str) -> DataFrame:

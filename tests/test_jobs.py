@@ -35,7 +35,7 @@ def test_layer_file_is_replaced(spark, tmp_path):
     first = jobs.block_area_export(files, target).collect()[0]
     jobs.block_area_export(files, target)
     text = read_text(target)
-    assert text == first.layer + "\n"
+    assert text == first.layer
     assert text.startswith("var bboxes = [[") and " " not in text[len("var bboxes = "):]
 
 
@@ -111,3 +111,16 @@ def test_approx_counts_do_not_depend_on_partitioning(spark):
     one = integrity.approx_distinct_node_counts(entities.coalesce(1)).collect()[0]
     many = integrity.approx_distinct_node_counts(entities.repartition(13)).collect()[0]
     assert one == many
+
+
+def test_entity_layer_file_equals_the_layer(spark, tmp_path):
+    from mapaudit.operators import geometry
+    entities = read_entities(spark, folder("sf0.01"))
+    boxes = geometry.block_bboxes(entities)
+    target = str(tmp_path / "layer")
+    exports.write_bbox_layer(boxes, ["source", "block_id"], target)
+    layer = exports.bbox_layer(boxes, ["source", "block_id"]).collect()[0].layer
+    assert read_text(target) == layer
+    empty = str(tmp_path / "empty")
+    exports.write_bbox_layer(boxes.where("false"), ["source", "block_id"], empty)
+    assert read_text(empty) == "var bboxes = []"
