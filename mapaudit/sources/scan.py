@@ -94,8 +94,12 @@ def pbf_frames(files: DataFrame) -> DataFrame:
 def scan_pbf(files: DataFrame) -> DataFrame:
     """Entities of every framed file; fails the job if any frame cannot be decoded.
 
-    block_id is the frame ordinal, counting the header frame as 0.
+    block_id is the frame ordinal, counting the header frame as 0. Given a
+    listing without `content`, the frames are read from storage by path
+    (see `scan_pbf_paths`).
     """
+    if "content" not in files.columns:
+        return scan_pbf_paths(files)
     # An explicit partition count keeps adaptive execution from merging the
     # small frame rows back into one task: decoding is CPU-bound, not I/O-bound.
     parallelism = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))

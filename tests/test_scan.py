@@ -122,6 +122,7 @@ def test_framed_files_read_from_storage_by_path(spark, tmp_path):
     in_rows = entity_rows(scan.scan_pbf(read_binary_files(spark, str(tmp_path), glob="*.osm.pbf")))
     assert by_path == in_rows
     assert len(by_path) == 6 + 1 + 6 + 1
+    assert entity_rows(scan.scan_pbf(listing)) == in_rows
 
 
 def test_truncated_framed_file_by_path_fails(spark, tmp_path):
