@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 SPREAD_CHUNK_BYTES = 256 * 1024
+# A table read in this many splits already keeps a cluster's first stage busy.
+ENOUGH_SPLITS = 64
 
 
 def _input_bytes(df: DataFrame) -> int:
@@ -31,13 +33,14 @@ def spread(df: DataFrame) -> DataFrame:
     A small table written as one row group is read by one task, which leaves
     the other cores idle for the whole map side of a job. Such a table is
     redistributed into one partition per 256 KiB of stored data, at most one
-    per core, so a tiny table stays in one partition. Tables with at least as
-    many splits as cores are returned unchanged, so no shuffle is added at
-    scale. Counting splits plans the scan but runs no job.
+    per core, so a tiny table stays in one partition. Tables read in at least
+    as many splits as cores (or 64) are returned unchanged, so no shuffle is
+    added at scale and the file sizes of at most a few files are looked up.
+    Counting splits plans the scan but runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    if splits >= cores:
+    if splits >= min(cores, ENOUGH_SPLITS):
         return df
     target = min(cores, -(-_input_bytes(df) // SPREAD_CHUNK_BYTES))
     return df.repartition(target) if target > splits else df
