@@ -1,0 +1 @@
+"""Column expressions for the number and report formats of the exports."""

@@ -1,0 +1 @@
+"""Analyses of the entity table: unnesting, junctions, integrity, geometry, census."""

@@ -1,0 +1 @@
+"""Table readers and distributed scans of PBF extract files."""
