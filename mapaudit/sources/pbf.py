@@ -37,6 +37,7 @@ HEADER_TYPE = "OSMHeader"
 DATA_TYPE = "OSMData"
 MAX_HEADER_SIZE = 64 * 1024
 MAX_BLOB_SIZE = 32 * 1024 * 1024
+HEADER_READ_AHEAD = 256
 
 NODE, WAY, RELATION = "node", "way", "relation"
 
@@ -517,14 +518,17 @@ def frame_index_of_file(handle) -> list[tuple[int, str, int, int]]:
     frames = []
     i = 0
     while i < size:
-        head = handle.read_at(4, i)
+        # One read fetches the length prefix and, almost always, the whole header.
+        head = handle.read_at(min(HEADER_READ_AHEAD, size - i), i)
         if len(head) < 4:
             raise DecodeError("truncated frame length")
-        (header_size,) = struct.unpack(">I", head)
+        (header_size,) = struct.unpack(">I", head[:4])
         i += 4
         if header_size > MAX_HEADER_SIZE or i + header_size > size:
             raise DecodeError("bad or truncated blob header")
-        header = handle.read_at(header_size, i)
+        header = head[4:4 + header_size]
+        if len(header) < header_size:
+            header = handle.read_at(header_size, i)
         kind = None
         blob_size = None
         for number, wire, value in fields(header):
