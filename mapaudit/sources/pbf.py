@@ -512,64 +512,18 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def frame_index_of_file(handle) -> list[tuple[int, str, int, int]]:
-    """Like `frame_index`, reading only the frame headers of an open file."""
-    size = handle.size()
-    frames = []
-    i = 0
-    while i < size:
-        # One read fetches the length prefix and, almost always, the whole header.
-        head = handle.read_at(min(HEADER_READ_AHEAD, size - i), i)
-        if len(head) < 4:
-            raise DecodeError("truncated frame length")
-        (header_size,) = struct.unpack(">I", head[:4])
-        i += 4
-        if header_size > MAX_HEADER_SIZE or i + header_size > size:
-            raise DecodeError("bad or truncated blob header")
-        header = head[4:4 + header_size]
-        if len(header) < header_size:
-            header = handle.read_at(header_size, i)
-        kind = None
-        blob_size = None
-        for number, wire, value in fields(header):
-            if number == 1:
-                _expect(wire, _LEN, "header type")
-                kind = header[value[0]:value[1]].decode("utf-8", "replace")
-            elif number == 3:
-                _expect(wire, _VARINT, "datasize")
-                blob_size = value
-        i += header_size
-        if kind is None or blob_size is None:
-            raise DecodeError("blob header without type or size")
-        if blob_size > MAX_BLOB_SIZE or i + blob_size > size:
-            raise DecodeError("bad or truncated blob")
-        frames.append((len(frames), kind, i, blob_size))
-        i += blob_size
-    return frames
-
-
-def frame_index_batches(batches):
-    """mapInArrow task: paths of framed files to their frames, read from storage."""
+def file_size_batches(batches):
+    """mapInArrow task: paths to (path, length), looked up in storage."""
     pa, _ = _arrow()
     for batch in batches:
-        sources, block_ids, kinds, offsets, sizes = [], [], [], [], []
-        for path in batch.column("path").to_pylist():
-            try:
-                with _open(path) as handle:
-                    frames = frame_index_of_file(handle)
-            except DecodeError as exc:
-                raise RuntimeError(f"cannot split framed file {path}: {exc}") from None
-            for block_id, kind, offset, size in frames:
-                sources.append(path)
-                block_ids.append(block_id)
-                kinds.append(kind)
-                offsets.append(offset)
-                sizes.append(size)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(sources, pa.string()), pa.array(block_ids, pa.int64()),
-             pa.array(kinds, pa.string()), pa.array(offsets, pa.int64()),
-             pa.array(sizes, pa.int64())],
-            names=["source", "block_id", "kind", "offset", "size"])
+        paths = batch.column("path").to_pylist()
+        lengths = []
+        for path in paths:
+            with _open(path) as handle:
+                lengths.append(handle.size())
+        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()),
+                                          pa.array(lengths, pa.int64())],
+                                         names=["path", "length"])
 
 
 def decode_frame_batches(batches):
@@ -598,3 +552,110 @@ def decode_frame_batches(batches):
         finally:
             if handle is not None:
                 handle.close()
+
+
+# ---------------------------------------------------------------------------
+# Splitting one framed file into byte ranges that are scanned in parallel.
+
+# A frame header starts with field 1 (the type string); these are its first bytes
+# for the two frame types, after the 4-byte length.
+FRAME_MARKERS = (b"\x0a\x07OSMData", b"\x0a\x09OSMHeader")
+SEARCH_CHUNK = 1024 * 1024
+
+
+def frame_at(handle, size: int, offset: int) -> tuple[str, int, int]:
+    """(kind, blob offset, blob size) of the frame starting at `offset`."""
+    head = handle.read_at(min(HEADER_READ_AHEAD, size - offset), offset)
+    if len(head) < 4:
+        raise DecodeError("truncated frame length")
+    (header_size,) = struct.unpack(">I", head[:4])
+    start = offset + 4
+    if header_size > MAX_HEADER_SIZE or start + header_size > size:
+        raise DecodeError("bad or truncated blob header")
+    header = head[4:4 + header_size]
+    if len(header) < header_size:
+        header = handle.read_at(header_size, start)
+    kind = blob_size = None
+    for number, wire, value in fields(header):
+        if number == 1:
+            _expect(wire, _LEN, "header type")
+            kind = header[value[0]:value[1]].decode("utf-8", "replace")
+        elif number == 3:
+            _expect(wire, _VARINT, "datasize")
+            blob_size = value
+    if kind is None or blob_size is None:
+        raise DecodeError("blob header without type or size")
+    blob_offset = start + header_size
+    if blob_size > MAX_BLOB_SIZE or blob_offset + blob_size > size:
+        raise DecodeError("bad or truncated blob")
+    return kind, blob_offset, blob_size
+
+
+def _starts_chain(handle, size: int, offset: int) -> bool:
+    """Whether a frame starts at `offset` and the next one (if any) parses too."""
+    try:
+        _, blob_offset, blob_size = frame_at(handle, size, offset)
+        following = blob_offset + blob_size
+        if following < size:
+            frame_at(handle, size, following)
+        return True
+    except (DecodeError, ValueError):
+        return False
+
+
+def first_frame_from(handle, size: int, start: int) -> int | None:
+    """Offset of the first frame starting at or after `start`, or None."""
+    if start == 0:
+        return 0 if size > 0 else None
+    position = start
+    limit = min(size, start + MAX_BLOB_SIZE + MAX_HEADER_SIZE + SEARCH_CHUNK)
+    while position < limit:
+        chunk = handle.read_at(min(SEARCH_CHUNK + 16, size - position), position)
+        candidates = []
+        for marker in FRAME_MARKERS:
+            found = chunk.find(marker)
+            while found >= 0:
+                if position + found - 4 >= start:
+                    candidates.append(position + found - 4)
+                found = chunk.find(marker, found + 1)
+        for offset in sorted(candidates):
+            if _starts_chain(handle, size, offset):
+                return offset
+        position += SEARCH_CHUNK
+    return None
+
+
+def range_frames(handle, size: int, start: int, end: int) -> list[tuple[int, str, int, int]]:
+    """Frames of a file that start in [start, end): (offset, kind, blob offset, size)."""
+    offset = first_frame_from(handle, size, start)
+    frames = []
+    while offset is not None and offset < end and offset < size:
+        kind, blob_offset, blob_size = frame_at(handle, size, offset)
+        frames.append((offset, kind, blob_offset, blob_size))
+        offset = blob_offset + blob_size
+    return frames
+
+
+def range_frame_batches(batches):
+    """mapInArrow task: (source, length, range_start, range_end) to the frames starting there."""
+    pa, _ = _arrow()
+    for batch in batches:
+        columns = ([], [], [], [], [], [], [])
+        rows = zip(*(batch.column(c).to_pylist()
+                     for c in ("source", "length", "range_start", "range_end")))
+        for source, length, range_start, range_end in rows:
+            try:
+                with _open(source) as handle:
+                    frames = range_frames(handle, length, range_start, range_end)
+            except DecodeError as exc:
+                raise RuntimeError(f"cannot split framed file {source}: {exc}") from None
+            for idx, (offset, kind, blob_offset, blob_size) in enumerate(frames):
+                for column, value in zip(columns, (source, range_start, idx, offset, kind,
+                                                   blob_offset, blob_size)):
+                    column.append(value)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
+             pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64()),
+             pa.array(columns[4], pa.string()), pa.array(columns[5], pa.int64()),
+             pa.array(columns[6], pa.int64())],
+            names=["source", "range_start", "idx", "frame_offset", "kind", "offset", "size"])

@@ -26,7 +26,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,27 +109,63 @@ def scan_pbf(files: DataFrame) -> DataFrame:
     return decode_blobs(frames, strict=True).select(*ENTITY_COLUMNS)
 
 
-FRAME_RANGE_SCHEMA = "source string, block_id bigint, kind string, offset bigint, size bigint"
+RANGE_FRAME_SCHEMA = ("source string, range_start bigint, idx bigint, frame_offset bigint, "
+                      "kind string, offset bigint, size bigint")
+SPLIT_BYTES = 128 * 1024 * 1024
 
 
-def scan_pbf_paths(paths: DataFrame) -> DataFrame:
+def scan_pbf_paths(paths: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Entities of framed files read straight from storage, by path.
 
-    For files of any size, including ones larger than a single binary value:
-    a first stage walks the frame headers of each file (one small read per
-    frame), the frame ranges are spread over tasks, and each task reads and
-    decodes only its ranges. `paths` needs a `path` column; a listing such as
-    `read_binary_files(...).select("path")` does not read file contents.
+    For files of any size. Each file is cut into byte ranges of `split_bytes`
+    that are scanned in parallel: a range task finds the first frame starting
+    in its range (by the frame header's pattern, confirmed by the frame after
+    it) and walks frame headers only up to its end. Frame ordinals come from
+    per-range frame counts summed over the ranges of the file. The ranges must
+    join up exactly (each range's first frame starts where the previous
+    range's last frame ends, and the last frame ends at the file's end), or
+    the job fails. The frames are then spread over tasks, and each task reads
+    and decodes only its byte ranges. `paths` needs `path` and, ideally,
+    `length`, as a listing such as `read_binary_files(...).select("path",
+    "length")` gives without reading contents; missing lengths are looked up.
     Fails the job if any frame cannot be decoded.
     """
-    parallelism = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    framed = paths.where(is_framed()).select("path").distinct()
-    ranges = (framed.repartition(parallelism)
-              .mapInArrow(pbf.frame_index_batches, FRAME_RANGE_SCHEMA)
-              .where(F.col("kind").isin(pbf.HEADER_TYPE, pbf.DATA_TYPE))
-              .repartition(parallelism, "source", "block_id")
-              .sortWithinPartitions("source", "block_id"))
-    return (ranges.mapInArrow(pbf.decode_frame_batches, DECODED_SCHEMA)
+    spark = paths.sparkSession
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    framed = paths.where(is_framed())
+    if "length" not in framed.columns:
+        framed = framed.select("path").mapInArrow(pbf.file_size_batches, "path string, length bigint")
+    files = (framed.select(F.col("path").alias("source"), "length")
+             .dropDuplicates(["source"]))
+    ranges = files.select(
+        "source", "length",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("length") - 1, F.lit(0)),
+                             F.lit(split_bytes).cast("bigint"))).alias("range_start"))
+    ranges = ranges.withColumn("range_end", F.col("range_start") + F.lit(split_bytes))
+    frames = (ranges.repartition(parallelism)
+              .mapInArrow(pbf.range_frame_batches, RANGE_FRAME_SCHEMA))
+    per_range = (frames.groupBy("source", "range_start")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("frame_offset").alias("first"),
+                      F.max(F.col("offset") + F.col("size")).alias("last_end")))
+    in_file = Window.partitionBy("source").orderBy("range_start")
+    checked = (per_range.join(files, "source")
+               .withColumn("before", F.coalesce(F.sum("n").over(
+                   in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("previous_end", F.coalesce(F.lag("last_end").over(in_file), F.lit(0)))
+               .withColumn("file_end", F.max("last_end").over(Window.partitionBy("source"))))
+    joins_up = ((F.col("first") == F.col("previous_end"))
+                & (F.col("file_end") == F.col("length")))
+    checked = checked.where(F.when(joins_up, F.lit(True)).otherwise(F.raise_error(
+        F.format_string("cannot split framed file %s: frames do not join up at byte %d",
+                        F.col("source"), F.col("first"))).cast("boolean")))
+    numbered = (frames.join(checked.select("source", "range_start", "before"),
+                            ["source", "range_start"])
+                .select("source", (F.col("before") + F.col("idx")).alias("block_id"), "kind",
+                        "offset", "size")
+                .where(F.col("kind").isin(pbf.HEADER_TYPE, pbf.DATA_TYPE))
+                .repartition(parallelism, "source", "block_id")
+                .sortWithinPartitions("source", "block_id"))
+    return (numbered.mapInArrow(pbf.decode_frame_batches, DECODED_SCHEMA)
             .select(*ENTITY_COLUMNS))
 
 

@@ -117,17 +117,49 @@ def test_framed_files_read_from_storage_by_path(spark, tmp_path):
     content = framed_file([BLOCK_A, BLOCK_B, BLOCK_A])
     (tmp_path / "one.osm.pbf").write_bytes(content)
     (tmp_path / "two.osm.pbf").write_bytes(framed_file([BLOCK_B]))
-    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf").select("path")
-    by_path = entity_rows(scan.scan_pbf_paths(listing))
-    in_rows = entity_rows(scan.scan_pbf(read_binary_files(spark, str(tmp_path), glob="*.osm.pbf")))
-    assert by_path == in_rows
-    assert len(by_path) == 6 + 1 + 6 + 1
-    assert entity_rows(scan.scan_pbf(listing)) == in_rows
+    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf")
+    in_rows = entity_rows(scan.scan_pbf(listing))
+    assert len(in_rows) == 6 + 1 + 6 + 1
+    assert entity_rows(scan.scan_pbf(listing.select("path"))) == in_rows
+    for split in (7, 50, 101, 10_000):
+        got = entity_rows(scan.scan_pbf_paths(listing.select("path", "length"), split_bytes=split))
+        assert got == in_rows, split
+
+
+def test_frame_pattern_inside_a_blob_is_not_a_frame(spark, tmp_path):
+    from pbf_fixtures import M, frame
+    from mapaudit.sources.tables import read_binary_files
+    # Made-up decoy for the test: a string table holding bytes that look like a frame start.
+    block = M["PrimitiveBlock"]()
+    block.stringtable.s.extend([b"", b"\x00\x00\x00\x0d\x0a\x07OSMData\x18\x05", b"\x0a\x09OSMHeader"])
+    block.primitivegroup.add().dense.id.extend([1, 1])
+    group = block.primitivegroup[0]
+    group.dense.lat.extend([1, 1])
+    group.dense.lon.extend([1, 1])
+    decoy = block.SerializeToString()
+    raw = frame("OSMData", blob(decoy, compress=False))
+    content = frame("OSMHeader", blob(header_block())) + raw + frame("OSMData", blob(BLOCK_B)) + raw
+    assert content.count(b"\x0a\x07OSMData") >= 4 and content.count(b"\x0a\x09OSMHeader") >= 3
+    (tmp_path / "decoy.osm.pbf").write_bytes(content)
+    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf")
+    expected = entity_rows(scan.scan_pbf(listing))
+    for split in range(3, 120, 9):
+        got = entity_rows(scan.scan_pbf_paths(listing.select("path", "length"), split_bytes=split))
+        assert got == expected, split
 
 
 def test_truncated_framed_file_by_path_fails(spark, tmp_path):
     from mapaudit.sources.tables import read_binary_files
     (tmp_path / "bad.osm.pbf").write_bytes(framed_file([BLOCK_A])[:-5])
-    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf").select("path")
+    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf").select("path", "length")
+    with pytest.raises(Exception, match="cannot split"):
+        scan.scan_pbf_paths(listing, split_bytes=20).collect()
+
+
+def test_trailing_bytes_after_the_last_frame_fail(spark, tmp_path):
+    from mapaudit.sources.tables import read_binary_files
+    # Made-up damaged file for the test: stray bytes after the last frame.
+    (tmp_path / "tail.osm.pbf").write_bytes(framed_file([BLOCK_A, BLOCK_B]) + b"\x01\x02\x03" * 40)
+    listing = read_binary_files(spark, str(tmp_path), glob="*.osm.pbf").select("path", "length")
     with pytest.raises(Exception, match="cannot split"):
-        scan.scan_pbf_paths(listing).collect()
+        scan.scan_pbf_paths(listing, split_bytes=64).collect()
