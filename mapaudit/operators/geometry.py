@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapaudit.operators.model import NODE, ROW_KEY, WAY, of_kind
+from mapaudit.operators.skew import salted_left_join
 from mapaudit.operators.topology import junction_way_sets
 
 _BOX = ("min_lat", "min_lon", "max_lat", "max_lon")
@@ -91,7 +92,7 @@ def _point_array(refs: DataFrame, points: DataFrame, key: list[str],
     copies of a list collapse to one struct per position.
     """
     found = points.select("node_id", "lat", "lon", F.lit(True).alias("found"))
-    joined = refs.join(found, "node_id", "left")
+    joined = salted_left_join(refs, found, ["node_id"], [F.col(c) for c in (*key, "idx")])
     item = F.when(F.col("idx").isNotNull(),
                   F.struct("idx", F.coalesce("found", F.lit(False)).alias("found"), "lat", "lon"))
     pts = F.collect_list(item)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapaudit.operators.model import NODE, WAY, of_kind, relation_members
+from mapaudit.operators.skew import salted_left_join
 
 # Message of the uniqueness gate; N is the number of ids carried by more than one row.
 NON_UNIQUE_MESSAGE = "Found {n} non unique Ids"
@@ -166,7 +167,8 @@ def forward_references(entities: DataFrame) -> DataFrame:
     `reason` is `late` when the file stores the node after the way, else
     `missing` (another file may still hold it). Each reference is joined
     with the first stored copy of its node in the file, so the check is an
-    equi-join plus a comparison of stored positions.
+    equi-join plus a comparison of stored positions; references to hub nodes
+    are salted over several tasks (see `mapaudit.operators.skew`).
     """
     first_copy = (of_kind(entities, NODE)
                   .groupBy("source", F.col("id").alias("node_id"))
@@ -174,7 +176,8 @@ def forward_references(entities: DataFrame) -> DataFrame:
     refs = (of_kind(entities, WAY)
             .select("source", F.col("id").alias("way_id"), "block_id", "pos",
                     F.posexplode("node_refs").alias("idx", "node_id")))
-    joined = refs.join(first_copy, ["source", "node_id"], "left")
+    joined = salted_left_join(refs, first_copy, ["source", "node_id"],
+                              [F.col("way_id"), F.col("block_id"), F.col("pos"), F.col("idx")])
     return (joined.where(F.col("first_at").isNull() | (F.col("first_at") > _stored_at()))
             .select("source", "way_id", "block_id", "pos", "idx", "node_id",
                     F.when(F.col("first_at").isNull(), F.lit("missing"))
