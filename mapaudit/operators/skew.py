@@ -14,7 +14,10 @@ partition, so the join salts hot keys itself:
 
 Keys that are not hot, or not seen in the sample, join exactly as without
 salting, so no row is dropped or duplicated whatever the sample shows. The
-sample uses a fixed seed, so a recomputed task salts the same way.
+sample uses a fixed seed, so a recomputed task salts the same way. Inputs
+read from less than `SALT_MIN_INPUT_BYTES` of files (or fewer than
+`SALT_MIN_INPUT_FILES` files) are joined directly: there even a single key
+fits in one task.
 """
 
 from __future__ import annotations
@@ -22,12 +25,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapaudit.sources.tables import stored_bytes
+
 HOT_SAMPLE_FRACTION = 1e-4
 HOT_KEY_ROWS = 2_000_000
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 10_000
 MAX_BUCKETS = 1024
 SAMPLE_SEED = 7
+SALT_MIN_INPUT_BYTES = 1 << 30
+SALT_MIN_INPUT_FILES = 64
+
+
+def worth_salting(df: DataFrame) -> bool:
+    """Whether `df` reads enough stored data for one key to overload a task."""
+    files = df.inputFiles()
+    if len(files) >= SALT_MIN_INPUT_FILES:
+        return True
+    return stored_bytes(df, files) >= SALT_MIN_INPUT_BYTES
 
 
 def hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,6 +65,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str],
     `right` must hold at most one row per key (it is an aggregate in every
     use here); `spread_by` are columns of `left` that tell its rows apart.
     """
+    if not worth_salting(left):
+        return left.join(right, keys, "left")
     hot = F.broadcast(hot_keys(left, keys))
     bucket = F.pmod(F.xxhash64(*spread_by), F.col("_buckets")).cast("int")
     salted_left = (left.join(hot, keys, "left")

@@ -17,11 +17,12 @@ SPREAD_CHUNK_BYTES = 256 * 1024
 ENOUGH_SPLITS = 64
 
 
-def _input_bytes(df: DataFrame) -> int:
+def stored_bytes(df: DataFrame, files: list[str] | None = None) -> int:
+    """Bytes of the files a DataFrame reads (0 for data not read from files)."""
     sc = df.sparkSession.sparkContext
     conf = sc._jsc.hadoopConfiguration()
     total = 0
-    for name in df.inputFiles():
+    for name in df.inputFiles() if files is None else files:
         path = sc._jvm.org.apache.hadoop.fs.Path(name)
         total += path.getFileSystem(conf).getFileStatus(path).getLen()
     return total
@@ -42,7 +43,7 @@ def spread(df: DataFrame) -> DataFrame:
     splits = df.rdd.getNumPartitions()
     if splits >= min(cores, ENOUGH_SPLITS):
         return df
-    target = min(cores, -(-_input_bytes(df) // SPREAD_CHUNK_BYTES))
+    target = min(cores, -(-stored_bytes(df) // SPREAD_CHUNK_BYTES))
     return df.repartition(target) if target > splits else df
 
 
