@@ -364,38 +364,32 @@ def decode_blob(blob: bytes) -> BlockColumns | None:
         raise DecodeError(f"malformed block: {exc}") from None
 
 
+class _InMemory:
+    """The two reads `frame_at` needs, over bytes already in memory."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def size(self) -> int:
+        return len(self.data)
+
+    def read_at(self, n: int, offset: int) -> bytes:
+        return bytes(self.data[offset:offset + n])
+
+
 def frame_index(data: bytes) -> list[tuple[int, str, int, int]]:
     """Frames of a framed file as (ordinal, type, blob offset, blob size).
 
     Only frame headers are read; the blobs are skipped, so this is cheap.
     Raises `DecodeError` for a truncated or malformed file.
     """
+    handle = _InMemory(data)
     frames = []
-    i = 0
-    n = len(data)
-    while i < n:
-        if i + 4 > n:
-            raise DecodeError("truncated frame length")
-        (header_size,) = struct.unpack_from(">I", data, i)
-        i += 4
-        if header_size > MAX_HEADER_SIZE or i + header_size > n:
-            raise DecodeError("bad or truncated blob header")
-        kind = None
-        size = None
-        for number, wire, value in fields(data, i, i + header_size):
-            if number == 1:
-                _expect(wire, _LEN, "header type")
-                kind = bytes(data[value[0]:value[1]]).decode("utf-8", "replace")
-            elif number == 3:
-                _expect(wire, _VARINT, "datasize")
-                size = value
-        i += header_size
-        if kind is None or size is None:
-            raise DecodeError("blob header without type or size")
-        if size > MAX_BLOB_SIZE or i + size > n:
-            raise DecodeError("bad or truncated blob")
-        frames.append((len(frames), kind, i, size))
-        i += size
+    offset = 0
+    while offset < len(data):
+        kind, blob_offset, blob_size = frame_at(handle, len(data), offset)
+        frames.append((len(frames), kind, blob_offset, blob_size))
+        offset = blob_offset + blob_size
     return frames
 
 
