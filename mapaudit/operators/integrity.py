@@ -184,18 +184,59 @@ def forward_references(entities: DataFrame) -> DataFrame:
                     .otherwise(F.lit("late")).alias("reason")))
 
 
+NODE_AT_TYPE = "struct<block_id:bigint,pos:bigint>"
+REF_AT_TYPE = "struct<block_id:bigint,pos:bigint,idx:int,way_id:bigint>"
+
+
+def ordering_events(entities: DataFrame) -> DataFrame:
+    """Per stored node row and per way reference: (source, node_id, node_at, ref_at).
+
+    Node rows carry their stored position in `node_at`; references carry the
+    way's position, the list position and the way id in `ref_at`.
+    """
+    nodes = (of_kind(entities, NODE)
+             .select("source", F.col("id").alias("node_id"),
+                     _stored_at().alias("node_at"),
+                     F.lit(None).cast(REF_AT_TYPE).alias("ref_at")))
+    refs = (of_kind(entities, WAY)
+            .select("source", "block_id", "pos", F.col("id").alias("way_id"),
+                    F.posexplode("node_refs").alias("idx", "node_id"))
+            .select("source", "node_id", F.lit(None).cast(NODE_AT_TYPE).alias("node_at"),
+                    F.struct("block_id", "pos", "idx", "way_id").alias("ref_at")))
+    return nodes.unionByName(refs)
+
+
+def first_positions(events: DataFrame) -> DataFrame:
+    """Per (file, node id): first stored copy and earliest reference, as running minimums."""
+    return (events.groupBy("source", "node_id")
+            .agg(F.min("node_at").alias("node_at"), F.min("ref_at").alias("ref_at")))
+
+
+def first_violations(positions: DataFrame) -> DataFrame:
+    """Per file, the earliest reference whose node is not stored before its way.
+
+    Only a key's earliest reference can be the file's first violation: if it
+    comes after the node's first copy, every later reference does too.
+    """
+    way_at = F.struct(F.col("ref_at.block_id").alias("block_id"), F.col("ref_at.pos").alias("pos"))
+    violating = positions.where(F.col("ref_at").isNotNull()
+                                & (F.col("node_at").isNull() | (F.col("node_at") > way_at)))
+    return (violating.groupBy("source")
+            .agg(F.min(F.struct("ref_at", "node_id")).alias("f"))
+            .select("source", F.col("f.ref_at.way_id").alias("way_id"),
+                    F.col("f.node_id").alias("node_id")))
+
+
 def first_forward_reference(entities: DataFrame) -> DataFrame:
     """Per file, the earliest stored way using a node not stored before it.
 
-    The node is the way's first offending reference in list order. A
-    per-file `min` over the violating references replaces a sequential walk
-    and combines on the map side.
+    The node is the way's first offending reference in list order. Instead
+    of joining references with nodes, one aggregation per (file, node id)
+    keeps the first stored copy and the earliest reference, combined on the
+    map side, so a hub node costs one partial row per task and no join is
+    needed.
     """
-    return (forward_references(entities)
-            .groupBy("source")
-            .agg(F.min(F.struct("block_id", "pos", "idx", "way_id", "node_id")).alias("f"))
-            .select("source", F.col("f.way_id").alias("way_id"),
-                    F.col("f.node_id").alias("node_id")))
+    return first_violations(first_positions(ordering_events(entities)))
 
 
 def ordering_message(node_id, way_id):

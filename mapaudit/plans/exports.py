@@ -145,7 +145,7 @@ def integrity_report(counts: DataFrame) -> DataFrame:
 
 def log_reports(df: DataFrame, column: str = "report") -> None:
     """Log report texts of a small result, one per row, from the driver."""
-    for row in df.select(column).toLocalIterator():
+    for row in df.select(column).coalesce(1).toLocalIterator():
         log.info("%s", row[column])
 
 

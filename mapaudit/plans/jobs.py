@@ -128,7 +128,7 @@ def ordering_check(files: DataFrame, print_verdict: bool = True) -> DataFrame:
                        ordering_message(F.col("node_id"), F.col("way_id")).alias("message")))
     if print_verdict:
         verdict = verdict.checkpoint()
-        for row in verdict.select("source", "message").toLocalIterator():
+        for row in verdict.select("source", "message").coalesce(1).toLocalIterator():
             log.info("%s: %s", row["source"], row["message"])
             print(f"{row['source']}: {row['message']}")
     return verdict

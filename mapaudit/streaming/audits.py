@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapaudit.operators.census import census_from_key_counts, tagged_key_counts
+from mapaudit.operators.integrity import (NODE_AT_TYPE, REF_AT_TYPE, first_positions,
+                                          first_violations, ordering_events)
 from mapaudit.operators.model import NODE, WAY
 from mapaudit.sources.scan import (ENTITY_COLUMNS, decode_bare_files, is_framed,
                                    scan_files)
@@ -150,9 +152,7 @@ def read_duplicate_id_count(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Storage order ----------------------------------------------------------------
 
-ORDER_CHANGES = ("source string, node_id bigint, "
-                 "node_at struct<block_id:bigint,pos:bigint>, "
-                 "ref_at struct<block_id:bigint,pos:bigint,idx:int,way_id:bigint>")
+ORDER_CHANGES = f"source string, node_id bigint, node_at {NODE_AT_TYPE}, ref_at {REF_AT_TYPE}"
 
 
 def start_ordering_check(entities: DataFrame, root: str,
@@ -164,19 +164,7 @@ def start_ordering_check(entities: DataFrame, root: str,
     violation, so both values are running minimums, whatever the arrival
     order.
     """
-    node_at = F.struct(F.col("block_id").alias("block_id"), F.col("pos").alias("pos"))
-    nodes = (entities.where(F.col("entity_type") == NODE)
-             .select("source", F.col("id").alias("node_id"), node_at.alias("node_at"),
-                     F.lit(None).cast("struct<block_id:bigint,pos:bigint,idx:int,way_id:bigint>")
-                     .alias("ref_at")))
-    refs = (entities.where(F.col("entity_type") == WAY)
-            .select("source", "block_id", "pos", F.col("id").alias("way_id"),
-                    F.posexplode("node_refs").alias("idx", "node_id"))
-            .select("source", "node_id",
-                    F.lit(None).cast("struct<block_id:bigint,pos:bigint>").alias("node_at"),
-                    F.struct("block_id", "pos", "idx", "way_id").alias("ref_at")))
-    state = (nodes.unionByName(refs).groupBy("source", "node_id")
-             .agg(F.min("node_at").alias("node_at"), F.min("ref_at").alias("ref_at")))
+    state = first_positions(ordering_events(entities))
     return _start(state, root, overwrite_batch(f"{root}/changes"), "update", trigger,
                   "ordering_check")
 
@@ -184,16 +172,9 @@ def start_ordering_check(entities: DataFrame, root: str,
 def read_ordering_check(spark: SparkSession, root: str) -> DataFrame:
     """Per file with a violation: the first offending way and node."""
     changes = read_batches(spark, f"{root}/changes", ORDER_CHANGES)
-    keyed = (changes.groupBy("source", "node_id")
-             .agg(F.min("node_at").alias("node_at"), F.min("ref_at").alias("ref_at")))
-    way_at = F.struct(F.col("ref_at.block_id").alias("block_id"),
-                      F.col("ref_at.pos").alias("pos"))
-    violating = keyed.where(F.col("ref_at").isNotNull()
-                            & (F.col("node_at").isNull() | (F.col("node_at") > way_at)))
-    return (violating.groupBy("source")
-            .agg(F.min(F.struct("ref_at", "node_id")).alias("f"))
-            .select("source", F.col("f.ref_at.way_id").alias("way_id"),
-                    F.col("f.node_id").alias("node_id")))
+    return first_violations(changes.groupBy("source", "node_id")
+                            .agg(F.min("node_at").alias("node_at"),
+                                 F.min("ref_at").alias("ref_at")))
 
 
 # --- Incremental entity table -----------------------------------------------------
