@@ -42,3 +42,18 @@ def test_kind_filter_reaches_the_scan(spark):
     df = model.node_points(read_entities(spark, folder("sf0.01")))
     plan = executed_plan(df)
     assert "PushedFilters: [IsNotNull(entity_type), EqualTo(entity_type,node)]" in plan
+
+
+def test_first_violation_needs_no_join(spark):
+    df = integrity.first_forward_reference(read_entities(spark, folder("sf0.01")))
+    plan = executed_plan(df)
+    assert "Join" not in plan
+
+
+def test_salted_join_broadcasts_a_bounded_key_list(spark, monkeypatch):
+    from mapaudit.operators import skew
+    monkeypatch.setattr(skew, "SALT_MIN_INPUT_BYTES", 0)
+    df = integrity.forward_references(read_entities(spark, folder("sf0.01")))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and f"limit={skew.MAX_HOT_KEYS}" in plan
+    assert "BroadcastExchange" in plan
