@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from mapaudit.operators.census import census_by_source, decoded_census
 from mapaudit.operators.geometry import block_bboxes
 from mapaudit.operators.integrity import (decoded_node_usage, duplicate_id_count, first_forward_reference,
-                                          ordering_message, unique_id_check)
+                                          ordering_message, ordering_violation_counts,
+                                          unique_id_check)
 from mapaudit.operators.topology import junction_line, midway_junctions
 from mapaudit.plans.exports import (bbox_layer, census_report, integrity_report, log_reports,
                                     write_bbox_layer, write_new_lines)
@@ -134,6 +135,19 @@ def ordering_check(files: DataFrame, print_verdict: bool = True) -> DataFrame:
     return verdict
 
 
+def frame_ordering_violation_counts(files: DataFrame) -> DataFrame:
+    """Per framed file: references to late and to missing nodes, and ways affected.
+
+    The counts behind each `ordering_check` verdict; a file in order, or
+    without data frames, gives zeros.
+    """
+    counts = ordering_violation_counts(scan_pbf(files))
+    cols = ("late_refs", "missing_refs", "ways_affected")
+    return (_framed_sources(files).join(counts, "source", "left")
+            .select("source", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                for c in cols]))
+
+
 def frame_bboxes(files: DataFrame) -> DataFrame:
     """Bounding box of the nodes of each frame of the framed files."""
     return block_bboxes(scan_pbf(files))

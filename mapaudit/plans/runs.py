@@ -68,6 +68,10 @@ def ordering_check(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ordering_check(read_pbf_files(spark, folder))
 
 
+def frame_ordering_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.frame_ordering_violation_counts(read_pbf_files(spark, folder))
+
+
 def frame_bboxes(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.frame_bboxes(read_pbf_files(spark, folder))
 

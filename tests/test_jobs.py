@@ -124,3 +124,16 @@ def test_entity_layer_file_equals_the_layer(spark, tmp_path):
     empty = str(tmp_path / "empty")
     exports.write_bbox_layer(boxes.where("false"), ["source", "block_id"], empty)
     assert read_text(empty) == "var bboxes = []"
+
+
+def test_frame_ordering_counts_match_the_verdicts(spark):
+    files = read_pbf_files(spark, folder("sf0.1"))
+    counts = {r.source: r for r in jobs.frame_ordering_violation_counts(files).collect()}
+    verdicts = {r.source: r for r in jobs.ordering_check(files, print_verdict=False).collect()}
+    assert set(counts) == set(verdicts)
+    for source, verdict in verdicts.items():
+        c = counts[source]
+        assert (c.late_refs + c.missing_refs > 0) == (verdict.way_id is not None)
+        assert c.ways_affected <= c.late_refs + c.missing_refs
+    refs = integrity.forward_references(scan.scan_pbf(files))
+    assert sum(c.late_refs + c.missing_refs for c in counts.values()) == refs.count()
