@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapaudit.llm import bpe, decontamination, quality_classifier, quality_rules, simhash
+from mapaudit.llm import substring_dedup
 from mapaudit.llm.text import read_table
 
 
@@ -69,3 +70,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"),
                         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat a passage of an earlier one, and what stays."""
+    found = substring_dedup.remove_repeated(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
+                        _digest(F.col("text")).alias("kept_sha256"))
