@@ -1,8 +1,7 @@
 """Removal of passages that earlier documents already have.
 
 A word is removed if it lies in a run of `window` words that also occurs in a
-document with a smaller id. The work is done in shards of documents, chosen by a
-hash of the id so that each holds about `SHARD_BYTES` of text:
+document with a smaller id. The work is done in shards of documents:
 
 1. From every window, the phrase of `PHRASE` words with the lowest hash is chosen.
    Equal windows choose equal phrases, and neighbouring windows mostly share one.
@@ -28,13 +27,14 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mapaudit.llm.shards import each_shard, in_shards, with_keys
+from mapaudit.llm.text import texts as documents
+
 PHRASE = 8
-SHARD_BYTES = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -85,30 +85,6 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of one shard at a time; they come sorted by shard."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        shard = batch.column(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(shard)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(shard)]):
-            if held and end > start and held[0].column(0)[0].as_py() != shard[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            if end > start:
-                held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _split(shard: pa.Table) -> tuple[pa.Table, list[tuple[int, bytes]]]:
-    """The shard's keys (phrases or windows) and its documents."""
-    is_key = pc.is_valid(shard["key"])
-    docs = shard.filter(pc.invert(is_key))
-    texts = [value.as_py() or b"" for value in docs["text"].cast(pa.large_binary())]
-    return shard.filter(is_key), list(zip(docs["id"].to_pylist(), texts))
-
-
 def _locate(words: list[bytes], automaton: ahocorasick.Automaton) -> np.ndarray:
     """Which words begin an occurrence of a phrase of the automaton."""
     found = np.zeros(len(words), bool)
@@ -126,15 +102,7 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     The text is the words that stay, joined by single spaces.
     """
-    docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("id"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
-    rows = docs.select(shard, F.lit(None).cast("bigint").alias("key"), "id", "text")
-
-    def with_keys(keys: DataFrame) -> DataFrame:
-        """Documents of a shard together with the keys sent to it."""
-        keys = keys.select("shard", "key", F.col("id"), F.lit(None).cast("string").alias("text"))
-        return rows.union(keys).repartition("shard").sortWithinPartitions("shard")
+    docs = in_shards(docs, id_column, text_column)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +116,8 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         names=["shard", "key", "id"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _shards(batches):
-            keys, texts = _split(table)
+        for keys, shard in each_shard(batches):
+            texts = list(zip(shard["id"].to_pylist(), documents(shard["text"])))
             confirmed = np.unique(keys["key"].to_numpy())
             automaton = ahocorasick.Automaton()
             for _, text in texts if len(confirmed) else ():
@@ -176,15 +144,15 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
             hashes, ids = hashes[order], ids[order]
             first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1))
             last = np.append(first[1:], len(hashes)) - 1
-            number = table["shard"][0].as_py()
+            number = shard["shard"][0].as_py()
             if len(first):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(first), number)), pa.array(hashes[first]),
                      pa.array(ids[first]), pa.array(ids[last])], names=["shard", "key", "low", "high"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _shards(batches):
-            keys, texts = _split(table)
+        for keys, shard in each_shard(batches):
+            texts = list(zip(shard["id"].to_pylist(), documents(shard["text"])))
             hashes, owners = keys["key"].to_numpy(), keys["id"].to_numpy()
             order = np.argsort(hashes)
             hashes, owners = hashes[order], owners[order]
@@ -204,13 +172,13 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     names=["id", "text", "n_words", "n_removed"])
 
     over_key = Window.partitionBy("key")
-    confirmed = (docs.where("id is not null").select(shard, "id", "text")
+    confirmed = (docs.where("id is not null").select("shard", "id", "text")
                  .mapInArrow(phrases, "shard bigint, key bigint, id bigint")
                  .groupBy("key", "shard").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                  .withColumn("lowest", F.min("low").over(over_key))
                  .withColumn("highest", F.max("high").over(over_key))
                  .where("lowest < highest").withColumn("id", F.lit(None).cast("bigint")))
-    owned = (with_keys(confirmed)
+    owned = (with_keys(docs, confirmed)
              .mapInArrow(windows, "shard bigint, key bigint, low bigint, high bigint")
              .withColumn("id", F.min("low").over(over_key)).where("id < high"))
-    return with_keys(owned).mapInArrow(cut, "id bigint, text string, n_words bigint, n_removed bigint")
+    return with_keys(docs, owned).mapInArrow(cut, "id bigint, text string, n_words bigint, n_removed bigint")
