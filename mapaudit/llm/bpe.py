@@ -16,6 +16,7 @@ token in a text becomes that token; decoding gives the text back exactly.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,17 +27,26 @@ from pyspark.sql import functions as F
 
 from mapaudit.llm.text import per_worker
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 #: In shorter words, looking for more than one merge a round costs more than it saves.
 LONG_WORD = 32
 #: Characters of text whose new words are merged together.
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 1_000_000
 
 #: Where byte-level BPE may not merge: contractions, letters, digits, other signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Marks a piece without a space before it; no word that follows a space starts like this.
+WITHOUT_SPACE = "\n"
+_RARE_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_THEN_SPACE = regex.compile(r" (?=\s|$)")
 
 
+def _space_before_space(text: str) -> bool:
+    """Whether white space or the end follows any space, so that words can't be cut there."""
+    return ("  " in text or " \n" in text or text.endswith(" ")
+            or bool(_RARE_SPACE.search(text) and _SPACE_THEN_SPACE.search(text)))
+
+
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -142,21 +152,24 @@ class Vocabulary:
         return np.concatenate((at, others[safe]))
 
     def _chunks(self, text: str) -> list[str]:
-        """The text in pieces across which nothing merges; mostly words with their space."""
+        """The text in pieces across which nothing merges.
+
+        Mostly these are words, each standing for itself and the space before it; a
+        piece with no space before it is marked by `WITHOUT_SPACE`.
+        """
         parts = [text]
         if self.special_split and any(s in text for s in self.special):
             parts = self.special_split.split(text)
         chunks: list[str] = []
         for part in parts:
             if part in self.special:
-                chunks.append(part)
-            elif _SPACE_THEN_SPACE.search(part):
-                chunks += SPLIT.findall(part)
+                chunks.append(WITHOUT_SPACE + part)
+            elif _space_before_space(part):
+                chunks += [WITHOUT_SPACE + piece for piece in SPLIT.findall(part)]
             elif part:
-                # No space is followed by white space, so a new word starts at every space.
-                first, *others = part.split(" ")
-                chunks += [first] * bool(first)
-                chunks += [" " + word for word in others]
+                words = part.split(" ")
+                words[0] = WITHOUT_SPACE + words[0]
+                chunks += words if len(words[0]) > 1 else words[1:]
         return chunks
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
@@ -175,7 +188,7 @@ class Vocabulary:
         if len(self.words) > CACHED_WORDS:
             self.words, self.older = {}, self.words
         words, older = self.words, self.older
-        new = {chunk for chunks in texts for chunk in chunks if chunk not in words}
+        new = set().union(*texts).difference(words)
         words.update((chunk, older[chunk]) for chunk in new if chunk in older)
         self._learn([chunk for chunk in new if chunk not in older])
         for chunks in texts:
@@ -186,8 +199,13 @@ class Vocabulary:
         pieces: list[str] = []
         counts = []
         for chunk in chunks:
-            plain = chunk.isascii() and chunk.lstrip(" ").isalpha() or chunk in self.special
-            found = [chunk] if plain else SPLIT.findall(chunk)
+            text = chunk[1:] if chunk[0] == WITHOUT_SPACE else " " + chunk
+            if chunk.isalpha() or text in self.special:
+                found = [text]
+            elif chunk[:-1].isalpha() and chunk[-1] in ".,;:!?":
+                found = [text[:-1], text[-1]]
+            else:
+                found = SPLIT.findall(text)
             pieces += found
             counts.append(len(found))
         ids, lengths = self.merge([piece.encode() for piece in pieces])
@@ -197,7 +215,7 @@ class Vocabulary:
             self.words[chunk] = flat[start:end]
             start = end
         for token, i in self.special.items():
-            self.words[token] = np.int32(i).tobytes()
+            self.words[WITHOUT_SPACE + token] = np.int32(i).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")

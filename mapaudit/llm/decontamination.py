@@ -220,7 +220,8 @@ def find_leaks(items: DataFrame, text: str | Column, id_column: str = "item_id",
             rows.append((len(words), sum(b - a for a, b in merged), sorted(found), clean))
         return struct_array(rows, LEAKS)
 
-    return leaks(text)
+    # Spark may not evaluate the column twice for a filter on its result.
+    return leaks.asNondeterministic()(text)
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text",

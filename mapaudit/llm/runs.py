@@ -9,13 +9,17 @@ files are looked up in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import zlib
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapaudit.llm import bpe, decontamination, quality_classifier, quality_rules, simhash
-from mapaudit.llm import substring_dedup
-from mapaudit.llm.text import read_table
+from mapaudit.llm import (bpe, decontamination, language_id, quality_classifier, quality_rules,
+                          simhash, substring_dedup, token_store)
+from mapaudit.llm.text import per_worker, read_table
+from mapaudit.session import new_run_folder
 
 
 def vocabulary_file(name: str) -> str:
@@ -77,3 +81,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = substring_dedup.remove_repeated(read_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
                         _digest(F.col("text")).alias("kept_sha256"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, learned from the documents' languages."""
+    found = language_id.identify(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+    return found.withColumnRenamed("id", "page_id")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's tokens, read back from token files."""
+    path = f"{new_run_folder(spark, 'tokens')}/codes"
+    encoder = per_worker(partial(token_store.WordEncoder, vocabulary_file("word_bpe_49k.json")))
+    token_store.write_tokens(read_table(spark, folder, "documents"), path, encoder, end_id=2)
+
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
+
+    return token_store.read_tokens(spark.read.parquet(path)).select(
+        F.col("id").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"),
+        checksum("ids").alias("ids_crc32"))

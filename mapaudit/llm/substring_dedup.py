@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from mapaudit.llm.shards import each_shard, in_shards, with_keys
 from mapaudit.llm.text import texts as documents
 
-PHRASE = 8
+PHRASE = 20
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -92,7 +92,7 @@ def _locate(words: list[bytes], automaton: ahocorasick.Automaton) -> np.ndarray:
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     begins = np.cumsum([0, *(len(word) + 1 for word in words)])
     at = [end - length + 1 for end, length in automaton.iter(line)]
-    found[np.searchsorted(begins, at)] = True
+    found[np.searchsorted(begins, np.array(at, np.int64))] = True
     return found
 
 
@@ -120,35 +120,32 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
             texts = list(zip(shard["id"].to_pylist(), documents(shard["text"])))
             confirmed = np.unique(keys["key"].to_numpy())
             automaton = ahocorasick.Automaton()
-            for _, text in texts if len(confirmed) else ():
-                found = Windows(text, window)
-                if found.count:
-                    places = np.unique(found.phrase_at)
-                    for at in places[np.isin(found.phrases[places], confirmed)].tolist():
-                        phrase = b" ".join([b"", *found.words[at:at + PHRASE], b""]).decode("latin-1")
-                        automaton.add_word(phrase, len(phrase))
+            found = [(doc_id, Windows(text, window)) for doc_id, text in texts
+                     if doc_id is not None and len(confirmed)]
+            found = [(doc_id, text) for doc_id, text in found if text.count]
+            for _, text in found:
+                places = np.unique(text.phrase_at)
+                for at in places[np.isin(text.phrases[places], confirmed)].tolist():
+                    phrase = b" ".join([b"", *text.words[at:at + PHRASE], b""]).decode("latin-1")
+                    automaton.add_word(phrase, len(phrase))
             if not len(automaton):
                 continue
             automaton.make_automaton()
             hashes, ids = [], []
-            for doc_id, text in texts:
-                found = Windows(text, window)
-                if found.count and doc_id is not None:
-                    hit = np.unique(found.hashes[_locate(found.words, automaton)[found.phrase_at]])
-                    hashes.append(hit)
-                    ids.append(np.full(len(hit), doc_id))
-            if not hashes:
-                continue
+            for doc_id, text in found:
+                hit = np.unique(text.hashes[_locate(text.words, automaton)[text.phrase_at]])
+                hashes.append(hit)
+                ids.append(np.full(len(hit), doc_id))
             hashes, ids = np.concatenate(hashes), np.concatenate(ids)
             order = np.lexsort((ids, hashes))
             hashes, ids = hashes[order], ids[order]
             first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1))
             last = np.append(first[1:], len(hashes)) - 1
             number = shard["shard"][0].as_py()
-            if len(first):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), number)), pa.array(hashes[first]),
-                     pa.array(ids[first]), pa.array(ids[last])], names=["shard", "key", "low", "high"])
+            low, high = ids[first], ids[last]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), number)), pa.array(hashes[first]), pa.array(low),
+                 pa.array(high, mask=high == low)], names=["shard", "key", "low", "high"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shard in each_shard(batches):
@@ -180,5 +177,5 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .where("lowest < highest").withColumn("id", F.lit(None).cast("bigint")))
     owned = (with_keys(docs, confirmed)
              .mapInArrow(windows, "shard bigint, key bigint, low bigint, high bigint")
-             .withColumn("id", F.min("low").over(over_key)).where("id < high"))
+             .withColumn("id", F.min("low").over(over_key)).where("id < coalesce(high, low)"))
     return with_keys(docs, owned).mapInArrow(cut, "id bigint, text string, n_words bigint, n_removed bigint")
