@@ -6,18 +6,15 @@ already partitioned on that key, adaptive execution cannot split the hot
 partition, so the join salts hot keys itself:
 
 1. a small deterministic sample of the large side estimates the rows per key;
-   keys above `HOT_KEY_ROWS` become hot (at most `MAX_HOT_KEYS` of them, so
-   the list is broadcast with a proven size bound);
-2. each hot key gets `ceil(estimate / HOT_KEY_ROWS)` buckets (at most
-   `MAX_BUCKETS`); its large-side rows go to a bucket chosen by a hash of the
-   row, and its small-side row is copied into every bucket.
+   keys above `HOT_KEY_ROWS` are hot;
+2. each hot key gets `ceil(estimate / HOT_KEY_ROWS)` buckets; its large-side
+   rows go to a bucket chosen by a hash of the row, and its small-side row is
+   copied into every bucket.
 
 Keys that are not hot, or not seen in the sample, join exactly as without
 salting, so no row is dropped or duplicated whatever the sample shows. The
-sample uses a fixed seed, so a recomputed task salts the same way. Inputs
-read from less than `SALT_MIN_INPUT_BYTES` of files (or fewer than
-`SALT_MIN_INPUT_FILES` files) are joined directly: there even a single key
-fits in one task.
+sample uses a fixed seed, so a recomputed task salts the same way. The plan is the
+same at every size; the planner broadcasts the list of hot keys if it is small.
 """
 
 from __future__ import annotations
@@ -25,24 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapaudit.sources.tables import stored_bytes
-
 HOT_SAMPLE_FRACTION = 1e-4
 HOT_KEY_ROWS = 2_000_000
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 10_000
-MAX_BUCKETS = 1024
 SAMPLE_SEED = 7
-SALT_MIN_INPUT_BYTES = 1 << 30
-SALT_MIN_INPUT_FILES = 64
-
-
-def worth_salting(df: DataFrame) -> bool:
-    """Whether `df` reads enough stored data for one key to overload a task."""
-    files = df.inputFiles()
-    if len(files) >= SALT_MIN_INPUT_FILES:
-        return True
-    return stored_bytes(df, files) >= SALT_MIN_INPUT_BYTES
 
 
 def hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,9 +35,7 @@ def hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     sampled = df.select(*keys).sample(fraction=fraction, seed=SAMPLE_SEED)
     return (sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seen"))
             .where(F.col("_seen") >= seen)
-            .orderBy(F.desc("_seen")).limit(MAX_HOT_KEYS)
-            .select(*keys, F.least(F.lit(MAX_BUCKETS),
-                                   F.ceil(F.col("_seen") / F.lit(fraction * HOT_KEY_ROWS)))
+            .select(*keys, F.ceil(F.col("_seen") / F.lit(fraction * HOT_KEY_ROWS))
                     .cast("int").alias("_buckets")))
 
 
@@ -65,9 +46,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str],
     `right` must hold at most one row per key (it is an aggregate in every
     use here); `spread_by` are columns of `left` that tell its rows apart.
     """
-    if not worth_salting(left):
-        return left.join(right, keys, "left")
-    hot = F.broadcast(hot_keys(left, keys))
+    hot = hot_keys(left, keys)
     bucket = F.pmod(F.xxhash64(*spread_by), F.col("_buckets")).cast("int")
     salted_left = (left.join(hot, keys, "left")
                    .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))

@@ -11,8 +11,9 @@ Wire layout used (protobuf field numbers):
 * BlobHeader: 1 type (string), 3 datasize (int32)
 * Blob: 1 raw (bytes), 2 raw_size (int32), 3 zlib_data (bytes); any other
   payload field is a compression this decoder does not support
-* HeaderBlock: 4 required_features (string), so a payload with field 4 is a
-  header block and yields no entities
+* HeaderBlock: 4 required_features, 5 optional_features, 16 writingprogram,
+  17 source (strings), 32-34 replication state; a payload with any of these
+  is a header block and yields no entities
 * PrimitiveBlock: 1 stringtable, 2 primitivegroup (repeated), 17 granularity
   (default 100), 19 lat_offset, 20 lon_offset (default 0)
 * PrimitiveGroup: 1 node (repeated), 2 dense, 3 way (repeated), 4 relation
@@ -35,8 +36,6 @@ import numpy as np
 
 HEADER_TYPE = "OSMHeader"
 DATA_TYPE = "OSMData"
-MAX_HEADER_SIZE = 64 * 1024
-MAX_BLOB_SIZE = 32 * 1024 * 1024
 HEADER_READ_AHEAD = 256
 
 NODE, WAY, RELATION = "node", "way", "relation"
@@ -133,16 +132,29 @@ def _unzigzag(values: np.ndarray) -> np.ndarray:
     return ((v >> np.uint64(1)).astype(np.int64)) ^ (-(v & np.uint64(1)).astype(np.int64))
 
 
-def delta_segments(buf: bytes, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+def _list_piece(buf: bytes, wire: int, value) -> bytes:
+    """The bytes one field adds to a number list: a packed piece or a single number."""
+    if wire == _LEN:
+        return buf[value[0]:value[1]]
+    _expect(wire, _VARINT, "number list")
+    piece = bytearray()
+    while value > 0x7F:
+        piece.append(value & 0x7F | 0x80)
+        value >>= 7
+    piece.append(value)
+    return bytes(piece)
+
+
+def delta_segments(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Decode many packed, zigzag, delta-coded runs at once.
 
     Returns the concatenated values and, per run, its number of values. All
     runs are decoded in one NumPy pass; the delta sums restart at each run.
     """
-    sizes = np.fromiter((e - s for s, e in spans), dtype=np.int64, count=len(spans))
+    sizes = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
     if sizes.sum() == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(len(spans), dtype=np.int64)
-    data = np.frombuffer(b"".join(buf[s:e] for s, e in spans), dtype=np.uint8)
+        return np.zeros(0, dtype=np.int64), np.zeros(len(lists), dtype=np.int64)
+    data = np.frombuffer(b"".join(lists), dtype=np.uint8)
     ends = np.cumsum(sizes)
     nonempty = sizes > 0
     if np.any(data[ends[nonempty] - 1] & 0x80):
@@ -209,13 +221,11 @@ def _expect(wire: int, wanted: int, what: str):
 
 
 def _dense_run(buf, span, granularity, lat_offset, lon_offset):
-    columns = {}
+    columns = {1: b"", 8: b"", 9: b""}
     for number, wire, value in fields(buf, *span):
-        if number in (1, 8, 9):
-            _expect(wire, _LEN, "dense column")
-            columns[number] = value
-    spans = [columns.get(n, (0, 0)) for n in (1, 8, 9)]
-    values, counts = delta_segments(buf, spans)
+        if number in columns:
+            columns[number] += _list_piece(buf, wire, value)
+    values, counts = delta_segments(list(columns.values()))
     if not (counts[0] == counts[1] == counts[2]):
         raise DecodeError("dense node columns differ in length")
     n = int(counts[0])
@@ -246,19 +256,18 @@ def _list_run(buf, spans, kind_code, list_field):
     ids, lists = [], []
     for span in spans:
         entity_id = None
-        packed = (0, 0)
+        packed = []
         for number, wire, value in fields(buf, *span):
             if number == 1:
                 _expect(wire, _VARINT, "entity id")
                 entity_id = _signed64(value)
             elif number == list_field:
-                _expect(wire, _LEN, "packed list")
-                packed = value
+                packed.append(_list_piece(buf, wire, value))
         if entity_id is None:
             raise DecodeError("way or relation without id")
         ids.append(entity_id)
-        lists.append(packed)
-    values, counts = delta_segments(buf, lists)
+        lists.append(b"".join(packed))
+    values, counts = delta_segments(lists)
     if kind_code == _WAY_CODE:
         return _run(kind_code, ids, ref_counts=counts, refs=values)
     return _run(kind_code, ids, member_counts=counts, members=values)
@@ -268,9 +277,11 @@ def decode_block(payload: bytes) -> BlockColumns | None:
     """Decode a header or data block; None for a header block."""
     granularity, lat_offset, lon_offset = 100, 0, 0
     groups = []
-    for number, wire, value in fields(payload):
-        if number == 4:
-            return None
+    found = list(fields(payload))  # a block cut short fails here, whatever its kind
+    if any(number in (4, 5, 16, 32, 33, 34) or number == 17 and wire == _LEN
+           for number, wire, _ in found):
+        return None
+    for number, wire, value in found:
         if number == 2:
             _expect(wire, _LEN, "primitive group")
             groups.append(value)
@@ -338,8 +349,8 @@ def blob_payload(blob: bytes) -> bytes:
     elif zdata is not None:
         try:
             inflater = zlib.decompressobj()
-            payload = inflater.decompress(zdata, MAX_BLOB_SIZE + 1)
-            if not inflater.eof or inflater.unconsumed_tail:
+            payload = inflater.decompress(zdata)
+            if not inflater.eof:
                 raise DecodeError("incomplete zlib stream")
         except zlib.error as exc:
             raise DecodeError(f"bad zlib stream: {exc}") from None
@@ -347,8 +358,6 @@ def blob_payload(blob: bytes) -> bytes:
         raise DecodeError(f"unsupported compression (field {other[0]})")
     else:
         raise DecodeError("blob has no payload")
-    if len(payload) > MAX_BLOB_SIZE:
-        raise DecodeError("payload larger than 32 MiB")
     if raw_size is not None and raw_size != len(payload):
         raise DecodeError(f"payload is {len(payload)} bytes, expected {raw_size}")
     return payload
@@ -564,7 +573,7 @@ def frame_at(handle, size: int, offset: int) -> tuple[str, int, int]:
         raise DecodeError("truncated frame length")
     (header_size,) = struct.unpack(">I", head[:4])
     start = offset + 4
-    if header_size > MAX_HEADER_SIZE or start + header_size > size:
+    if start + header_size > size:
         raise DecodeError("bad or truncated blob header")
     header = head[4:4 + header_size]
     if len(header) < header_size:
@@ -580,7 +589,7 @@ def frame_at(handle, size: int, offset: int) -> tuple[str, int, int]:
     if kind is None or blob_size is None:
         raise DecodeError("blob header without type or size")
     blob_offset = start + header_size
-    if blob_size > MAX_BLOB_SIZE or blob_offset + blob_size > size:
+    if blob_offset + blob_size > size:
         raise DecodeError("bad or truncated blob")
     return kind, blob_offset, blob_size
 
@@ -602,8 +611,7 @@ def first_frame_from(handle, size: int, start: int) -> int | None:
     if start == 0:
         return 0 if size > 0 else None
     position = start
-    limit = min(size, start + MAX_BLOB_SIZE + MAX_HEADER_SIZE + SEARCH_CHUNK)
-    while position < limit:
+    while position < size:
         chunk = handle.read_at(min(SEARCH_CHUNK + 16, size - position), position)
         candidates = []
         for marker in FRAME_MARKERS:
