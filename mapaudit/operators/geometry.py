@@ -82,14 +82,13 @@ def latest_ways(entities: DataFrame, way_ids: DataFrame | None = None) -> DataFr
             .select("way_id", F.col("w.node_refs").alias("node_refs")))
 
 
-def _point_array(refs: DataFrame, points: DataFrame, key: list[str],
-                 copies: bool = False) -> DataFrame:
+def _point_array(refs: DataFrame, points: DataFrame, key: list[str]) -> DataFrame:
     """Join references to points and regroup them into ordered point lists.
 
     `refs` has the key columns, `idx` and `node_id` (null idx for an empty
-    list). Returns the key columns, the row count `m`, and `pts`: the
-    (idx, found, lat, lon) structs in list order. With `copies`, identical
-    copies of a list collapse to one struct per position.
+    list). Returns the key columns, the row count `m`, the number of identical
+    `copies` of a list with points, and `pts`: the (idx, found, lat, lon) structs
+    of all copies in list order.
     """
     found = points.select("node_id", "lat", "lon", F.lit(True).alias("found"))
     joined = salted_left_join(refs, found, ["node_id"], [F.col(c) for c in (*key, "idx")])
@@ -98,7 +97,7 @@ def _point_array(refs: DataFrame, points: DataFrame, key: list[str],
     pts = F.collect_list(item)
     return (joined.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("m"),
-                 F.sort_array(F.array_distinct(pts) if copies else pts).alias("pts")))
+                 F.count_if(F.col("idx") == 0).alias("copies"), F.sort_array(pts).alias("pts")))
 
 
 def _points_of(pts):
@@ -139,16 +138,15 @@ def way_geometries(entities: DataFrame, on_missing: str = "null") -> DataFrame:
     """Every way row, copies included, with its ordered polyline.
 
     Copies of a way row are identical, so their references are resolved
-    together: the regroup by stored position keeps one struct per list
-    position and the copy count is recovered from the row count. With
+    together: sorted by list position, every k-th struct of k copies is one list. With
     `on_missing="error"` a way using a node stored nowhere fails the job.
     """
     refs = (of_kind(entities, WAY)
             .select(*ROW_KEY, F.col("id").alias("way_id"),
                     F.posexplode_outer("node_refs").alias("idx", "node_id")))
-    grouped = _point_array(refs, resolved_node_points(entities), [*ROW_KEY, "way_id"], copies=True)
-    n = F.size("pts")
-    copies = F.when(n == 0, F.col("m")).otherwise(F.col("m").cast("bigint") / n).cast("int")
+    grouped = _point_array(refs, resolved_node_points(entities), [*ROW_KEY, "way_id"])
+    grouped = grouped.withColumn("pts", F.filter("pts", lambda p, i: i % F.col("copies") == 0))
+    copies = F.when(F.col("copies") == 0, F.col("m")).otherwise(F.col("copies")).cast("int")
     resolved = (grouped
                 .select("way_id", *ROW_KEY, _points_of(F.col("pts")).alias("points"),
                         _missing_of(F.col("pts")).alias("n_missing"),

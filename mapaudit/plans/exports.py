@@ -70,7 +70,7 @@ def write_bbox_layer(boxes: DataFrame, order: list[str], path: str) -> None:
     closing = first.where(F.col("k").isNotNull()).select(
         F.lit(2).alias("part"), "k", F.lit("").alias("text"))
     rows = no_boxes.unionByName(body).unionByName(closing)
-    (rows.orderBy("part", "k").coalesce(1).select("text")
+    (rows.repartition(1).sortWithinPartitions("part", "k").select("text")
      .write.mode("overwrite").option("lineSep", BBOX_LAYER_SUFFIX).text(path))
 
 
@@ -144,13 +144,22 @@ def integrity_report(counts: DataFrame) -> DataFrame:
 
 
 def log_reports(df: DataFrame, column: str = "report") -> None:
-    """Log report texts of a small result, one per row, from the driver."""
+    """Log report texts of a small result, one per row, from the driver.
+
+    Without any logging set up by the application they go to standard error.
+    """
+    if not log.hasHandlers():
+        log.addHandler(logging.StreamHandler())
+    if not log.isEnabledFor(logging.INFO):
+        log.setLevel(logging.INFO)
     for row in df.select(column).coalesce(1).toLocalIterator():
         log.info("%s", row[column])
 
 
 def _point_text(lat, lon):
-    return F.concat(F.lit("["), shortest_decimal(lat), F.lit(","), shortest_decimal(lon), F.lit("]"))
+    """`[lat,lon]`, with `null` for a coordinate that is not known."""
+    lat, lon = (F.coalesce(shortest_decimal(x), F.lit("null")) for x in (lat, lon))
+    return F.concat(F.lit("["), lat, F.lit(","), lon, F.lit("]"))
 
 
 def junction_layers(entities: DataFrame, requests: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from mapaudit.operators.integrity import (decoded_node_usage, duplicate_id_count
 from mapaudit.operators.topology import junction_line, midway_junctions
 from mapaudit.plans.exports import (bbox_layer, census_report, integrity_report, log_reports,
                                     write_bbox_layer, write_new_lines)
-from mapaudit.sources.scan import (ENTITY_COLUMNS, decode_bare_files, is_framed, scan_blobs,
+from mapaudit.sources.scan import (DECODED_SCHEMA, ENTITY_COLUMNS, decode_bare_files, is_framed, scan_blobs,
                                    scan_files, scan_pbf)
 
 log = logging.getLogger("mapaudit")
@@ -60,6 +60,28 @@ def unique_id_audit(files: DataFrame, strict: bool = False) -> DataFrame:
     return duplicate_id_count(entities).withColumn("passed", F.col("duplicate_ids") == 0)
 
 
+def repeated_block_files(files: DataFrame) -> DataFrame:
+    """Bare block files whose content was delivered more than once.
+
+    Returns (path, first_path, n_files, n_entities) of every such file: the smallest
+    path with the same content, the number of files that have it, and the entities
+    decoded from it. Files are compared by a 256-bit hash and their length. Only one
+    file of each content is decoded.
+    """
+    bare = files.where(~is_framed(F.col("path")))
+    content = [F.sha2("content", 256).alias("hash"), F.length("content").alias("size")]
+    named = bare.select("path", *content)
+    groups = (named.groupBy("hash", "size")
+              .agg(F.min("path").alias("first_path"), F.count(F.lit(1)).alias("n_files"))
+              .where("n_files > 1"))
+    firsts = bare.join(groups.select(F.col("first_path").alias("path")), "path", "left_semi")
+    counts = (scan_blobs(firsts).groupBy(F.col("source").alias("first_path"))
+              .agg(F.count(F.lit(1)).alias("n_entities")))
+    return (named.join(groups, ["hash", "size"]).join(counts, "first_path", "left")
+            .select("path", "first_path", "n_files",
+                    F.coalesce("n_entities", F.lit(0).cast("bigint")).alias("n_entities")))
+
+
 def midway_junction_export(files: DataFrame, lines_path: str | None = None) -> DataFrame:
     """Mid-way junctions of the decoded block files, written as text lines.
 
@@ -171,53 +193,58 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[str]:
+def _versions(spark: SparkSession, root: str, committed: bool) -> list[str]:
+    """Version folders of an entity table, oldest first."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    names = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            names.append(name)
-    return sorted(names)
+    found = [status.getPath() for status in fs.listStatus(hroot)]
+    return sorted(path.getName() for path in found if path.getName().startswith("v=")
+                  and (not committed or fs.exists(path.suffix("/_SUCCESS"))))
 
 
 def latest_entity_table(spark: SparkSession, root: str) -> str:
     """Folder of the newest completely written version of an entity table."""
-    versions = _committed_versions(spark, root)
+    versions = _versions(spark, root, committed=True)
     if not versions:
         raise FileNotFoundError(f"no committed entity table under {root}")
     return f"{root.rstrip('/')}/{versions[-1]}"
 
 
+def _read_section(spark: SparkSession, version: str, section: str) -> DataFrame:
+    """One section of a version; empty if nothing was written to it."""
+    return (spark.read.schema(f"{DECODED_SCHEMA}, section string").parquet(version)
+            .where(F.col("section") == section))
+
+
 def read_entity_table(spark: SparkSession, root: str) -> DataFrame:
     """The entities of the newest committed version, partitioned by kind."""
-    return (spark.read.parquet(f"{latest_entity_table(spark, root)}/section=entities")
-            .select(*ENTITY_COLUMNS))
+    return _read_section(spark, latest_entity_table(spark, root), "entities").select(*ENTITY_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable bare block files of the newest committed version."""
-    return (spark.read.parquet(f"{latest_entity_table(spark, root)}/section=quarantine")
+    return (_read_section(spark, latest_entity_table(spark, root), "quarantine")
             .select("source", "block_id", "error"))
 
 
 def decode_extracts_to_table(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Decode all extract files once into a Parquet entity table under `root`.
 
-    Each run writes a new version folder `v=<time>-<id>` in a single job that
-    decodes every file once: entities go to `section=entities`, partitioned by
-    `entity_type`, and undecodable bare block files to `section=quarantine`.
-    Spark writes `_SUCCESS` only when the whole job has committed, and readers
-    take the newest version that has it, so a stopped run leaves the previous
-    version in place and readers never see a partial table. A framed file
-    that cannot be decoded fails the run. Old versions are kept for the
-    operator to expire.
+    Each run writes a new version folder `v=<number>`, numbered upwards, in a
+    single job that decodes every file once: entities go to `section=entities`,
+    partitioned by `entity_type`, and undecodable bare block files to
+    `section=quarantine`. Spark writes `_SUCCESS` only when the whole job has
+    committed, and readers take the newest version that has it, so a stopped run
+    leaves the previous version in place and readers never see a partial table.
+    Two runs at once get the same number, and the later one fails. A framed file
+    that cannot be decoded fails the run. Old versions are kept for the operator
+    to expire. Returns the rows of the version just written.
     """
-    version = f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    target = f"{root.rstrip('/')}/{version}"
+    versions = _versions(spark, root, committed=False)
+    number = int(versions[-1][2:]) + 1 if versions else 1
+    target = f"{root.rstrip('/')}/v={number:09d}"
     decoded = scan_files(files).withColumn(
         "section", F.when(F.col("error").isNull(), F.lit("entities")).otherwise(F.lit("quarantine")))
     (decoded.write.mode("errorifexists").partitionBy("section", "entity_type").parquet(target))
-    return read_entity_table(spark, root)
+    return _read_section(spark, target, "entities").select(*ENTITY_COLUMNS)

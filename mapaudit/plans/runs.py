@@ -50,6 +50,15 @@ def unique_id_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.unique_id_audit(read_pbf_files(spark, folder))
 
 
+def unique_id_audit_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Fails the run when any id repeats."""
+    return jobs.unique_id_audit(read_pbf_files(spark, folder), strict=True)
+
+
+def repeated_block_files(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.repeated_block_files(read_pbf_files(spark, folder))
+
+
 def midway_junction_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.midway_junction_export(read_pbf_files(spark, folder),
                                        new_run_folder(spark, "junction-lines"))

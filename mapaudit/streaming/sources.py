@@ -21,6 +21,13 @@ def parquet_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `<folder>/<name>.parquet`, one file or a folder of part files, as a stream."""
+    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+    # A streaming source must be given folders; a pattern may also match a single file.
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name}.parque[t]")
+
+
 def binary_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Files landing in `folder`, one row per file with path and content."""
