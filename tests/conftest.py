@@ -1,25 +1,12 @@
-import os
-
 import duckdb
 import pytest
 
+from helpers import folder
 from mapaudit.session import build_session
 
 TABLES = ("osm_entities", "pbf_files", "extract_requests")
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    """A table folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd."""
-    path = os.path.join(data_dir(), name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no test tables in {path}")
-    return path
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="mapaudit-tests", shuffle_partitions=4,

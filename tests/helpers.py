@@ -1,6 +1,9 @@
 """Comparison helpers shared by the tests."""
 
 import math
+import os
+
+import pytest
 
 
 def normalise(value):
@@ -26,3 +29,15 @@ def rows_of(df):
 def sql_rows(con, sql):
     result = con.execute(sql)
     return [d[0] for d in result.description], as_multiset(result.fetchall())
+
+
+def data_dir() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def folder(name: str) -> str:
+    """A table folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd."""
+    path = os.path.join(data_dir(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables in {path}")
+    return path

@@ -6,8 +6,7 @@ repeated keys).
 
 import pytest
 
-from conftest import folder
-from helpers import rows_of, sql_rows
+from helpers import folder, rows_of, sql_rows
 from mapaudit.operators import census, geometry, integrity, model, topology
 from mapaudit.plans import exports
 from mapaudit.sources.tables import read_entities, read_requests

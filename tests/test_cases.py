@@ -1,5 +1,7 @@
 """Hand-computed cases for the rules of each analysis."""
 
+import random
+
 import pytest
 
 from entity_builder import Map, frame
@@ -7,24 +9,17 @@ from mapaudit.functions.text import shortest_decimal, six_decimals
 from mapaudit.operators import census, geometry, integrity, topology
 from mapaudit.plans import exports
 
-BOX_CASES = [  # added point (lon, lat), expected lower-left and upper-right (lon, lat)
-    ((-1, 1), (-2, -1), (1, 3)),
-    ((-1, 5), (-2, -1), (1, 5)),
-    ((3, 5), (-2, -1), (3, 5)),
-    ((3, 1), (-2, -1), (3, 3)),
-    ((3, -3), (-2, -3), (3, 3)),
-    ((-1, -3), (-2, -3), (1, 3)),
-    ((-4, -2), (-4, -2), (1, 3)),
-    ((-4, 2), (-4, -1), (1, 3)),
-    ((-4, 4), (-4, -1), (1, 4)),
-]
-
-
-@pytest.mark.parametrize("added,low,high", BOX_CASES)
-def test_box_extends_with_each_point(spark, added, low, high):
-    m = Map().node(1, lat=-1, lon=-2).node(2, lat=3, lon=1).node(3, lat=added[1], lon=added[0])
+@pytest.mark.parametrize("seed", range(3))
+def test_box_spans_all_points_of_a_block(spark, seed):
+    rng = random.Random(seed)
+    points = [(round(rng.uniform(-90, 90), 7), round(rng.uniform(-180, 180), 7)) for _ in range(20)]
+    m = Map()
+    for i, (lat, lon) in enumerate(points):
+        m.node(i, lat=lat, lon=lon)
     box = geometry.block_bboxes(frame(spark, m)).collect()[0]
-    assert (box.min_lon, box.min_lat, box.max_lon, box.max_lat) == (*low, *high)
+    lats, lons = zip(*points)
+    assert (box.min_lat, box.max_lat, box.min_lon, box.max_lon) == (
+        min(lats), max(lats), min(lons), max(lons))
 
 
 def test_boxes_skip_node_free_blocks_and_allow_single_points(spark):

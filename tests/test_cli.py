@@ -1,6 +1,6 @@
 """The command-line entry point lists and runs jobs."""
 
-from conftest import folder
+from helpers import folder
 from mapaudit.__main__ import available_jobs, main
 
 

@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from conftest import folder
-from helpers import rows_of
+from helpers import folder, rows_of
 from mapaudit.operators import census, integrity
 from mapaudit.plans import exports, jobs
 from mapaudit.sources import scan

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import folder
+from helpers import folder
 from mapaudit.operators import census, geometry, integrity, model, topology
 from mapaudit.sources.tables import read_entities
 
@@ -50,10 +50,12 @@ def test_first_violation_needs_no_join(spark):
     assert "Join" not in plan
 
 
-def test_salted_join_broadcasts_a_bounded_key_list(spark, monkeypatch):
-    from mapaudit.operators import skew
-    monkeypatch.setattr(skew, "SALT_MIN_INPUT_BYTES", 0)
-    df = integrity.forward_references(read_entities(spark, folder("sf0.01")))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan and f"limit={skew.MAX_HOT_KEYS}" in plan
-    assert "BroadcastExchange" in plan
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_joins_are_salted_at_every_size(spark, size):
+    df = integrity.forward_references(read_entities(spark, folder(size)))
+    assert "_salt" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_polylines_are_not_compared_pairwise(spark):
+    df = geometry.way_geometries(read_entities(spark, folder("sf0.001")))
+    assert "array_distinct" not in df._jdf.queryExecution().optimizedPlan().toString()

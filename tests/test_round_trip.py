@@ -5,8 +5,7 @@ from itertools import groupby
 
 import pyarrow.parquet as pq
 
-from conftest import folder
-from helpers import rows_of
+from helpers import folder, rows_of
 from pbf_fixtures import blob, data_block
 from mapaudit.operators import census, integrity, topology
 from mapaudit.sources import scan

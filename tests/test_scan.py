@@ -97,7 +97,7 @@ def test_bad_frame_payload_fails_the_job(spark):
 
 
 def test_real_test_files_decode(spark):
-    from conftest import folder
+    from helpers import folder
     from mapaudit.sources.tables import read_pbf_files
     files = read_pbf_files(spark, folder("sf0.01"))
     decoded = scan.scan_files(files)

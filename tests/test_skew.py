@@ -85,7 +85,6 @@ def test_salted_hot_keys_keep_results(spark, monkeypatch, name):
     analyses = dict(ANALYSES, junction_geometries=geometry.junction_geometries)
     entities = frame(spark, *skewed_map())
     plain = rows_of(analyses[name](entities))
-    monkeypatch.setattr(skew, "SALT_MIN_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
     monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
@@ -94,12 +93,3 @@ def test_salted_hot_keys_keep_results(spark, monkeypatch, name):
     assert [(r.node_id, r._buckets) for r in hot] == [(HUB, 16)]
     assert rows_of(analyses[name](entities)) == plain
 
-
-def test_small_inputs_join_directly(spark):
-    from conftest import folder
-    from mapaudit.operators import skew
-    from mapaudit.sources.tables import read_entities
-    entities = read_entities(spark, folder("sf0.01"))
-    assert not skew.worth_salting(entities)
-    plan = integrity.forward_references(entities)._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" not in plan

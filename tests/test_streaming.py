@@ -7,8 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import folder
-from helpers import rows_of
+from helpers import folder, rows_of
 from mapaudit.operators import integrity
 from mapaudit.plans import jobs
 from mapaudit.sources import scan
