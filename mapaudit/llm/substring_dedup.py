@@ -7,9 +7,9 @@ document with a smaller id. The work is done in shards of documents:
    Equal windows choose equal phrases, and neighbouring windows mostly share one.
    Phrases that are confirmed to occur in several documents go to the shards that
    have them.
-2. Each shard compiles its confirmed phrases into an Aho-Corasick automaton and
-   streams its documents through it. The windows whose phrase is found are hashed,
-   and the smallest id of every such window is looked up over all shards.
+2. Each shard compiles the first words of its confirmed phrases into an
+   Aho-Corasick automaton and streams its documents through it; hashes confirm the
+   rest of each phrase. The windows whose phrase is found are hashed, and the smallest id of every such window is looked up over all shards.
 3. Each shard removes the windows that belong to a smaller id.
 
 A shard hands on one row for each phrase or window, however many of its documents
@@ -35,6 +35,8 @@ from mapaudit.llm.shards import each_shard, in_shards, with_keys
 from mapaudit.llm.text import texts as documents
 
 PHRASE = 20
+#: Leading words of a phrase that the automaton looks for; hashes confirm the rest.
+SOUGHT_WORDS = 5
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -126,14 +128,17 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
             for _, text in found:
                 places = np.unique(text.phrase_at)
                 for at in places[np.isin(text.phrases[places], confirmed)].tolist():
-                    phrase = b" ".join([b"", *text.words[at:at + PHRASE], b""]).decode("latin-1")
+                    phrase = b" ".join([b"", *text.words[at:at + SOUGHT_WORDS], b""]).decode("latin-1")
                     automaton.add_word(phrase, len(phrase))
             if not len(automaton):
                 continue
             automaton.make_automaton()
             hashes, ids = [], []
             for doc_id, text in found:
-                hit = np.unique(text.hashes[_locate(text.words, automaton)[text.phrase_at]])
+                at = np.flatnonzero(_locate(text.words, automaton)[:len(text.phrases)])
+                known = np.zeros(len(text.phrases), bool)
+                known[at[np.isin(text.phrases[at], confirmed)]] = True
+                hit = np.unique(text.hashes[known[text.phrase_at]])
                 hashes.append(hit)
                 ids.append(np.full(len(hit), doc_id))
             hashes, ids = np.concatenate(hashes), np.concatenate(ids)
