@@ -68,7 +68,7 @@ def repeated_block_files(files: DataFrame) -> DataFrame:
     decoded from it. Files are compared by a 256-bit hash and their length. Only one
     file of each content is decoded.
     """
-    bare = files.where(~is_framed(F.col("path")))
+    bare = files.where(~is_framed())
     content = [F.sha2("content", 256).alias("hash"), F.length("content").alias("size")]
     named = bare.select("path", *content)
     groups = (named.groupBy("hash", "size")
