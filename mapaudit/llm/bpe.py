@@ -241,7 +241,7 @@ def decode(ids: str | Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        return pa.array([vocabulary().decode(value.values.to_pylist() if value.is_valid else [])
+        return pa.array([vocabulary().decode(value.values.to_numpy().tolist() if value.is_valid else [])
                          for value in column], pa.string())
 
     return text(ids)
