@@ -14,10 +14,10 @@ lines that stay are unchanged and in order, and so are all other columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from mapaudit.llm.text import texts
 
 #: Leading tokens that choose the branch below the token count.
 DEPTH = 3
-_VARIABLE = regex.compile(rb"\S*[0-9]\S*")
+#: A token with a digit. It can only match where a token begins, so long tokens take linear time.
+_VARIABLE = re.compile(rb"(?<!\S)[^\s0-9]*+[0-9]\S*")
 
 
 def template_of(line: bytes, min_tokens: int) -> int | None:

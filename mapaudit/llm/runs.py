@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapaudit.llm import (bpe, decontamination, language_id, quality_classifier, quality_rules,
-                          simhash, substring_dedup, token_store)
+from mapaudit.llm import (bpe, decontamination, language_id, line_dedup, quality_classifier,
+                          quality_rules, simhash, substring_dedup, token_store)
 from mapaudit.llm.text import per_worker, read_table
 from mapaudit.session import new_run_folder
 
@@ -68,6 +68,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
 
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with lines whose template recurs across them left in the first one only."""
+    return line_dedup.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))

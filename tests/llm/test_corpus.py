@@ -141,6 +141,13 @@ def test_recurring_lines_stay_once(spark):
     assert found[5] == "own text f of doc\nshort one"
 
 
+def test_a_template_leaves_variable_fields_open():
+    template = line_dedup.template_of
+    assert template(b"Page 3 of 12 a4b", 4) == template(b"Page  7 of 9\tx1", 4) != template(b"Page 7 of 9 x", 4)
+    assert template(b"only three tokens", 4) is None
+    assert template(b"x" * 2_000_000 + b" a b c", 4) != template(b"1" * 2_000_000 + b" a b c", 4)
+
+
 def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("mapaudit.llm.shards.SHARD_BYTES", 3000)
     rng = random.Random(6)
