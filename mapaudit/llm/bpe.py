@@ -232,7 +232,8 @@ def encode(text: str | Column, vocabulary_path: str) -> Column:
         flat = np.concatenate(rows) if rows else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
 
-    return ids(text)
+    # Spark may not encode anew for each use of the column.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: str | Column, vocabulary_path: str) -> Column:
