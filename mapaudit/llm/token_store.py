@@ -17,20 +17,27 @@ come first; repeated ids stay apart, in the order of a hash of their text.
 
 from __future__ import annotations
 
+import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mapaudit.llm.bpe import byte_characters
 from mapaudit.llm.text import texts
 
 SEGMENT_TOKENS = 1_000_000
 RANK_STEP = 512
 CACHED_WORDS = 300_000
+#: Visible ASCII and Latin-1 letters: normalisation only changes their case.
+_PLAIN = "[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*"
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 SEGMENT = pa.schema([("partition", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
@@ -83,13 +90,22 @@ def unpack(levels: list[dict[str, bytes]]) -> np.ndarray:
 class WordEncoder:
     """Encodes texts whose vocabulary never joins words across white space.
 
-    Each distinct word goes through the tokenizer once and is then kept.
+    New words are lower-cased and cut by the split pattern of the vocabulary file, and
+    each distinct piece goes through the library's BPE model once. Words with characters
+    that the file's other steps could change, or with a special token, take the library's
+    whole way. Encoded words are kept, up to twice `CACHED_WORDS`, and as many pieces.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.cut = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        special = "|".join(re.escape(token["content"]) for token in content["added_tokens"])
+        self.plain = re.compile(f"(?!.*(?:{special})){_PLAIN}" if special else _PLAIN).fullmatch
+        self.pieces = _Pieces(self.tokenizer.model)
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -100,12 +116,36 @@ class WordEncoder:
             if len(self.words) > CACHED_WORDS:
                 self.words, self.older = {}, self.words
                 new = set(words)
-            self.words.update((word, self.older[word]) for word in new if word in self.older)
-            new = [word for word in new if word not in self.words]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.words.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(new, coded))
+            if len(self.pieces) > 2 * CACHED_WORDS:
+                self.pieces.clear()
+            for word in new:
+                self.words[word] = self.older.get(word) or self._encoded(word)
         return b"".join(map(self.words.__getitem__, words))
 
+    def _encoded(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self.pieces[word.lower().decode()]
+        if word[:-1].isalpha() and word[-1:] in b".,;:":
+            return self.pieces[word[:-1].lower().decode()] + self.pieces[chr(word[-1])]
+        text = word.decode()
+        if self.plain(text):
+            return b"".join(map(self.pieces.__getitem__, self.cut(text.lower())))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class _Pieces(dict):
+    """Token ids of lower-case pieces, worked out when first asked for."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.tokenize = model.tokenize
+        self.shown = {byte: character for character, byte in byte_characters().items()}
+
+    def __missing__(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() else "".join(map(self.shown.__getitem__, piece.encode()))
+        ids = self[piece] = array("I", [token.id for token in self.tokenize(shown)]).tobytes()
+        return ids
+
 
 def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[bytes], bytes]],
                  end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:

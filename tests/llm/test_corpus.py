@@ -45,6 +45,12 @@ def test_bpe_equals_the_library_and_decodes_back(spark, vocabulary):
         assert row.back == (text or "")
 
 
+def test_texts_are_encoded_once_for_several_uses(spark, vocabulary, capsys):
+    docs = docs_of(spark, ["x"]).select(bpe.encode("text", vocabulary).alias("ids"))
+    docs.select("ids", bpe.decode("ids", vocabulary)).explain()
+    assert capsys.readouterr().out.count("[ids(") == 1
+
+
 def test_automaton_finds_every_window_and_short_item():
     rng = random.Random(2)
     for _ in range(300):
@@ -183,7 +189,7 @@ def test_codes_give_any_token():
 def test_token_files_in_order_of_id(spark, tmp_path, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(7)
-    texts = [None, "", *(made_up(rng, 30) for _ in range(200))]
+    texts = [None, "", "ÀÉ'S don't, x;y <|endoftext|>. a\u0301 \u0130I", *(made_up(rng, 30) for _ in range(200))]
     docs = docs_of(spark, texts).orderBy("text")
     token_store.write_tokens(docs, f"{tmp_path}/ids", per_worker(lambda: token_store.WordEncoder(path)), end_id=2)
     found = token_store.read_tokens(spark.read.parquet(f"{tmp_path}/ids")).orderBy("id").collect()
