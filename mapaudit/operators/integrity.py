@@ -184,26 +184,20 @@ def forward_references(entities: DataFrame) -> DataFrame:
                     .otherwise(F.lit("late")).alias("reason")))
 
 
-NODE_AT_TYPE = "struct<block_id:bigint,pos:bigint>"
-REF_AT_TYPE = "struct<block_id:bigint,pos:bigint,idx:int,way_id:bigint>"
-
-
 def ordering_events(entities: DataFrame) -> DataFrame:
     """Per stored node row and per way reference: (source, node_id, node_at, ref_at).
 
     Node rows carry their stored position in `node_at`; references carry the
-    way's position, the list position and the way id in `ref_at`.
+    way's position, the list position and the way id in `ref_at`. Other entities
+    give a row with neither, so every file is there. One pass makes all of them.
     """
-    nodes = (of_kind(entities, NODE)
-             .select("source", F.col("id").alias("node_id"),
-                     _stored_at().alias("node_at"),
-                     F.lit(None).cast(REF_AT_TYPE).alias("ref_at")))
-    refs = (of_kind(entities, WAY)
-            .select("source", "block_id", "pos", F.col("id").alias("way_id"),
-                    F.posexplode("node_refs").alias("idx", "node_id"))
-            .select("source", "node_id", F.lit(None).cast(NODE_AT_TYPE).alias("node_at"),
-                    F.struct("block_id", "pos", "idx", "way_id").alias("ref_at")))
-    return nodes.unionByName(refs)
+    is_node, is_way = F.col("entity_type") == NODE, F.col("entity_type") == WAY
+    node_ids = F.when(is_node, F.array("id")).when(is_way, F.col("node_refs"))
+    return (entities.select("source", "entity_type", "block_id", "pos", F.col("id").alias("way_id"),
+                            F.posexplode_outer(node_ids).alias("idx", "node_id"))
+            .select("source", "node_id", F.when(is_node, _stored_at()).alias("node_at"),
+                    F.when(is_way & F.col("idx").isNotNull(),
+                           F.struct("block_id", "pos", "idx", "way_id")).alias("ref_at")))
 
 
 def first_positions(events: DataFrame) -> DataFrame:
@@ -212,19 +206,24 @@ def first_positions(events: DataFrame) -> DataFrame:
             .agg(F.min("node_at").alias("node_at"), F.min("ref_at").alias("ref_at")))
 
 
-def first_violations(positions: DataFrame) -> DataFrame:
-    """Per file, the earliest reference whose node is not stored before its way.
+def _file_violations(positions: DataFrame) -> DataFrame:
+    """Per file, its earliest violation as `first` (ref_at, node_id), null if it has none.
 
     Only a key's earliest reference can be the file's first violation: if it
     comes after the node's first copy, every later reference does too.
     """
     way_at = F.struct(F.col("ref_at.block_id").alias("block_id"), F.col("ref_at.pos").alias("pos"))
-    violating = positions.where(F.col("ref_at").isNotNull()
-                                & (F.col("node_at").isNull() | (F.col("node_at") > way_at)))
-    return (violating.groupBy("source")
-            .agg(F.min(F.struct("ref_at", "node_id")).alias("f"))
-            .select("source", F.col("f.ref_at.way_id").alias("way_id"),
-                    F.col("f.node_id").alias("node_id")))
+    violating = (F.col("ref_at").isNotNull()
+                 & (F.col("node_at").isNull() | (F.col("node_at") > way_at)))
+    return (positions.groupBy("source")
+            .agg(F.min(F.when(violating, F.struct("ref_at", "node_id"))).alias("first")))
+
+
+def first_violations(positions: DataFrame) -> DataFrame:
+    """Per file with one, the earliest reference whose node is not stored before its way."""
+    return (_file_violations(positions).where(F.col("first").isNotNull())
+            .select("source", F.col("first.ref_at.way_id").alias("way_id"),
+                    F.col("first.node_id").alias("node_id")))
 
 
 def first_forward_reference(entities: DataFrame) -> DataFrame:
@@ -249,9 +248,9 @@ def ordering_message(node_id, way_id):
 
 def ordering_report(entities: DataFrame) -> DataFrame:
     """For every file, the verdict on whether nodes precede the ways using them."""
-    sources = entities.select("source").distinct()
-    return (sources.join(first_forward_reference(entities), "source", "left")
-            .select("source", ordering_message(F.col("node_id"), F.col("way_id")).alias("message")))
+    message = ordering_message(F.col("first.node_id"), F.col("first.ref_at.way_id"))
+    return (_file_violations(first_positions(ordering_events(entities)))
+            .select("source", message.alias("message")))
 
 
 def ordering_violation_counts(entities: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapaudit.operators.census import census_from_key_counts, tagged_key_counts
-from mapaudit.operators.integrity import (NODE_AT_TYPE, REF_AT_TYPE, first_positions,
-                                          first_violations, ordering_events)
+from mapaudit.operators.integrity import first_positions, first_violations, ordering_events
 from mapaudit.operators.model import NODE, WAY
 from mapaudit.sources.scan import (ENTITY_COLUMNS, decode_bare_files, is_framed,
                                    scan_files)
@@ -152,7 +151,8 @@ def read_duplicate_id_count(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Storage order ----------------------------------------------------------------
 
-ORDER_CHANGES = f"source string, node_id bigint, node_at {NODE_AT_TYPE}, ref_at {REF_AT_TYPE}"
+ORDER_CHANGES = ("source string, node_id bigint, node_at struct<block_id:bigint,pos:bigint>, "
+                 "ref_at struct<block_id:bigint,pos:bigint,idx:int,way_id:bigint>")
 
 
 def start_ordering_check(entities: DataFrame, root: str,
@@ -199,8 +199,12 @@ def start_entity_ingest(files: DataFrame, root: str, trigger: dict | None = None
             return
         staged = staging_folder(root, batch_id)
         section = F.when(F.col("error").isNull(), F.lit("entities")).otherwise(F.lit("quarantine"))
-        (scan_files(batch).withColumn("section", section)
-         .write.partitionBy("section", "entity_type").parquet(staged))
+        batch.persist()  # both kinds of files are read from it
+        try:
+            (scan_files(batch).withColumn("section", section)
+             .write.partitionBy("section", "entity_type").parquet(staged))
+        finally:
+            batch.unpersist()
         publish_folder(spark, staged, target)
 
     return _start(new_files, root, ingest, "append", trigger, "entity_ingest")

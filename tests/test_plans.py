@@ -44,6 +44,13 @@ def test_kind_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(entity_type), EqualTo(entity_type,node)]" in plan
 
 
+def test_ordering_verdicts_read_their_input_once(spark):
+    entities = read_entities(spark, folder("sf0.01"))
+    for analysis in (integrity.first_forward_reference, integrity.ordering_report):
+        plan = analysis(entities)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan parquet") == 1
+
+
 def test_first_violation_needs_no_join(spark):
     df = integrity.first_forward_reference(read_entities(spark, folder("sf0.01")))
     plan = executed_plan(df)
