@@ -1,15 +1,16 @@
 """Removal of lines whose template recurs across documents.
 
-Each line of at least `min_tokens` tokens is sent down a tree of fixed depth: first
-by its number of tokens, then by its leading tokens, down to the leaf that holds its
-template. Variable fields are generalised on the way: a token with a digit in it
-(dates, counts, prices, addresses, ids) matches any other such token. A template
-found in at least `min_documents` documents is boilerplate. It stays in the document
-with the smallest id and goes from all others.
+Each line is sent down a tree of fixed depth: first by its number of tokens, then by
+its leading tokens, down to the leaf that holds its template. Variable fields are
+generalised on the way: a token with a digit in it (dates, counts, prices, addresses,
+ids) matches any other such token. Lines of under `SHORT` tokens are matched word for
+word. A template found in at least `min_documents` documents is boilerplate. It stays
+in the document with the smallest id and goes from all others.
 
 Defined results: null and empty texts stay as they are; documents without id keep
 their lines and claim no template; a document may end up empty but is not dropped;
-lines that stay are unchanged and in order, and so are all other columns.
+blank lines stay; lines that stay are unchanged and in order, and so are all other
+columns.
 """
 
 from __future__ import annotations
@@ -27,22 +28,26 @@ from mapaudit.llm.text import texts
 
 #: Leading tokens that choose the branch below the token count.
 DEPTH = 3
+#: Lines with fewer tokens have no variable fields.
+SHORT = 4
 #: A token with a digit. It can only match where a token begins, so long tokens take linear time.
 _VARIABLE = re.compile(rb"(?<!\S)[^\s0-9]*+[0-9]\S*")
 
 
-def template_of(line: bytes, min_tokens: int) -> int | None:
-    """The leaf of a line in the template tree, or None if the line is too short."""
-    tokens = _VARIABLE.sub(b"<*>", line).split()
-    if len(tokens) < min_tokens:
+def template_of(line: bytes) -> int | None:
+    """The leaf of a line in the template tree, or None if the line is blank."""
+    tokens = line.split()
+    if not tokens:
         return None
+    if len(tokens) >= SHORT:
+        tokens = _VARIABLE.sub(b"<*>", line).split()
     branch = b"%d %s" % (len(tokens), b" ".join(tokens[:DEPTH]))
     leaf = xxhash.xxh64_intdigest(b" ".join(tokens[DEPTH:]), xxhash.xxh64_intdigest(branch))
     return leaf - (1 << 63)
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         min_tokens: int = 4, min_documents: int = 5) -> DataFrame:
+                         min_documents: int = 2) -> DataFrame:
     """The documents without lines whose template other documents had first."""
     rows = in_shards(docs, id_column, text_column, whole_rows=True)
 
@@ -50,7 +55,7 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
         for batch in batches:
             found, owner = [], []
             for place, text in enumerate(texts(batch.column(2))):
-                leaves = {template_of(line, min_tokens) for line in text.split(b"\n")} - {None}
+                leaves = {template_of(line) for line in text.split(b"\n")} - {None}
                 found += leaves
                 owner += [place] * len(leaves)
             same = pa.array(owner, pa.int64())
@@ -63,7 +68,7 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
             return text
         lines = text.split(b"\n")
         return b"\n".join(line for line in lines
-                          if first.get(template_of(line, min_tokens), doc_id) >= doc_id)
+                          if first.get(template_of(line), doc_id) >= doc_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shard in each_shard(batches):

@@ -141,17 +141,23 @@ def test_components_of_a_long_chain(spark):
 
 def test_recurring_lines_stay_once(spark):
     line = "Posted on {} by the editors"
-    texts = [f"own text {'abcdefgh'[i]} of doc\n{line.format(i)}\nshort one" for i in range(8)] + [None, ""]
+    texts = [f"own text {'abcdefgh'[i]} of doc\n{line.format(i)}\n\nshort one" for i in range(8)] + [None, ""]
     found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs_of(spark, texts)).collect()}
     assert found[0] == texts[0] and found[8] is None and found[9] == ""
-    assert found[5] == "own text f of doc\nshort one"
+    assert found[5] == "own text f of doc\n"
+
+
+def test_lines_of_any_length_recur_from_the_second_document_on(spark):
+    texts = ["All rights reserved.\nfirst", "second\nAll  rights reserved.\nPage 1", "Page 2\nfirst"]
+    found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs_of(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "second\nPage 1", 2: "Page 2"}
 
 
 def test_a_template_leaves_variable_fields_open():
     template = line_dedup.template_of
-    assert template(b"Page 3 of 12 a4b", 4) == template(b"Page  7 of 9\tx1", 4) != template(b"Page 7 of 9 x", 4)
-    assert template(b"only three tokens", 4) is None
-    assert template(b"x" * 2_000_000 + b" a b c", 4) != template(b"1" * 2_000_000 + b" a b c", 4)
+    assert template(b"Page 3 of 12 a4b") == template(b"Page  7 of 9\tx1") != template(b"Page 7 of 9 x")
+    assert template(b"Page 3") != template(b"Page 4") and template(b" \t") is None
+    assert template(b"x" * 2_000_000 + b" a b c") != template(b"1" * 2_000_000 + b" a b c")
 
 
 def test_repeated_passages_equal_brute_force(spark, monkeypatch):
