@@ -3,9 +3,10 @@
 Each line is sent down a tree of fixed depth: first by its number of tokens, then by
 its leading tokens, down to the leaf that holds its template. Variable fields are
 generalised on the way: a token with a digit in it (dates, counts, prices, addresses,
-ids) matches any other such token. Lines of under `SHORT` tokens are matched word for
-word. A template found in at least `min_documents` documents is boilerplate. It stays
-in the document with the smallest id and goes from all others.
+ids) matches any other such token. Lines with too few fixed words, such as short ones
+and rows of numbers, are matched word for word. A template found in at least
+`min_documents` documents is boilerplate. It stays in the document with the smallest id
+and goes from all others.
 
 Defined results: null and empty texts stay as they are; documents without id keep
 their lines and claim no template; a document may end up empty but is not dropped;
@@ -28,8 +29,8 @@ from mapaudit.llm.text import texts
 
 #: Leading tokens that choose the branch below the token count.
 DEPTH = 3
-#: Lines with fewer tokens have no variable fields.
-SHORT = 4
+#: Fixed words that a template needs, and their least share of its tokens.
+FIXED_WORDS, FIXED_SHARE = 2, 0.4
 #: A token with a digit. It can only match where a token begins, so long tokens take linear time.
 _VARIABLE = re.compile(rb"(?<!\S)[^\s0-9]*+[0-9]\S*")
 
@@ -39,8 +40,9 @@ def template_of(line: bytes) -> int | None:
     tokens = line.split()
     if not tokens:
         return None
-    if len(tokens) >= SHORT:
-        tokens = _VARIABLE.sub(b"<*>", line).split()
+    masked = _VARIABLE.sub(b"<*>", line).split()
+    if len(tokens) - masked.count(b"<*>") >= max(FIXED_WORDS, FIXED_SHARE * len(tokens)):
+        tokens = masked
     branch = b"%d %s" % (len(tokens), b" ".join(tokens[:DEPTH]))
     leaf = xxhash.xxh64_intdigest(b" ".join(tokens[DEPTH:]), xxhash.xxh64_intdigest(branch))
     return leaf - (1 << 63)

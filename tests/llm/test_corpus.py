@@ -153,6 +153,12 @@ def test_lines_of_any_length_recur_from_the_second_document_on(spark):
     assert found == {0: texts[0], 1: "second\nPage 1", 2: "Page 2"}
 
 
+def test_rows_of_numbers_are_compared_exactly(spark):
+    texts = [f"1 2 3 {i // 2}\nTotal 7 {i} 9 8" for i in range(12)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs_of(spark, texts)).collect()}
+    assert found == {i: text if i % 2 == 0 else text.split("\n")[1] for i, text in enumerate(texts)}
+
+
 def test_a_template_leaves_variable_fields_open():
     template = line_dedup.template_of
     assert template(b"Page 3 of 12 a4b") == template(b"Page  7 of 9\tx1") != template(b"Page 7 of 9 x")
