@@ -20,9 +20,9 @@ SHARD_BYTES = 2_000_000
 
 def in_shards(docs: DataFrame, id_column: str, text_column: str,
               whole_rows: bool = False) -> DataFrame:
-    """The documents as (shard, key, id, text), with the whole input row as `row` if asked for."""
+    """The documents as (shard, key, id, text), with the other columns as `row` if asked for."""
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    row = [F.struct("*").alias("row")] if whole_rows else []
+    row = [F.struct(*[name for name in docs.columns if name != text_column]).alias("row")] if whole_rows else []
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"),
                        F.col(text_column).alias("text"), *row)
     shard = F.pmod(F.xxhash64("id"), F.lit(size // SHARD_BYTES + 1)).alias("shard")

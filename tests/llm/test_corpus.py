@@ -144,7 +144,7 @@ def test_recurring_lines_stay_once(spark):
     texts = [f"own text {'abcdefgh'[i]} of doc\n{line.format(i)}\n\nshort one" for i in range(8)] + [None, ""]
     found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs_of(spark, texts)).collect()}
     assert found[0] == texts[0] and found[8] is None and found[9] == ""
-    assert found[5] == "own text f of doc\n"
+    assert found[5] == ""
 
 
 def test_lines_of_any_length_recur_from_the_second_document_on(spark):
@@ -160,10 +160,23 @@ def test_rows_of_numbers_are_compared_exactly(spark):
 
 
 def test_a_template_leaves_variable_fields_open():
-    template = line_dedup.template_of
-    assert template(b"Page 3 of 12 a4b") == template(b"Page  7 of 9\tx1") != template(b"Page 7 of 9 x")
-    assert template(b"Page 3") != template(b"Page 4") and template(b" \t") is None
-    assert template(b"x" * 2_000_000 + b" a b c") != template(b"1" * 2_000_000 + b" a b c")
+    tokens = line_dedup.tokens_of
+    assert tokens(b"Page 3 of 12 a4b") == tokens(b"Page  7 of 9\tx1") != tokens(b"Page 7 of 9 x")
+    assert tokens(b"x" * 2_000_000 + b" a b c") != tokens(b"1" * 2_000_000 + b" a b c")
+    counts = {1: 90, 2: 80, 3: 20, 4: 70}
+    templates = line_dedup.templates_of
+    assert templates([1, 2, 3, 4, 0], counts) & templates([1, 2, 5, 4, 0], counts)
+    assert not templates([1, 2, 6, 5, 0], counts) and templates([1, 2, 0, 0, 0], counts)
+
+
+def test_lines_that_differ_in_words_share_a_template(spark, monkeypatch):
+    monkeypatch.setattr("mapaudit.llm.shards.SHARD_BYTES", 200)
+    names, parts = ["Anna", "Anna", "Ben", "Cleo", "Dan", "Eve", "Finn"], ["Sport", "Politics", "Arts"]
+    letters = "abcdefghijklmnopqrstu"
+    texts = [f"{c}{c} {c}x {c}y {c}z\nPosted by {names[i % 7]} in {parts[i % 3]}\nPosted by {c} {c}{c} {c}"
+             for i, c in enumerate(letters)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs_of(spark, texts)).collect()}
+    assert found == {i: text if i == 0 else "\n".join(text.split("\n")[::2]) for i, text in enumerate(texts)}
 
 
 def test_repeated_passages_equal_brute_force(spark, monkeypatch):
