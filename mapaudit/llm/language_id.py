@@ -33,7 +33,8 @@ DECLARED_RIGHT = 0.9
 SMOOTHING = 5.0
 
 _HIDDEN = re.compile(rb"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
-_DECLARED = re.compile(rb"""(?i)<html[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""")
+_ROOT_TAG = re.compile(rb"(?i)<html[^>]*+")
+_DECLARED = re.compile(rb"""(?i)\slang\s*=\s*["']?([a-z]{2,3})\b""")
 _LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 
 
@@ -45,6 +46,12 @@ def trigram_counts(text: bytes) -> np.ndarray:
     return np.bincount(mixed % TRIGRAMS, minlength=TRIGRAMS)
 
 
+def declared_language(html: bytes) -> str | None:
+    """The language in the page's first <html> tag that names one, wherever it is."""
+    found = next(filter(None, (_DECLARED.search(tag[0]) for tag in _ROOT_TAG.finditer(html))), None)
+    return found[1].decode().lower() if found else None
+
+
 def language_likelihoods(docs: DataFrame, text_column: str = "text",
                          language_column: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages, and the log probability of each trigram bin in them, over all documents."""
@@ -79,8 +86,7 @@ def identify(pages: DataFrame, docs: DataFrame, id_column: str = "page_id", url_
     def evidence(column: pa.Array) -> pa.Array:
         scores, declared = [], []
         for html in texts(column):
-            found = _DECLARED.search(html[:4096])
-            name = found[1].decode().lower() if found else None
+            name = declared_language(html)
             score = shared.value @ trigram_counts(_HIDDEN.sub(b" ", html)) * TRIGRAM_WEIGHT
             if name in languages:
                 wrong = (1 - DECLARED_RIGHT) / max(len(languages) - 1, 1)

@@ -255,6 +255,12 @@ def test_language_from_text_markup_and_host(spark):
     assert Counter(found.values())["de"] == 9 and found[20] == "de" and found[21] == "en" and len(found) == 21
 
 
+def test_language_is_declared_anywhere_in_a_page():
+    declared = language_id.declared_language
+    assert declared(b"<!-- " + b"x" * 9000 + b" --><HTML class=a lang='DE'>") == "de"
+    assert declared(b"<html><p lang=en>") is None and declared(b"<html " * 200_000) is None
+
+
 @pytest.mark.parametrize("rows", [0])
 def test_empty_tables(spark, rows, vocabulary):
     docs = docs_of(spark, ["x"]).limit(rows)
