@@ -8,7 +8,9 @@ fitted on further labelled texts turns that difference into the probability of
 the label "good".
 
 Training reads a bounded sample: `rows` texts of each label for the dictionaries
-and as many for the curve, at most `SAMPLE_CHARACTERS` characters of each.
+and as many for the curve, at most `SAMPLE_CHARACTERS` characters of each. The
+dictionaries learn from `dictionary_pieces` pieces of a text, spread evenly over it,
+so that long texts do not outweigh the others.
 Scoring reads every text as a whole.
 
 Defined results: null and empty texts get the score of a size difference of zero;
@@ -38,8 +40,11 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[i:i + PIECE] for i in range(0, len(text), PIECE)]
 
 
-def _dictionary(examples: list[bytes]) -> bytes:
-    pieces = [piece for text in examples for piece in _pieces(text)[:8]]
+def _dictionary(examples: list[bytes], pieces_per_text: int) -> bytes:
+    pieces = []
+    for found in map(_pieces, examples):
+        n = min(len(found), pieces_per_text)
+        pieces += [found[i * len(found) // n] for i in range(n)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # too few examples to train on: they are the dictionary
@@ -93,8 +98,11 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-        label_column: str = "quality", rows: int = 1500) -> QualityModel:
-    """Learn from the texts that `labels` marks 1 (good) or 0 (bad)."""
+        label_column: str = "quality", rows: int = 1500, dictionary_pieces: int = 8) -> QualityModel:
+    """Learn from the texts that `labels` marks 1 (good) or 0 (bad).
+
+    `rows` texts of each label, and `dictionary_pieces` pieces of each, make the dictionaries.
+    """
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     labels = labels.where("label in (0, 1) and id is not null")
     counts = dict(labels.groupBy("label").count().collect())
@@ -115,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         return QualityModel(b"", b"", 0.0, float(np.log((counts[1] + 1) / (counts[0] + 1))))
     # The curve is fitted on texts that are not in the dictionaries, if there are enough.
     halves = {label: max(1, len(found) // 2) for label, found in by_label.items()}
-    model = QualityModel(_dictionary(by_label[1][:halves[1]]), _dictionary(by_label[0][:halves[0]]))
+    model = QualityModel(*[_dictionary(by_label[label][:halves[label]], dictionary_pieces) for label in (1, 0)])
     held = {label: found[halves[label]:] or found for label, found in by_label.items()}
     x = model.differences(held[0] + held[1])
     good = np.repeat([0.0, 1.0], [len(held[0]), len(held[1])])

@@ -112,6 +112,18 @@ def test_classifier_separates_held_out_texts(spark):
     assert alone.score([b"x"])[0] > 0.99 and quality_classifier.fit(docs, labels.limit(0)).score([b""])[0] > 0.99
 
 
+def test_dictionaries_learn_from_whole_texts(spark):
+    rng = random.Random(9)
+
+    def text(letters, n):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    docs = docs_of(spark, [text("klmnop", 2000) + text("abcde" if i % 2 else "uvwxy", 2000) for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    model = quality_classifier.fit(docs, labels)
+    assert b"abc" in model.good and b"uvw" in model.bad
+    assert model.score([text("abcde", 300).encode()])[0] > 0.9 > 0.1 > model.score([text("uvwxy", 300).encode()])[0]
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(5)
     base = [rng.choices("abcdefghij", k=200) for _ in range(6)]
