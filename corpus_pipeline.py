@@ -28,9 +28,17 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; documents without id stay."""
-    copies = simhash.near_duplicates(docs).where("id > component").select(F.col("id").alias("copy_id"))
-    return docs.join(copies, docs.doc_id == copies.copy_id, "left_anti")
+    """Keep one row of each group, one with the smallest id; documents without id stay.
+
+    Rows are compared one by one, so rows that share an id but not their text are separate.
+    """
+    docs = docs.withColumn("row", F.monotonically_increasing_id()).checkpoint()  # row numbers that stay
+    groups = simhash.near_duplicates(docs.where("doc_id is not null"), "row").select(F.col("id").alias("row"), "component")
+    first = (docs.select("row", "doc_id").join(groups, "row")
+             .groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+             .select(F.col("first.row").alias("kept")))
+    return (docs.join(first, docs.row == first.kept, "left").where("doc_id is null or kept is not null")
+            .drop("row", "kept"))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

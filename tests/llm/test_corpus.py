@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mapaudit.llm import (bpe, chat, decontamination, language_id, line_dedup, quality_classifier,
                           quality_rules, simhash, substring_dedup, token_store)
 from mapaudit.llm.components import connected_components
@@ -124,6 +125,14 @@ def test_dictionaries_learn_from_whole_texts(spark):
     assert model.score([text("abcde", 300).encode()])[0] > 0.9 > 0.1 > model.score([text("uvwxy", 300).encode()])[0]
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    words = [" ".join(f"{c}{i}" for i in range(40)) for c in "abc"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[0]), (2, words[1]), (3, words[1]), (3, words[2]), (None, words[0])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert Counter(found) == Counter([(1, words[0]), (2, words[1]), (3, words[2]), (None, words[0])])
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(5)
     base = [rng.choices("abcdefghij", k=200) for _ in range(6)]
