@@ -9,6 +9,7 @@ files are looked up in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from functools import partial
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapaudit.llm import (bpe, decontamination, language_id, line_dedup, quality_classifier,
+from mapaudit.llm import (bpe, decontamination, language_id, line_dedup, merkle, quality_classifier,
                           quality_rules, simhash, substring_dedup, token_store)
 from mapaudit.llm.text import per_worker, read_table
 from mapaudit.session import new_run_folder
@@ -107,3 +108,23 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_tokens(spark.read.parquet(path)).select(
         F.col("id").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"),
         checksum("ids").alias("ids_crc32"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle digests and proof of each document, tried against altered documents.
+
+    Every fifth document, by a checksum of its id, is checked with its text's capitals
+    lower-cased, as if altered after signing; its proof then has to fail unless the text
+    has no capitals.
+    """
+    docs = read_table(spark, folder, "documents")
+    other = [merkle.field(F.col(name)) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    is_altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", merkle.digest(*other, merkle.field(F.col("text"))).alias("leaf"),
+                         F.when(is_altered, merkle.digest(*other, merkle.field(altered))).alias("altered"))
+    proofs = merkle.prove(leaves.checkpoint(), "source", "doc_id")  # sorting must not hash the texts again
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", _digest(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
