@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapaudit.llm import (bpe, decontamination, language_id, line_dedup, merkle, quality_classifier,
+from mapaudit.llm import (bpe, collocations, decontamination, language_id, line_dedup, merkle, quality_classifier,
                           quality_rules, simhash, substring_dedup, token_store)
 from mapaudit.llm.text import per_worker, read_table
 from mapaudit.session import new_run_folder
@@ -128,3 +128,8 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return (proofs.select("doc_id", "leaf", "subroot", "root", _digest(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
                           folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The word sequences of each language that occur together far more often than apart."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
