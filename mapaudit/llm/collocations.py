@@ -35,7 +35,8 @@ SLOT_BITS = 24
 _CUT = b"\xff"  # marks the end of a piece; never part of UTF-8
 _CLEAN = bytes.maketrans(b".,;:!?\n\v\f\r\t", _CUT * 10 + b" ")
 _BLOCKS = "shard int, lang string, n bigint, words binary, hashes binary, tokens binary"
-_COUNTS = "lang string, phrase string, size int, hash bigint, ends int, n bigint"
+_COUNTS = "hash bigint, ends int, n bigint"
+_PHRASES = "lang string, phrase string, size int, n bigint"
 
 
 def _block(lang: str, texts: list[bytes], shard: int) -> dict:
@@ -90,41 +91,58 @@ def _slot_of(hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return slots[hashes >> np.uint64(65 - len(slots).bit_length())]
 
 
-def count_active(block: dict, slots: np.ndarray, scan: int, shards: int, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences in one block of the phrases that are being counted in this scan."""
-    tokens = np.frombuffer(block["tokens"], "<i4")
-    word_hashes = np.frombuffer(block["hashes"], "<u8")
-    words = pa.array(block["words"].split(b"\n"), pa.large_binary())
-    hashes = token_hashes = word_hashes[tokens]
-    places = np.flatnonzero(tokens)  # where a phrase of the present length starts
-    starts = np.zeros(len(tokens), np.uint8)  # the scan with which its counting starts
-    for size in range(1, max_words + 1):
-        if size > 1:
-            # A phrase is open once both subphrases have a scan in their slots.
-            open_from = np.zeros(len(tokens), np.uint8)
-            known = _slot_of(hashes[places], slots)
-            # Another phrase in the slot may be older than this one, which no phrase can precede.
-            open_from[places] = np.where(known > 0, np.maximum(known, starts[places]), 0)
-            places = places[places + size - 1 < len(tokens)]
-            both = (open_from[places] > 0) & (open_from[places + 1] > 0) & (tokens[places + size - 1] > 0)
-            places = places[both]
-            starts = np.maximum(open_from[:-1], open_from[1:])
-            longer = np.zeros(len(tokens), np.uint64)
-            longer[places] = (hashes[places] * np.uint64(0x9E3779B97F4A7C15)
-                              + (token_hashes[places + size - 1] ^ np.uint64(size)) * np.uint64(0xC2B2AE3D27D4EB4F))
-            hashes = longer
-        counted = places[(starts[places] <= scan) & (scan < starts[places].astype(int) + shards)]
-        _, first, n = np.unique(_codes(tokens, counted, size, len(words)), return_index=True, return_counts=True)
-        at = counted[first]
-        parts = [words.take(pa.array(tokens[at + ahead])) for ahead in range(size)]
-        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
-        rows = pa.RecordBatch.from_arrays(
-            [pa.array([block["lang"]]).take(pa.array(np.zeros(len(at), np.int32))), phrases.cast(pa.large_string()).cast(pa.string()),
-             pa.array(np.full(len(at), size, np.int32)), pa.array(hashes[at].view(np.int64)),
-             pa.array(starts[at].astype(np.int32) + shards - 1), pa.array(n.astype(np.int64))],
-            names=["lang", "phrase", "size", "hash", "ends", "n"])
-        for start in range(0, len(rows), 100_000):
-            yield rows.slice(start, 100_000)
+class Block:
+    """A block's tokens, and the hashes of the phrases that start at each of them."""
+
+    def __init__(self, row: dict):
+        self.lang = row["lang"]
+        self.words = pa.array(row["words"].split(b"\n"), pa.large_binary())
+        self.tokens = np.frombuffer(row["tokens"], "<i4")
+        self.hashes = np.frombuffer(row["hashes"], "<u8")[self.tokens]
+
+    def open_phrases(self, slots: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the places of phrases that may be counted, and there their hashes and first scans.
+
+        A phrase is open once both of its subphrases have a scan in their slots.
+        """
+        places = np.flatnonzero(self.tokens)
+        hashes, starts = self.hashes[places], np.zeros(len(places), np.uint8)
+        yield 1, places, hashes, starts
+        for size in range(2, max_words + 1):
+            known = _slot_of(hashes, slots)
+            # An older phrase may have the slot; this one still can't have been counted before its start.
+            usable = np.flatnonzero(known > 0)
+            known, places, hashes = np.maximum(known, starts)[usable], places[usable], hashes[usable]
+            both = np.flatnonzero(places[1:] == places[:-1] + 1)
+            last = self.hashes[places[both] + size - 1] ^ np.uint64(size)
+            hashes = hashes[both] * np.uint64(0x9E3779B97F4A7C15) + last * np.uint64(0xC2B2AE3D27D4EB4F)
+            places, starts = places[both], np.maximum(known[both], known[both + 1])
+            yield size, places, hashes, starts
+
+    def count(self, slots: np.ndarray, scan: int, shards: int, max_words: int) -> Iterator[pa.RecordBatch]:
+        """(hash, ends, n) of the phrases that are being counted in this scan."""
+        for _, _, hashes, starts in self.open_phrases(slots, max_words):
+            counted = (starts <= scan) & (scan < starts.astype(int) + shards)
+            found, first, n = np.unique(hashes[counted], return_index=True, return_counts=True)
+            ends = starts[counted][first].astype(np.int32) + shards - 1
+            yield from _slices(pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(ends), pa.array(n)], names=["hash", "ends", "n"]))
+
+    def texts(self, slots: np.ndarray, max_words: int) -> Iterator[pa.RecordBatch]:
+        """(lang, phrase, size, n) of the phrases that have reached the threshold."""
+        for size, places, hashes, _ in self.open_phrases(slots, max_words):
+            places = places[_slot_of(hashes, slots) > 0]
+            _, first, n = np.unique(_codes(self.tokens, places, size, len(self.words)), return_index=True, return_counts=True)
+            words = [self.words.take(pa.array(self.tokens[places[first] + ahead])) for ahead in range(size)]
+            phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
+            yield from _slices(pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), self.lang)), phrases.cast(pa.large_string()).cast(pa.string()),
+                 pa.array(np.full(len(n), size, np.int32)), pa.array(n)], names=["lang", "phrase", "size", "n"]))
+
+
+def _slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(rows), 100_000):
+        yield rows.slice(start, 100_000)
 
 
 def _mark_reached(slots: np.ndarray, reached: DataFrame, scan: int) -> None:
@@ -154,39 +172,39 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     _blocks(docs, shards, block_bytes).write.partitionBy("shard").parquet(f"{work}/blocks")
     blocks = spark.read.schema(_BLOCKS).parquet(f"{work}/blocks")
     slots = np.zeros(1 << slot_bits, np.uint8)
-    so_far = None  # phrases below the threshold that are still being counted
     for scan in range(max_words * shards):  # by then every phrase has had its cycle
         table = spark.sparkContext.broadcast(slots.tobytes())
 
         def count(batches: Iterator[pa.RecordBatch], scan=scan, table=table) -> Iterator[pa.RecordBatch]:
-            known = np.frombuffer(table.value, np.uint8)
-            for batch in batches:
-                for place in range(len(batch)):
-                    yield from count_active(batch.slice(place, 1).to_pylist()[0], known, scan, shards, max_words)
-
-        (blocks.where(F.col("shard") == scan % shards).drop("shard").mapInArrow(count, _COUNTS)
-         .write.parquet(f"{work}/counts/scan={scan}"))
+            for block in _read(batches):
+                yield from block.count(np.frombuffer(table.value, np.uint8), scan, shards, max_words)
+
+        found = blocks.where(F.col("shard") == scan % shards).drop("shard").mapInArrow(count, _COUNTS)
+        if scan:
+            earlier = spark.read.schema(_COUNTS).parquet(f"{work}/counts/{scan - 1}")
+            found = found.union(earlier.where((F.col("n") < min_count) & (F.col("ends") >= scan)))
+        (found.groupBy("hash", "ends").agg(F.sum("n").alias("n"))
+         .where((F.col("n") >= min_count) | (F.col("ends") > scan)).write.parquet(f"{work}/counts/{scan}"))
+        reached = spark.read.schema(_COUNTS).parquet(f"{work}/counts/{scan}").where(F.col("n") >= min_count)
+        _mark_reached(slots, reached, scan)
         table.destroy()
-        if scan < (max_words - 1) * shards:  # later on only the longest phrases are counted
-            found = (spark.read.schema(_COUNTS).parquet(f"{work}/counts/scan={scan}")
-                     .where(F.col("size") < max_words).select("hash", "ends", "n"))
-            found = (found if so_far is None else found.union(so_far)).groupBy("hash", "ends").agg(F.sum("n").alias("n"))
-            found = found.checkpoint()
-            _mark_reached(slots, found.where(F.col("n") >= min_count), scan)
-            so_far = found.where((F.col("n") < min_count) & (F.col("ends") > scan))
     table = spark.sparkContext.broadcast(slots.tobytes())
 
-    @F.arrow_udf("boolean")
-    def reached(hashes: pa.Array) -> pa.Array:
-        return pa.array(_slot_of(hashes.to_numpy().view(np.uint64), np.frombuffer(table.value, np.uint8)) > 0)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _read(batches):
+            yield from block.texts(np.frombuffer(table.value, np.uint8), max_words)
 
-    counts = spark.read.schema(f"{_COUNTS}, scan int").parquet(f"{work}/counts")
-    likely = counts.where(F.col("size") < max_words).where(reached("hash")).union(counts.where(F.col("size") == max_words))
-    frequent = (likely.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    frequent = (blocks.drop("shard").mapInArrow(texts, _PHRASES).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
                 .where(F.col("n") >= min_count).checkpoint())
     return frequent, blocks.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for place in range(len(batch)):
+            yield Block(batch.slice(place, 1).to_pylist()[0])
+
+
 def cut_score(a: Column, left: Column, right: Column) -> Column:
     """floor(1,000,000 a^2 / (left right)), in decimals of 38 digits, so nothing is rounded."""
     a, left, right = (n.cast("decimal(16,0)") for n in (a, left, right))

@@ -59,15 +59,16 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 
 def test_a_phrase_is_counted_for_one_cycle_after_both_parts_are_known():
-    block = collocations._block("en", [b"a b a b. c"], 0)
+    row = collocations._block("en", [b"a b a b. c"], 0)
+    block = collocations.Block(row)
     slots = np.zeros(1 << collocations.SLOT_BITS, np.uint8)
-    hashes = dict(zip(block["words"].split(b"\n"), np.frombuffer(block["hashes"], np.uint64)))
+    hashes = dict(zip(row["words"].split(b"\n"), np.frombuffer(row["hashes"], np.uint64)))
 
-    def phrases(scan):
-        return {r["phrase"] for batch in collocations.count_active(block, slots, scan, 2, 2) for r in batch.to_pylist()}
+    def counts(scan):
+        return sorted(r["n"] for batch in block.count(slots, scan, 2, 2) for r in batch.to_pylist())
 
-    assert phrases(0) == phrases(1) == {"a", "b", "c"}
+    assert counts(0) == counts(1) == [1, 2, 2]  # c, a, b
     slots[hashes[b"a"] >> np.uint64(40)] = 1
-    assert phrases(1) == {"a", "b", "c"}
+    assert counts(1) == [1, 2, 2]
     slots[hashes[b"b"] >> np.uint64(40)] = 2  # reached in the second scan, so the third and fourth count
-    assert [phrases(scan) for scan in range(2, 5)] == [{"a b", "b a"}, {"a b", "b a"}, set()]
+    assert [counts(scan) for scan in range(2, 5)] == [[1, 2], [1, 2], []]  # b a, a b
