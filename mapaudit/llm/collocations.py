@@ -29,13 +29,13 @@ from mapaudit.llm.text import LOWER_ASCII
 from mapaudit.operators.skew import salted_left_join
 from mapaudit.session import new_run_folder
 
-SHARDS = 3
+SHARDS = 2  # more would start longer phrases sooner, but add up the counts so far more often
 BLOCK_BYTES = 16_000_000
 SLOT_BITS = 24
 _CUT = b"\xff"  # marks the end of a piece; never part of UTF-8
 _CLEAN = bytes.maketrans(b".,;:!?\n\v\f\r\t", _CUT * 10 + b" ")
 _BLOCKS = "shard int, lang string, n bigint, words binary, hashes binary, tokens binary"
-_COUNTS = "hash bigint, ends int, n bigint"
+_COUNTS = "key bigint, n bigint"  # the key: 40 bits of the phrase's hash, 8 of its last scan
 _PHRASES = "lang string, phrase string, size int, n bigint"
 
 
@@ -120,13 +120,12 @@ class Block:
             yield size, places, hashes, starts
 
     def count(self, slots: np.ndarray, scan: int, shards: int, max_words: int) -> Iterator[pa.RecordBatch]:
-        """(hash, ends, n) of the phrases that are being counted in this scan."""
+        """(key, n) of the phrases that are being counted in this scan."""
         for _, _, hashes, starts in self.open_phrases(slots, max_words):
             counted = (starts <= scan) & (scan < starts.astype(int) + shards)
-            found, first, n = np.unique(hashes[counted], return_index=True, return_counts=True)
-            ends = starts[counted][first].astype(np.int32) + shards - 1
-            yield from _slices(pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(ends), pa.array(n)], names=["hash", "ends", "n"]))
+            ends = starts[counted].astype(np.uint64) + np.uint64(shards - 1)
+            keys, n = np.unique(hashes[counted] >> np.uint64(24) << np.uint64(8) | ends, return_counts=True)
+            yield from _slices(pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"]))
 
     def texts(self, slots: np.ndarray, max_words: int) -> Iterator[pa.RecordBatch]:
         """(lang, phrase, size, n) of the phrases that have reached the threshold."""
@@ -146,12 +145,12 @@ def _slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _mark_reached(slots: np.ndarray, reached: DataFrame, scan: int) -> None:
-    """Enter the hashes in the table, as usable from the next scan on, where none was before.
+    """Enter the phrases in the table, as usable from the next scan on, where none was before.
 
     Spark gathers the slots as bitmaps of 32,768 each, so the driver gets at
     most one bit a slot.
     """
-    slot = F.shiftrightunsigned("hash", 65 - len(slots).bit_length()) + 1
+    slot = F.shiftrightunsigned("key", 49 - len(slots).bit_length()) + 1
     maps = (reached.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
     for row in maps.toLocalIterator():
@@ -172,6 +171,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     _blocks(docs, shards, block_bytes).write.partitionBy("shard").parquet(f"{work}/blocks")
     blocks = spark.read.schema(_BLOCKS).parquet(f"{work}/blocks")
     slots = np.zeros(1 << slot_bits, np.uint8)
+    last_scan = F.col("key").bitwiseAND(F.lit(255))
     for scan in range(max_words * shards):  # by then every phrase has had its cycle
         table = spark.sparkContext.broadcast(slots.tobytes())
 
@@ -182,9 +182,9 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10,
         found = blocks.where(F.col("shard") == scan % shards).drop("shard").mapInArrow(count, _COUNTS)
         if scan:
             earlier = spark.read.schema(_COUNTS).parquet(f"{work}/counts/{scan - 1}")
-            found = found.union(earlier.where((F.col("n") < min_count) & (F.col("ends") >= scan)))
-        (found.groupBy("hash", "ends").agg(F.sum("n").alias("n"))
-         .where((F.col("n") >= min_count) | (F.col("ends") > scan)).write.parquet(f"{work}/counts/{scan}"))
+            found = found.union(earlier.where((F.col("n") < min_count) & (last_scan >= scan)))
+        (found.groupBy("key").agg(F.sum("n").alias("n"))
+         .where((F.col("n") >= min_count) | (last_scan > scan)).write.parquet(f"{work}/counts/{scan}"))
         reached = spark.read.schema(_COUNTS).parquet(f"{work}/counts/{scan}").where(F.col("n") >= min_count)
         _mark_reached(slots, reached, scan)
         table.destroy()

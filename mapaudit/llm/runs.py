@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapaudit.llm import (bpe, collocations, decontamination, language_id, line_dedup, merkle, quality_classifier,
-                          quality_rules, simhash, substring_dedup, token_store)
+from mapaudit.llm import (bpe, collocations, decontamination, language_id, line_dedup, merkle, page_text,
+                          quality_classifier, quality_rules, simhash, substring_dedup, token_store)
 from mapaudit.llm.text import per_worker, read_table
 from mapaudit.session import new_run_folder
 
@@ -133,3 +133,9 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The word sequences of each language that occur together far more often than apart."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without what its site repeats on other pages."""
+    found = page_text.extract(read_table(spark, folder, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
