@@ -74,12 +74,16 @@ def latest_points(entities: DataFrame, node_ids: DataFrame | None = None) -> Dat
 
 
 def latest_ways(entities: DataFrame, way_ids: DataFrame | None = None) -> DataFrame:
-    """(way_id, node_refs) of the last stored copy of each way id."""
+    """(way_id, node_refs, stored_at) of the last stored copy of each way id.
+
+    `stored_at` sorts ways in stored order.
+    """
     ways = of_kind(entities, WAY).withColumnRenamed("id", "way_id")
     if way_ids is not None:
         ways = ways.join(way_ids.select("way_id"), "way_id", "left_semi")
     return (ways.groupBy("way_id").agg(_last_stored("node_refs").alias("w"))
-            .select("way_id", F.col("w.node_refs").alias("node_refs")))
+            .select("way_id", F.col("w.node_refs").alias("node_refs"),
+                    F.struct(*[F.col(f"w.{c}") for c in ROW_KEY]).alias("stored_at")))
 
 
 def _point_array(refs: DataFrame, points: DataFrame, key: list[str]) -> DataFrame:
@@ -187,20 +191,16 @@ def junction_point(entities: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def named_ways(requests: DataFrame) -> DataFrame:
-    """(request_id, junction_id, first_at, way_id): each distinct way id of a request.
-
-    `first_at` is the id's position among the request's distinct ids, in the
-    order they are first listed; no shuffle is needed.
-    """
+    """(request_id, junction_id, way_id): each distinct way id of a request."""
     return requests.select("request_id", F.col("node_id").alias("junction_id"),
-                           F.posexplode(F.array_distinct("way_ids")).alias("first_at", "way_id"))
+                           F.explode(F.array_distinct("way_ids")).alias("way_id"))
 
 
 def request_ways(entities: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The named ways of each request that exist, and their last stored copies.
 
-    Returns `(chosen, ways)`: chosen has request_id, junction_id, first_at,
-    way_id and node_refs; ways has one row per way id (way_id, node_refs).
+    Returns `(chosen, ways)`: chosen has request_id, junction_id, way_id and the columns of
+    ways, which has one row per way id (way_id, node_refs, stored_at).
     """
     named = named_ways(requests)
     ways = latest_ways(entities, named)

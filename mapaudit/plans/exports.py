@@ -16,6 +16,7 @@ from mapaudit.functions.text import digits, lines, percent_text, shortest_decima
 from mapaudit.operators.census import percentage
 from mapaudit.operators.geometry import latest_points, request_ways
 from mapaudit.operators.integrity import missing_nodes
+from mapaudit.operators.skew import salted_left_join
 from mapaudit.operators.topology import junction_line, midway_junctions
 
 log = logging.getLogger("mapaudit")
@@ -167,19 +168,18 @@ def junction_layers(entities: DataFrame, requests: DataFrame) -> DataFrame:
 
     status is `no_ways` (no named way exists), `junction_off_ways` (the node
     is on none of them), `missing_node` (a used node is stored nowhere) or
-    `ok`; only `ok` requests get a layer. Ways appear in the order their ids
-    are first listed in the request. Each point is written on its reference
-    row before the references are regrouped into polylines.
+    `ok`; only `ok` requests get a layer. Ways appear once each, in stored order. The text
+    of a point is made once for each node, before it is joined to the references; a way
+    without node list has an empty one.
     """
     chosen, ways = request_ways(entities, requests)
     wanted = ways.select(F.explode("node_refs").alias("node_id")).union(requests.select("node_id"))
-    points = latest_points(entities, wanted)
-    found = points.select("node_id", "lat", "lon", F.lit(True).alias("found"))
-    refs = (ways.select("way_id", F.posexplode_outer("node_refs").alias("idx", "node_id"))
-            .join(found, "node_id", "left")
-            .withColumn("text", _point_text(F.col("lat"), F.col("lon"))))
+    points = (latest_points(entities, wanted)
+              .select("node_id", _point_text(F.col("lat"), F.col("lon")).alias("text")).checkpoint())
+    refs = ways.select("way_id", F.posexplode_outer("node_refs").alias("idx", "node_id"))
+    refs = salted_left_join(refs, points, ["node_id"], [F.col("way_id"), F.col("idx")])
     lines_ = (refs.groupBy("way_id")
-              .agg(F.count_if(F.col("idx").isNotNull() & F.col("found").isNull()).alias("n_missing"),
+              .agg(F.count_if(F.col("idx").isNotNull() & F.col("text").isNull()).alias("n_missing"),
                    F.sort_array(F.collect_list(F.when(F.col("idx").isNotNull(),
                                                       F.struct("idx", "text")))).alias("pts"))
               .select("way_id", "n_missing",
@@ -187,9 +187,9 @@ def junction_layers(entities: DataFrame, requests: DataFrame) -> DataFrame:
                                F.lit("]")).alias("polyline")))
     per_request = (chosen.join(lines_, "way_id")
                    .groupBy("request_id")
-                   .agg(F.bool_or(F.array_contains("node_refs", F.col("junction_id"))).alias("on_ways"),
+                   .agg(F.bool_or(F.coalesce(F.array_contains("node_refs", F.col("junction_id")), F.lit(False))).alias("on_ways"),
                         F.sum("n_missing").alias("n_missing"),
-                        F.sort_array(F.collect_list(F.struct("first_at", F.col("polyline").alias("text"))))
+                        F.sort_array(F.collect_list(F.struct("stored_at", "way_id", F.col("polyline").alias("text"))))
                         .alias("ways")))
     joined = (requests.select("request_id", "node_id", "point_var", "ways_var")
               .join(per_request, "request_id", "left")
@@ -199,7 +199,7 @@ def junction_layers(entities: DataFrame, requests: DataFrame) -> DataFrame:
               .when(F.col("n_missing") > 0, F.lit("missing_node"))
               .otherwise(F.lit("ok")))
     layer = F.concat(
-        F.lit("var "), F.col("point_var"), F.lit(" = "), _point_text(F.col("lat"), F.col("lon")),
+        F.lit("var "), F.col("point_var"), F.lit(" = "), F.col("text"),
         F.lit("\nvar "), F.col("ways_var"), F.lit(" = [\n   "),
         F.array_join(F.transform("ways", lambda w: w["text"]), ",\n   "),
         F.lit("\n]"))

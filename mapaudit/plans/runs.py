@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapaudit.operators import census, geometry, integrity, model, topology
+from mapaudit.operators import (areas, census, edits, geometry, integrity, merging, model, networks, roads,
+                                topology)
 from mapaudit.plans import exports, jobs
 from mapaudit.session import new_run_folder
 from mapaudit.sources import scan
-from mapaudit.sources.tables import read_entities, read_pbf_files, read_requests
+from mapaudit.sources.tables import read_entities, read_pbf_files, read_requests, read_table
 
 
 # --- Scans of raw extract files ---------------------------------------------
@@ -275,3 +276,68 @@ def write_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_node_counts(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.approx_distinct_node_counts(read_entities(spark, folder))
+
+
+# --- The street network, merged and cut maps, edits ---------------------------
+
+def connected_way_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.connected_way_networks(read_entities(spark, folder))
+
+
+def way_network_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.way_network_edges(read_entities(spark, folder))
+
+
+def merge_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the merged map as a table whose files follow one another in `seq` order."""
+    path = new_run_folder(spark, "merged-map")
+    merging.merge_extracts(read_entities(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def area_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of the map between 50 and 55 degrees north, and 0 and 10 degrees east."""
+    return merging.area_extract(read_entities(spark, folder), south=50, west=0, north=55, east=10)
+
+
+def relation_extents(spark: SparkSession, folder: str) -> DataFrame:
+    return merging.relation_extents(read_entities(spark, folder))
+
+
+def edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return edits.edit_sessions(read_entities(spark, folder))
+
+
+def tag_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return edits.tag_usage(read_entities(spark, folder))
+
+
+def apply_map_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the updated map as a table."""
+    path = new_run_folder(spark, "updated-map")
+    edits.apply_map_changes(*_clean_map(spark, folder, "nodes", "ways", "changes")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- Roads and areas of the clean map -----------------------------------------
+
+def _clean_map(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, f"map_{name}") for name in names]
+
+
+def relation_rings(spark: SparkSession, folder: str) -> DataFrame:
+    return areas.relation_rings(*_clean_map(spark, folder, "ways", "relations"))
+
+
+def areas_around_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    return areas.areas_around_nodes(*_clean_map(spark, folder, "nodes", "ways", "relations"))
+
+
+def crossing_ways_without_node(spark: SparkSession, folder: str) -> DataFrame:
+    return roads.crossing_ways_without_node(*_clean_map(spark, folder, "nodes", "ways"))
+
+
+def nodes_within_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Street nodes within a kilometre's walk of each bus stop."""
+    nodes, ways = _clean_map(spark, folder, "nodes", "ways")
+    return roads.nodes_within_distance(nodes, ways, nodes.where("highway = 'bus_stop'"), metres=1000)

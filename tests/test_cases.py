@@ -136,10 +136,10 @@ def test_later_copy_wins_and_polylines_keep_their_length(spark):
 
 def test_junction_layers_statuses(spark):
     m = (Map().node(1, lat=1.5, lon=2.25).node(2, lat=3, lon=4).node(3, lat=0.0001, lon=-7)
-         .way(10, [1, 2]).way(11, [2, 3]).way(12, [2, 77]))
+         .way(10, [1, 2]).way(11, [2, 3]).way(12, [2, 77])._add("way", 13))
     requests = spark.createDataFrame(
         [(1, 2, [11, 10, 11], "P", "W"), (2, 1, [404], "P", "W"), (3, 3, [10], "P", "W"),
-         (4, 2, [12], "P", "W")],
+         (4, 2, [12], "P", "W"), (5, 2, [13], "P", "W"), (6, 1, [13, 10], "P", "W")],
         "request_id bigint, node_id bigint, way_ids array<bigint>, point_var string, "
         "ways_var string")
     out = {r.request_id: (r.status, r.layer)
@@ -147,8 +147,10 @@ def test_junction_layers_statuses(spark):
     assert out[2] == ("no_ways", None)
     assert out[3] == ("junction_off_ways", None)
     assert out[4] == ("missing_node", None)
-    assert out[1] == ("ok", "var P = [3.0,4.0]\nvar W = [\n   [[3.0,4.0],[0.0001,-7.0]],\n"
-                            "   [[1.5,2.25],[3.0,4.0]]\n]")
+    assert out[1] == ("ok", "var P = [3.0,4.0]\nvar W = [\n   [[1.5,2.25],[3.0,4.0]],\n"
+                            "   [[3.0,4.0],[0.0001,-7.0]]\n]")
+    assert out[5] == ("junction_off_ways", None)  # a way without node list has no nodes
+    assert out[6] == ("ok", "var P = [1.5,2.25]\nvar W = [\n   [[1.5,2.25],[3.0,4.0]],\n   []\n]")
 
 
 def test_number_formats(spark):
