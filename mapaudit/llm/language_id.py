@@ -2,26 +2,28 @@
 
 Text: the likelihood of the page's letter trigrams under each language, learned from
 documents of known language. Markup: the language the page declares. Address: the
-host name, in a hierarchy of all pages, top-level suffix, registered domain and host.
+host name, in a hierarchy of all pages, top-level suffix, the last two parts of the name
+(for most names the registered domain) and host.
 How often each level turned out to be in a language, by text and markup, is counted by
 grouped aggregation; a level with few pages leans on the level above it. The page's
 verdict is the language with the highest posterior probability.
 
 Defined results: a missing page, declaration or address adds no evidence; with none
 at all the prior over all pages decides; without documents to learn from, languages
-are null.
+are null. Of equally likely languages, the first by name is taken.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapaudit.llm.markup import blocks
 from mapaudit.llm.text import LOWER_ASCII, texts
 
 TRIGRAMS = 1 << 14
@@ -32,7 +34,6 @@ DECLARED_RIGHT = 0.9
 #: Pages a level of the address needs to count as much as the level above it.
 SMOOTHING = 5.0
 
-_HIDDEN = re.compile(rb"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
 _ROOT_TAG = re.compile(rb"(?i)<html[^>]*+")
 _DECLARED = re.compile(rb"""(?i)\slang\s*=\s*["']?([a-z]{2,3})\b""")
 _LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
@@ -46,6 +47,11 @@ def trigram_counts(text: bytes) -> np.ndarray:
     return np.bincount(mixed % TRIGRAMS, minlength=TRIGRAMS)
 
 
+def own_text(html: bytes) -> bytes:
+    """What the page says itself, without menus, adverts and the like, in time that grows with its length."""
+    return " ".join(block.text for block in blocks(html.decode(errors="replace")) if not block.furniture).encode()
+
+
 def declared_language(html: bytes) -> str | None:
     """The language in the page's first <html> tag that names one, wherever it is."""
     found = next(filter(None, (_DECLARED.search(tag[0]) for tag in _ROOT_TAG.finditer(html))), None)
@@ -76,6 +82,11 @@ def language_likelihoods(docs: DataFrame, text_column: str = "text",
     return languages, np.log(table / table.sum(axis=1, keepdims=True))
 
 
+def _leaning(pages: Column) -> Callable[[Column, Column], Column]:
+    """A language's share of a level's pages, smoothed with its share in the level above."""
+    return lambda of_language, above: (of_language + SMOOTHING * above) / (pages + SMOOTHING)
+
+
 def identify(pages: DataFrame, docs: DataFrame, id_column: str = "page_id", url_column: str = "url",
              html_column: str = "html") -> DataFrame:
     """(id, language, probability, text_language, declared) of every page."""
@@ -87,7 +98,7 @@ def identify(pages: DataFrame, docs: DataFrame, id_column: str = "page_id", url_
         scores, declared = [], []
         for html in texts(column):
             name = declared_language(html)
-            score = shared.value @ trigram_counts(_HIDDEN.sub(b" ", html)) * TRIGRAM_WEIGHT
+            score = shared.value @ trigram_counts(own_text(html)) * TRIGRAM_WEIGHT
             if name in languages:
                 wrong = (1 - DECLARED_RIGHT) / max(len(languages) - 1, 1)
                 score = score + np.log(np.where(np.array(languages) == name, DECLARED_RIGHT, wrong))
@@ -107,31 +118,31 @@ def identify(pages: DataFrame, docs: DataFrame, id_column: str = "page_id", url_
         return F.sum(weights[i] / total).alias(f"s{i}")
 
     levels = read.groupBy("suffix", "domain", "host").agg(
-        F.count("*").alias("n"), *map(share, range(len(languages)))).persist()
-    sums = [F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(languages))]]
-
-    def smoothed(level: DataFrame, keys: list[str], above: list) -> DataFrame:
-        """Each language's share of a level's pages, leaning on the level above."""
-        shares = [((F.col(f"s{i}") + SMOOTHING * above[i]) / (F.col("n") + SMOOTHING)).alias(f"p{i}")
-                  for i in range(len(languages))]
-        return level.select(*keys, *shares)
-
-    even = [F.lit(1.0 / max(len(languages), 1))] * len(languages)
-    everywhere = smoothed(levels.agg(*sums), [], even).first()
-    prior = smoothed(levels.groupBy("suffix").agg(*sums), ["suffix"], list(map(F.lit, everywhere)))
-    names = [f"p{i}" for i in range(len(languages))]
-    for keys in (["suffix", "domain"], ["suffix", "domain", "host"]):
-        level = levels.groupBy(*keys).agg(*sums).join(prior, keys[:-1])
-        prior = smoothed(level, keys, list(map(F.col, names)))
-    prior = prior.select("host", F.array(*names).cast("array<double>").alias("prior")).checkpoint()
-    levels.unpersist()
-    posterior = F.zip_with("evidence", "prior", lambda e, p: F.exp(e) * p)
+        F.count("*").alias("n"), *map(share, range(len(languages)))).checkpoint()
+
+    def sums(keys: list[str]) -> DataFrame:
+        """Pages of a level and their shares of each language, as a struct named after the level."""
+        shares = F.array(*[F.sum(f"s{i}") for i in range(len(languages))]).cast("array<double>")
+        return levels.groupBy(*keys).agg(F.struct(F.sum("n").alias("n"), shares.alias("shares")).alias(f"of_{len(keys)}"))
+
+    keys = ["suffix", "domain", "host"]
+    hosts = sums(keys).join(sums(keys[:2]), keys[:2]).join(sums(keys[:1]), keys[:1])
+    everywhere = sums([]).first()[0]
+    hosts = hosts.select("host", "of_3", "of_2", "of_1", F.struct(
+        F.lit(everywhere.n).alias("n"), F.array(*map(F.lit, everywhere.shares or [])).cast("array<double>").alias("shares")).alias("of_0"))
+    own = F.transform(weights, lambda weight: weight / total)
+    prior = F.array(*[F.lit(1.0 / max(len(languages), 1))] * len(languages)).cast("array<double>")
+    for level in map(F.col, ("of_0", "of_1", "of_2", "of_3")):
+        # A page must not vouch for itself, so its own share is taken out; a level leans on the one above.
+        others = F.zip_with(level["shares"], own, lambda all_pages, page: F.greatest(all_pages - page, F.lit(0.0)))
+        prior = F.zip_with(others, prior, _leaning(level["n"] - 1))
+    posterior = F.zip_with("evidence", prior, lambda e, p: F.exp(e) * p)
     named = F.array(*map(F.lit, languages)).cast("array<string>")
 
     def best(column: str):
         return F.get(named, (F.array_position(column, F.array_max(column)) - 1).cast("int"))
 
-    return (read.join(prior, "host").withColumn("posterior", posterior)
+    return (read.join(hosts, "host").withColumn("posterior", posterior)
             .select("id", best("posterior").alias("language"),
                     (F.array_max("posterior") / F.aggregate("posterior", F.lit(0.0), lambda a, b: a + b))
                     .alias("probability"), best("evidence").alias("text_language"), "declared"))

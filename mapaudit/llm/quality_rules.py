@@ -58,7 +58,11 @@ class LanguageReferences:
 
 def language_references(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
                         common_share: float = 0.002) -> LanguageReferences:
-    """Histograms of each language, summed over all its documents."""
+    """Histograms of each language, summed over all its documents.
+
+    A language without words as common as `common_share`, such as one written without spaces,
+    has all its words in the bin of rare ones, so its texts are told by character classes.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}
@@ -92,14 +96,14 @@ def language_references(docs: DataFrame, text_column: str = "text", language_col
            .where(~F.col("is_word") | (F.col("n") >= F.col("total") * common_share))
            .collect())  # at most 1 / common_share words and 8 classes a language
     bins.unpersist()
-    languages = sorted({row.lang for row in top if row.is_word})
+    languages = sorted({row.lang for row in top})
     words = {w: i for i, w in enumerate(sorted({row.bin[1:] for row in top if row.is_word}))}
     classes = np.zeros((len(languages), N_CLASSES))
     shares = np.zeros((len(languages), len(words) + 1))
     for row in top:
-        if row.lang in languages and row.is_word:
+        if row.is_word:
             shares[languages.index(row.lang), words[row.bin[1:]]] = row.n / row.total
-        elif row.lang in languages:
+        else:
             classes[languages.index(row.lang), int(row.bin[1:])] = row.n / max(row.total, 1)
     shares[:, -1] = 1 - shares[:, :-1].sum(axis=1)
     return LanguageReferences(languages, classes, words, shares)

@@ -3,18 +3,20 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mapaudit.llm import (bpe, chat, decontamination, language_id, line_dedup, quality_classifier,
                           quality_rules, simhash, substring_dedup, token_store)
-from mapaudit.llm.components import connected_components
 from mapaudit.llm.text import per_worker
+from mapaudit.operators.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, row string, bits int"
 # Pieces of made-up texts: odd white space, control strings, other alphabets.
@@ -98,6 +100,39 @@ def test_quality_rules_counts_and_verdict(spark):
     assert quality_rules.repeated_words(b"a b c d e x a b c d e y".split()) == 10
 
 
+def test_quality_rules_judge_languages_without_spaces(spark):
+    rng = random.Random(13)
+
+    def text():  # made-up characters in sentences, of which none recurs
+        return " ".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randint(5, 12))) for _ in range(120))
+    docs = docs_of(spark, [text() for _ in range(60)] + ["#$%& @@!! " * 5 + " ".join(str(n) * 3 + "#%" for n in range(200))])
+    english = docs_of(spark, [" ".join(rng.choices(["the", "of", "and", "tree", "cloud"], k=200))] * 5)
+    references = quality_rules.language_references(docs.where("doc_id < 60").withColumn("lang", F.lit("zh")).union(english))
+    kept = [r.r.kept for r in docs.select("doc_id", quality_rules.apply_rules(references, "text").alias("r")).orderBy("doc_id").collect()]
+    assert kept == [True] * 60 + [False]
+
+
+def test_pages_of_unclosed_markup_are_read_in_seconds():
+    for piece in (b"<script>", b"<!--", b"<nav>", b"<a '"):
+        start = time.monotonic()
+        language_id.own_text(piece * (5_000_000 // len(piece)))
+        assert time.monotonic() - start < 60
+
+
+def test_a_page_does_not_vouch_for_its_own_language(spark):
+    docs = spark.createDataFrame([(1, "the house and the tree", "en"), (2, "das haus und der baum", "de")], "doc_id int, text string, lang string")
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>the house and the tree"), (2, "http://b.other/", None)],
+                                  "page_id int, url string, html string")
+    found = {r.id: r for r in language_id.identify(pages, docs).collect()}
+    # Page 1 sees half of page 2, which has no evidence, and that is even between the languages.
+    assert found[1].language == "en" and found[2].language == "en" and found[2].probability > 0.5
+    alone = language_id.identify(pages.where("page_id = 2"), docs).first()
+    assert (alone.language, alone.probability) == ("de", 0.5)  # a tie goes to the first name
+    assert language_id.identify(pages.where("false"), docs).collect() == []
+    unknown = language_id.identify(pages.union(pages), docs.where("false")).collect()
+    assert [r.language for r in unknown] == [None] * 4
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(4)
 
