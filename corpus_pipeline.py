@@ -32,13 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows are compared one by one, so rows that share an id but not their text are separate.
     """
-    docs = docs.withColumn("row", F.monotonically_increasing_id()).checkpoint()  # row numbers that stay
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"), "row").select(F.col("id").alias("row"), "component")
-    first = (docs.select("row", "doc_id").join(groups, "row")
+    # The documents' own columns stay apart from those added here, whatever their names.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()  # row numbers that stay
+    groups = (simhash.near_duplicates(rows.where("doc.doc_id is not null").select("row", "doc.text"), "row")
+              .select(F.col("id").alias("row"), "component"))
+    first = (rows.select("row", "doc.doc_id").join(groups, "row")
              .groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
              .select(F.col("first.row").alias("kept")))
-    return (docs.join(first, docs.row == first.kept, "left").where("doc_id is null or kept is not null")
-            .drop("row", "kept"))
+    return (rows.join(first, rows.row == first.kept, "left").where("doc.doc_id is null or kept is not null")
+            .select("doc.*"))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
