@@ -25,7 +25,9 @@ def in_shards(docs: DataFrame, id_column: str, text_column: str,
     row = [F.struct(*[name for name in docs.columns if name != text_column]).alias("row")] if whole_rows else []
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"),
                        F.col(text_column).alias("text"), *row)
-    shard = F.pmod(F.xxhash64("id"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
+    # Documents without id are spread by their text.
+    place = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text")))
+    shard = F.pmod(place, F.lit(size // SHARD_BYTES + 1)).alias("shard")
     return docs.select(shard, F.lit(None).cast("bigint").alias("key"), "id", "text",
                        *(["row"] if whole_rows else []))
 

@@ -6,10 +6,10 @@ document with a smaller id. The work is done in shards of documents:
 1. From every window, the phrase of `PHRASE` words with the lowest hash is chosen.
    Equal windows choose equal phrases, and neighbouring windows mostly share one.
    Phrases that are confirmed to occur in several documents go to the shards that
-   have them.
-2. Each shard compiles the first words of its confirmed phrases into an
-   Aho-Corasick automaton and streams its documents through it; hashes confirm the
-   rest of each phrase. The windows whose phrase is found are hashed, and the smallest id of every such window is looked up over all shards.
+   have them, as the place of one occurrence.
+2. Each shard compiles its confirmed phrases into an Aho-Corasick automaton and
+   streams its documents through it. The windows whose phrase the automaton finds
+   are hashed, and the smallest id of every such window is looked up over all shards.
 3. Each shard removes the windows that belong to a smaller id.
 
 A shard hands on one row for each phrase or window, however many of its documents
@@ -23,10 +23,12 @@ are and claim nothing; rows with equal ids remove nothing from one another.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +36,11 @@ from pyspark.sql import functions as F
 from mapaudit.llm.shards import each_shard, in_shards, with_keys
 from mapaudit.llm.text import texts as documents
 
-PHRASE = 20
-#: Leading words of a phrase that the automaton looks for; hashes confirm the rest.
-SOUGHT_WORDS = 5
+PHRASE = 12
+#: Bytes of text that are cut into words at a time before documents are in shards.
+GROUP_BYTES = 1_000_000
+#: Stands between the words of two texts; no word holds white space.
+_BORDER = b"\n"
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -58,24 +62,6 @@ def _power(exponent: int) -> np.uint64:
     return np.uint64(pow(int(_BASE), exponent, 1 << 64))
 
 
-class Windows:
-    """Hashes of a text's windows and, for each window, the place of its phrase."""
-
-    def __init__(self, text: bytes, window: int):
-        self.words = text.split()
-        self.count = max(0, len(self.words) - window + 1)
-        if not self.count:
-            return
-        digest = xxhash.xxh64_intdigest
-        codes = np.fromiter(map(digest, self.words), np.uint64, len(self.words))
-        self.hashes = _rolled(codes, window).view(np.int64)
-        phrases = _rolled(codes, PHRASE)
-        self.phrases = phrases.view(np.int64)
-        order = phrases ^ (phrases >> np.uint64(31))
-        order = order * np.uint64(0xBF58476D1CE4E5B9)
-        self.phrase_at = _lowest(order, window - PHRASE + 1)
-
-
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """For every run of `width` values the place of the lowest, the first among equals."""
     places, reach = np.arange(len(values)), 1
@@ -87,99 +73,144 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def _locate(words: list[bytes], automaton: ahocorasick.Automaton) -> np.ndarray:
-    """Which words begin an occurrence of a phrase of the automaton."""
-    found = np.zeros(len(words), bool)
-    # One character for each byte, and a space before every word.
-    line = b" ".join([b"", *words, b""]).decode("latin-1")
-    begins = np.cumsum([0, *(len(word) + 1 for word in words)])
-    at = [end - length + 1 for end, length in automaton.iter(line)]
-    found[np.searchsorted(begins, np.array(at, np.int64))] = True
-    return found
+class Words:
+    """The words of many texts in one list, so that numpy handles all texts at once."""
+
+    def __init__(self, texts: Iterator[bytes]):
+        self.words: list[bytes] = []
+        begins, ends = [], []
+        for text in texts:
+            begins.append(len(self.words))
+            self.words += text.split()
+            ends.append(len(self.words))
+            self.words.append(_BORDER)
+        self.begins, self.ends = np.array(begins, np.int64), np.array(ends, np.int64)
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that holds each place."""
+        return np.searchsorted(self.begins, places, "right") - 1
+
+    def hash_windows(self, window: int) -> None:
+        """Sets the first word, hash and chosen phrase of every window that lies in one text."""
+        left = np.repeat(self.ends, self.ends - self.begins + 1) - np.arange(len(self.words))
+        self.starts = np.flatnonzero(left >= window)
+        if not len(self.starts):
+            self.hashes = self.phrase_at = self.phrases = self.starts
+            return
+        codes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
+        self.hashes = _rolled(codes, window)[self.starts].view(np.int64)
+        phrases = _rolled(codes, PHRASE)
+        self.phrases = phrases.view(np.int64)
+        order = (phrases ^ (phrases >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        self.phrase_at = _lowest(order, window - PHRASE + 1)[self.starts]
+
+    def occurrences(self, phrases: set[bytes]) -> np.ndarray:
+        """Which words begin one of the phrases, found by an automaton of them all."""
+        automaton = ahocorasick.Automaton()
+        for phrase in phrases:  # one character for each byte, and a space at either end
+            automaton.add_word(phrase.decode("latin-1"), len(phrase))
+        found = np.zeros(len(self.words), bool)
+        if len(automaton):
+            automaton.make_automaton()
+            line = b" ".join([b"", *self.words, b""]).decode("latin-1")
+            at = np.array([end - length + 1 for end, length in automaton.iter(line)], np.int64)
+            begins = np.cumsum(np.fromiter(map(len, self.words), np.int64, len(self.words)) + 1)
+            found[np.searchsorted(begins, at, "right")] = True
+        return found
+
+    def phrase(self, place: int) -> bytes:
+        return b" ".join([b"", *self.words[place:place + PHRASE], b""])
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in groups with about `GROUP_BYTES` of text (column `text`)."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(size // GROUP_BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(size)]):
+        yield batch.slice(start, end - start)
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     window: int = 50) -> DataFrame:
     """Documents without repeated passages: (id, text, n_words, n_removed).
 
-    The text is the words that stay, joined by single spaces.
+    The text is the words that stay, joined by single spaces. A window has at least
+    `PHRASE` words.
     """
     docs = in_shards(docs, id_column, text_column)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, value in enumerate(batch.column(2).cast(pa.large_binary())):
-                found = Windows(value.as_py() or b"", window)
-                if found.count:
-                    keys = np.unique(found.phrases[np.unique(found.phrase_at)])
-                    same = pa.array(np.full(len(keys), place))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(same), pa.array(keys), batch.column(1).take(same)],
-                        names=["shard", "key", "id"])
+            for group in _groups(batch):
+                found = Words(documents(group["text"]))
+                found.hash_windows(window)
+                at = np.unique(found.phrase_at)
+                owner = found.owners(at)
+                rows = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [group["shard"].take(rows), pa.array(found.phrases[at]), group["id"].take(rows),
+                     pa.array(at - found.begins[owner])], names=["shard", "key", "id", "at"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shard in each_shard(batches):
-            texts = list(zip(shard["id"].to_pylist(), documents(shard["text"])))
-            confirmed = np.unique(keys["key"].to_numpy())
-            automaton = ahocorasick.Automaton()
-            found = [(doc_id, Windows(text, window)) for doc_id, text in texts
-                     if doc_id is not None and len(confirmed)]
-            found = [(doc_id, text) for doc_id, text in found if text.count]
-            for _, text in found:
-                places = np.unique(text.phrase_at)
-                for at in places[np.isin(text.phrases[places], confirmed)].tolist():
-                    phrase = b" ".join([b"", *text.words[at:at + SOUGHT_WORDS], b""]).decode("latin-1")
-                    automaton.add_word(phrase, len(phrase))
-            if not len(automaton):
+            shard = shard.filter(pc.is_valid(shard["id"]))
+            if not len(keys) or not len(shard):
                 continue
-            automaton.make_automaton()
-            hashes, ids = [], []
-            for doc_id, text in found:
-                at = np.flatnonzero(_locate(text.words, automaton)[:len(text.phrases)])
-                known = np.zeros(len(text.phrases), bool)
-                known[at[np.isin(text.phrases[at], confirmed)]] = True
-                hit = np.unique(text.hashes[known[text.phrase_at]])
-                hashes.append(hit)
-                ids.append(np.full(len(hit), doc_id))
-            hashes, ids = np.concatenate(hashes), np.concatenate(ids)
+            found = Words(text for chunk in shard["text"].chunks for text in documents(chunk))
+            ids = shard["id"].to_numpy()
+            by_id = np.argsort(ids, kind="stable")
+            # Rows with equal ids all offer the phrase at the place: one of them is meant.
+            first, last = (np.searchsorted(ids[by_id], keys["id"].to_numpy(), side) for side in ("left", "right"))
+            confirmed = {found.phrase(found.begins[row] + at)
+                         for low, high, at in zip(first.tolist(), last.tolist(), keys["key"].to_pylist())
+                         for row in by_id[low:high] if found.begins[row] + at + PHRASE <= found.ends[row]}
+            known = found.occurrences(confirmed)
+            found.hash_windows(window)
+            hit = known[found.phrase_at]
+            hashes, ids = found.hashes[hit], ids[found.owners(found.starts[hit])]
             order = np.lexsort((ids, hashes))
             hashes, ids = hashes[order], ids[order]
             first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1))
-            last = np.append(first[1:], len(hashes)) - 1
-            number = shard["shard"][0].as_py()
-            low, high = ids[first], ids[last]
+            low, high = ids[first], ids[np.append(first[1:], len(hashes))[:len(first)] - 1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), number)), pa.array(hashes[first]), pa.array(low),
+                [pa.array(np.full(len(first), shard["shard"][0].as_py())), pa.array(hashes[first]), pa.array(low),
                  pa.array(high, mask=high == low)], names=["shard", "key", "low", "high"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shard in each_shard(batches):
-            texts = list(zip(shard["id"].to_pylist(), documents(shard["text"])))
-            hashes, owners = keys["key"].to_numpy(), keys["id"].to_numpy()
-            order = np.argsort(hashes)
-            hashes, owners = hashes[order], owners[order]
-            for doc_id, text in texts:
-                found = Windows(text, window)
-                removed = np.zeros(len(found.words) + 1, np.int64)
-                if found.count and len(hashes) and doc_id is not None:
-                    at = np.minimum(np.searchsorted(hashes, found.hashes), len(hashes) - 1)
-                    starts = np.flatnonzero((hashes[at] == found.hashes) & (owners[at] < doc_id))
-                    np.add.at(removed, starts, 1)
-                    np.add.at(removed, starts + window, -1)
-                gone = np.cumsum(removed)[:-1] > 0
-                kept = b" ".join(word for word, out in zip(found.words, gone.tolist()) if not out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id], pa.int64()), pa.array([kept.decode()]),
-                     pa.array([len(found.words)]), pa.array([int(gone.sum())])],
-                    names=["id", "text", "n_words", "n_removed"])
+            found = Words(text for chunk in shard["text"].chunks for text in documents(chunk))
+            gone = np.zeros(len(found.words) + 1, np.int64)
+            if len(keys):
+                hashes, owners = keys["key"].to_numpy(), keys["id"].to_numpy()
+                order = np.argsort(hashes)
+                hashes, owners = hashes[order], owners[order]
+                found.hash_windows(window)
+                at = np.minimum(np.searchsorted(hashes, found.hashes), len(hashes) - 1)
+                # Documents without id are before all others, so nothing is taken from them.
+                ids = pc.fill_null(shard["id"], np.iinfo(np.int64).min).to_numpy()
+                later = owners[at] < ids[found.owners(found.starts)]
+                starts = found.starts[later & (hashes[at] == found.hashes)]
+                gone[starts] += 1
+                gone[starts + window] -= 1
+            stays = np.cumsum(gone)[:-1] <= 0
+            n_kept = np.concatenate(([0], np.cumsum(stays)))
+            n_kept = n_kept[found.ends] - n_kept[found.begins]
+            n_words = found.ends - found.begins
+            kept = [b" ".join(compress(found.words[begin:end], stays[begin:end].tolist()) if removed
+                              else found.words[begin:end])
+                    for begin, end, removed in zip(found.begins, found.ends, n_words - n_kept)]
+            yield from pa.table({"id": shard["id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
+                                 "n_words": n_words, "n_removed": n_words - n_kept}).to_batches()
 
     over_key = Window.partitionBy("key")
+    # `first` takes both columns of a place from the same row; any occurrence in the shard will do.
     confirmed = (docs.where("id is not null").select("shard", "id", "text")
-                 .mapInArrow(phrases, "shard bigint, key bigint, id bigint")
-                 .groupBy("key", "shard").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                 .mapInArrow(phrases, "shard bigint, key bigint, id bigint, at bigint")
+                 .groupBy("key", "shard").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                              F.first("id").alias("id"), F.first("at").alias("at"))
                  .withColumn("lowest", F.min("low").over(over_key))
                  .withColumn("highest", F.max("high").over(over_key))
-                 .where("lowest < highest").withColumn("id", F.lit(None).cast("bigint")))
+                 .where("lowest < highest").select("shard", F.col("at").alias("key"), "id"))
     owned = (with_keys(docs, confirmed)
              .mapInArrow(windows, "shard bigint, key bigint, low bigint, high bigint")
              .withColumn("id", F.min("low").over(over_key)).where("id < coalesce(high, low)"))

@@ -258,6 +258,22 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     assert sum(r.n_removed for r in found.values()) > 500
 
 
+def test_repeated_passages_with_missing_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr("mapaudit.llm.shards.SHARD_BYTES", 1000)
+    passage = " ".join(f"p{i}" for i in range(60))
+    ids = [None, None, 5, 5, 7, None, 8]
+    rows = [(i, f"{c} {passage} {c}", c) for i, c in zip(ids, "abcdefg")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, id string")
+    found = sorted((r.text[0], r.id, r.n_removed) for r in substring_dedup.remove_repeated(docs).collect())
+    assert found == [(c, i, 60 if i in (7, 8) else 0) for i, c in zip(ids, "abcdefg")]
+
+
+def test_automaton_finds_phrases_within_one_text_only():
+    words = substring_dedup.Words(iter([b"x " * 12, b"a b c", b"", b"d e " + b"x " * 13]))
+    found = words.occurrences({b" x" * 12 + b" ", b" b c d "})
+    assert np.flatnonzero(found).tolist() == [0, 20, 21]
+
+
 def test_codes_give_any_token():
     rng = np.random.default_rng(0)
     for size in (0, 1, 512, 513, 3000):
