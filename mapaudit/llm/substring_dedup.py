@@ -14,6 +14,7 @@ document with a smaller id. The work is done in shards of documents:
 
 A shard hands on one row for each phrase or window, however many of its documents
 repeat it, so a passage that a third of all documents share costs a row a shard.
+Steps 2 and 3 read the same shuffled documents.
 Windows are compared by 64-bit hashes of their words.
 
 Defined results: a null text has no words; documents without id are kept as they
@@ -33,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapaudit.llm.shards import each_shard, in_shards, with_keys
+from mapaudit.llm.shards import in_shards
 from mapaudit.llm.text import texts as documents
 
 PHRASE = 12
@@ -122,6 +123,10 @@ class Words:
         return b" ".join([b"", *self.words[place:place + PHRASE], b""])
 
 
+def _words_of(shard: pa.Table) -> Words:
+    return Words(text for chunk in shard["text"].chunks for text in documents(chunk))
+
+
 def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in groups with about `GROUP_BYTES` of text (column `text`)."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -137,7 +142,7 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
     The text is the words that stay, joined by single spaces. A window has at least
     `PHRASE` words.
     """
-    docs = in_shards(docs, id_column, text_column)
+    docs = in_shards(docs, id_column, text_column).select("shard", "id", "text")
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,67 +156,67 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     [group["shard"].take(rows), pa.array(found.phrases[at]), group["id"].take(rows),
                      pa.array(at - found.begins[owner])], names=["shard", "key", "id", "at"])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, shard in each_shard(batches):
-            shard = shard.filter(pc.is_valid(shard["id"]))
-            if not len(keys) or not len(shard):
-                continue
-            found = Words(text for chunk in shard["text"].chunks for text in documents(chunk))
-            ids = shard["id"].to_numpy()
-            by_id = np.argsort(ids, kind="stable")
-            # Rows with equal ids all offer the phrase at the place: one of them is meant.
-            first, last = (np.searchsorted(ids[by_id], keys["id"].to_numpy(), side) for side in ("left", "right"))
-            confirmed = {found.phrase(found.begins[row] + at)
-                         for low, high, at in zip(first.tolist(), last.tolist(), keys["key"].to_pylist())
-                         for row in by_id[low:high] if found.begins[row] + at + PHRASE <= found.ends[row]}
-            known = found.occurrences(confirmed)
+    def windows(shard: pa.Table, places: pa.Table) -> pa.Table:
+        if not len(places):
+            return pa.table({name: pa.array([], pa.int64()) for name in ("shard", "key", "low", "high")})
+        shard = shard.filter(pc.is_valid(shard["id"]))
+        found = _words_of(shard)
+        ids = shard["id"].to_numpy()
+        by_id = np.argsort(ids, kind="stable")
+        # Rows with equal ids all offer the phrase at the place: one of them is meant.
+        first, last = (np.searchsorted(ids[by_id], places["id"].to_numpy(), side) for side in ("left", "right"))
+        confirmed = {found.phrase(found.begins[row] + at)
+                     for low, high, at in zip(first.tolist(), last.tolist(), places["at"].to_pylist())
+                     for row in by_id[low:high] if found.begins[row] + at + PHRASE <= found.ends[row]}
+        known = found.occurrences(confirmed)
+        found.hash_windows(window)
+        hit = known[found.phrase_at]
+        hashes, ids = found.hashes[hit], ids[found.owners(found.starts[hit])]
+        order = np.lexsort((ids, hashes))
+        hashes, ids = hashes[order], ids[order]
+        first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1))
+        low, high = ids[first], ids[np.append(first[1:], len(hashes))[:len(first)] - 1]
+        return pa.table({"shard": np.full(len(first), shard["shard"][0].as_py()), "key": hashes[first],
+                         "low": low, "high": pa.array(high, mask=high == low)})
+
+    def cut(shard: pa.Table, owned: pa.Table) -> pa.Table:
+        found = _words_of(shard)
+        gone = np.zeros(len(found.words) + 1, np.int64)
+        if len(owned):
+            hashes, owners = owned["key"].to_numpy(), owned["id"].to_numpy()
+            order = np.argsort(hashes)
+            hashes, owners = hashes[order], owners[order]
             found.hash_windows(window)
-            hit = known[found.phrase_at]
-            hashes, ids = found.hashes[hit], ids[found.owners(found.starts[hit])]
-            order = np.lexsort((ids, hashes))
-            hashes, ids = hashes[order], ids[order]
-            first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1))
-            low, high = ids[first], ids[np.append(first[1:], len(hashes))[:len(first)] - 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), shard["shard"][0].as_py())), pa.array(hashes[first]), pa.array(low),
-                 pa.array(high, mask=high == low)], names=["shard", "key", "low", "high"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, shard in each_shard(batches):
-            found = Words(text for chunk in shard["text"].chunks for text in documents(chunk))
-            gone = np.zeros(len(found.words) + 1, np.int64)
-            if len(keys):
-                hashes, owners = keys["key"].to_numpy(), keys["id"].to_numpy()
-                order = np.argsort(hashes)
-                hashes, owners = hashes[order], owners[order]
-                found.hash_windows(window)
-                at = np.minimum(np.searchsorted(hashes, found.hashes), len(hashes) - 1)
-                # Documents without id are before all others, so nothing is taken from them.
-                ids = pc.fill_null(shard["id"], np.iinfo(np.int64).min).to_numpy()
-                later = owners[at] < ids[found.owners(found.starts)]
-                starts = found.starts[later & (hashes[at] == found.hashes)]
-                gone[starts] += 1
-                gone[starts + window] -= 1
-            stays = np.cumsum(gone)[:-1] <= 0
-            n_kept = np.concatenate(([0], np.cumsum(stays)))
-            n_kept = n_kept[found.ends] - n_kept[found.begins]
-            n_words = found.ends - found.begins
-            kept = [b" ".join(compress(found.words[begin:end], stays[begin:end].tolist()) if removed
-                              else found.words[begin:end])
-                    for begin, end, removed in zip(found.begins, found.ends, n_words - n_kept)]
-            yield from pa.table({"id": shard["id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
-                                 "n_words": n_words, "n_removed": n_words - n_kept}).to_batches()
+            at = np.minimum(np.searchsorted(hashes, found.hashes), len(hashes) - 1)
+            # Documents without id are before all others, so nothing is taken from them.
+            ids = pc.fill_null(shard["id"], np.iinfo(np.int64).min).to_numpy()
+            later = owners[at] < ids[found.owners(found.starts)]
+            starts = found.starts[later & (hashes[at] == found.hashes)]
+            gone[starts] += 1
+            gone[starts + window] -= 1
+        stays = np.cumsum(gone)[:-1] <= 0
+        n_kept = np.concatenate(([0], np.cumsum(stays)))
+        n_kept = n_kept[found.ends] - n_kept[found.begins]
+        n_words = found.ends - found.begins
+        kept = [b" ".join(compress(found.words[begin:end], stays[begin:end].tolist()) if removed
+                          else found.words[begin:end])
+                for begin, end, removed in zip(found.begins, found.ends, n_words - n_kept)]
+        return pa.table({"id": shard["id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
+                         "n_words": n_words, "n_removed": n_words - n_kept})
 
     over_key = Window.partitionBy("key")
     # `first` takes both columns of a place from the same row; any occurrence in the shard will do.
-    confirmed = (docs.where("id is not null").select("shard", "id", "text")
+    confirmed = (docs.where("id is not null")
                  .mapInArrow(phrases, "shard bigint, key bigint, id bigint, at bigint")
                  .groupBy("key", "shard").agg(F.min("id").alias("low"), F.max("id").alias("high"),
                                               F.first("id").alias("id"), F.first("at").alias("at"))
                  .withColumn("lowest", F.min("low").over(over_key))
                  .withColumn("highest", F.max("high").over(over_key))
-                 .where("lowest < highest").select("shard", F.col("at").alias("key"), "id"))
-    owned = (with_keys(docs, confirmed)
-             .mapInArrow(windows, "shard bigint, key bigint, low bigint, high bigint")
-             .withColumn("id", F.min("low").over(over_key)).where("id < coalesce(high, low)"))
-    return with_keys(docs, owned).mapInArrow(cut, "id bigint, text string, n_words bigint, n_removed bigint")
+                 .where("lowest < highest").select("shard", "id", "at"))
+    shards = docs.groupBy("shard")
+    owned = (shards.cogroup(confirmed.groupBy("shard"))
+             .applyInArrow(windows, "shard bigint, key bigint, low bigint, high bigint")
+             .withColumn("id", F.min("low").over(over_key)).where("id < coalesce(high, low)")
+             .select("shard", "key", "id"))
+    return (shards.cogroup(owned.groupBy("shard"))
+            .applyInArrow(cut, "id bigint, text string, n_words bigint, n_removed bigint"))
