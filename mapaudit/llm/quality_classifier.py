@@ -8,10 +8,10 @@ fitted on further labelled texts turns that difference into the probability of
 the label "good".
 
 Training reads a bounded sample: `rows` texts of each label for the dictionaries
-and as many for the curve, at most `SAMPLE_CHARACTERS` characters of each. The
-dictionaries learn from `dictionary_pieces` pieces of a text, spread evenly over it,
-so that long texts do not outweigh the others.
-Scoring reads every text as a whole.
+and as many for the curve. The dictionaries learn from `dictionary_pieces` pieces of
+a text, spread evenly over all of it, so that long texts do not outweigh the others.
+The curve and the scores come from whole texts. Only the pieces and one number for
+each text of the curve leave the executors.
 
 Defined results: null and empty texts get the score of a size difference of zero;
 rows with a null label are not learned from; without examples of both labels
@@ -20,6 +20,7 @@ every text gets the share of good labels (1.0 if there are no labels at all).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,6 @@ from mapaudit.llm.text import per_worker, texts
 
 PIECE = 1024
 DICTIONARY_BYTES = 32_000
-SAMPLE_CHARACTERS = 50_000
 LEVEL = 3
 
 
@@ -40,11 +40,13 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[i:i + PIECE] for i in range(0, len(text), PIECE)]
 
 
-def _dictionary(examples: list[bytes], pieces_per_text: int) -> bytes:
-    pieces = []
-    for found in map(_pieces, examples):
-        n = min(len(found), pieces_per_text)
-        pieces += [found[i * len(found) // n] for i in range(n)]
+def _spread_pieces(text: bytes, most: int) -> list[bytes]:
+    found = _pieces(text)
+    n = min(len(found), most)
+    return [found[i * len(found) // n] for i in range(n)]
+
+
+def _dictionary(pieces: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # too few examples to train on: they are the dictionary
@@ -113,19 +115,30 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     order = F.xxhash64("id")
     chosen = [labels.where(F.col("label") == label).orderBy(order, "id").limit(2 * rows)
               for label in (0, 1)]
-    text = F.substring(F.col(text_column), 1, SAMPLE_CHARACTERS)
-    sample = (docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    sample = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
               .join(F.broadcast(chosen[0].union(chosen[1])), "id")  # at most 4 * rows ids
-              .orderBy(order, "text").select("label", "text").collect())
-    by_label = {label: [(t or "").encode() for found, t in sample if found == label]
-                for label in (0, 1)}
+              .select("label", order.alias("place"), "text").checkpoint())
+
+    @F.arrow_udf("array<binary>")
+    def pieces(column: pa.Array) -> pa.Array:
+        return pa.array([_spread_pieces(text, dictionary_pieces) for text in texts(column)], pa.list_(pa.binary()))
+
+    examples = sorted((row.place, [bytes(piece) for piece in row.pieces], row.label) for row in
+                      sample.select("label", "place", pieces("text").alias("pieces")).collect())
+    by_label = {label: [row for row in examples if row[2] == label] for label in (0, 1)}
     if not all(by_label.values()):
         return QualityModel(b"", b"", 0.0, float(np.log((counts[1] + 1) / (counts[0] + 1))))
     # The curve is fitted on texts that are not in the dictionaries, if there are enough.
-    halves = {label: max(1, len(found) // 2) for label, found in by_label.items()}
-    model = QualityModel(*[_dictionary(by_label[label][:halves[label]], dictionary_pieces) for label in (1, 0)])
-    held = {label: found[halves[label]:] or found for label, found in by_label.items()}
-    x = model.differences(held[0] + held[1])
+    last = {label: found[max(1, len(found) // 2) - 1][0] for label, found in by_label.items()}
+    model = QualityModel(*[_dictionary([piece for place, found, _ in by_label[label] if place <= last[label]
+                                        for piece in found]) for label in (1, 0)])
+    difference = _measure(docs, model, QualityModel.differences, "text")
+    measured = sorted(sample.select("label", "place", difference).collect())
+    held = {}
+    for label in (0, 1):
+        own = [row for row in measured if row[0] == label]
+        held[label] = [x for _, place, x in own if place > last[label]] or [x for _, _, x in own]
+    x = np.array(held[0] + held[1])
     good = np.repeat([0.0, 1.0], [len(held[0]), len(held[1])])
     weight = np.repeat([counts[0] / total / len(held[0]), counts[1] / total / len(held[1])],
                        [len(held[0]), len(held[1])]) * len(x)
@@ -135,11 +148,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
 
 def quality_score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Column:
     """Probability (0 to 1) that a text deserves the label "good"."""
+    return _measure(docs, model, QualityModel.score, text_column)
+
+
+def _measure(docs: DataFrame, model: QualityModel, method: Callable, text_column: str) -> Column:
+    """A number for each text by a method of the model."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # two dictionaries, 64 KB
     ready = per_worker(lambda: shared.value)
 
     @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        return pa.array(ready().score(list(texts(column))), pa.float64())
+    def measure(column: pa.Array) -> pa.Array:
+        return pa.array(method(ready(), list(texts(column))), pa.float64())
 
-    return score(text_column)
+    return measure(text_column)

@@ -153,7 +153,7 @@ def test_dictionaries_learn_from_whole_texts(spark):
 
     def text(letters, n):
         return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
-    docs = docs_of(spark, [text("klmnop", 2000) + text("abcde" if i % 2 else "uvwxy", 2000) for i in range(40)])
+    docs = docs_of(spark, [text("klmnop", 9000) + text("abcde" if i % 2 else "uvwxy", 9000) for i in range(40)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
     model = quality_classifier.fit(docs, labels)
     assert b"abc" in model.good and b"uvw" in model.bad
