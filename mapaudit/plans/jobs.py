@@ -25,8 +25,8 @@ from mapaudit.operators.integrity import (decoded_node_usage, duplicate_id_count
 from mapaudit.operators.topology import junction_line, midway_junctions
 from mapaudit.plans.exports import (bbox_layer, census_report, integrity_report, log_reports,
                                     write_bbox_layer, write_new_lines)
-from mapaudit.sources.scan import (DECODED_SCHEMA, ENTITY_COLUMNS, decode_bare_files, is_framed, scan_blobs,
-                                   scan_files, scan_pbf)
+from mapaudit.sources.scan import (DECODED_SCHEMA, ENTITY_COLUMNS, damaged_file_frames, decode_bare_files,
+                                   decode_blobs, is_framed, scan_blobs, scan_files, scan_pbf)
 
 log = logging.getLogger("mapaudit")
 
@@ -217,6 +217,13 @@ def _read_section(spark: SparkSession, version: str, section: str) -> DataFrame:
             .where(F.col("section") == section))
 
 
+def _write_sections(decoded: DataFrame, target: str) -> None:
+    """Write decoded rows as a version: entities by kind, and what did not decode."""
+    section = F.when(F.col("error").isNull(), F.lit("entities")).otherwise(F.lit("quarantine"))
+    (decoded.withColumn("section", section)
+     .write.mode("errorifexists").partitionBy("section", "entity_type").parquet(target))
+
+
 def read_entity_table(spark: SparkSession, root: str) -> DataFrame:
     """The entities of the newest committed version, partitioned by kind."""
     return _read_section(spark, latest_entity_table(spark, root), "entities").select(*ENTITY_COLUMNS)
@@ -244,7 +251,42 @@ def decode_extracts_to_table(spark: SparkSession, files: DataFrame, root: str) -
     versions = _versions(spark, root, committed=False)
     number = int(versions[-1][2:]) + 1 if versions else 1
     target = f"{root.rstrip('/')}/v={number:09d}"
-    decoded = scan_files(files).withColumn(
-        "section", F.when(F.col("error").isNull(), F.lit("entities")).otherwise(F.lit("quarantine")))
-    (decoded.write.mode("errorifexists").partitionBy("section", "entity_type").parquet(target))
+    _write_sections(scan_files(files), target)
     return _read_section(spark, target, "entities").select(*ENTITY_COLUMNS)
+
+
+def recover_map_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Save what can be read of damaged framed files, and report on each file.
+
+    The entities of all intact frames are written under `root`/entities in the layout
+    of `decode_extracts_to_table`, and the damaged frames under `root`/damaged as (path,
+    offset, block_id, error). A frame whose blob does not decode costs only that frame.
+    Behind an unreadable frame header, or a frame cut off by the file's end, the rest of
+    the file is lost and counts as one damaged frame.
+
+    Returns (path, n_frames, n_damaged, n_entities, first_damage, complete) for each file:
+    its intact frames, its damaged ones, the entities saved and the byte offset of the first
+    damage. Files that are not complete have to be fetched again; empty files are such.
+    Paths are unique. No damage fails the run.
+    """
+    frames = damaged_file_frames(files)
+    places = frames.select("source", "block_id", "begin", F.col("blob").isNull().alias("lost")).checkpoint()
+    # An explicit partition count keeps adaptive execution from decoding all frames in one task.
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _write_sections(decode_blobs(frames.repartition(parallelism, "source", "block_id"), strict=False),
+                    f"{root}/entities")
+    error = F.when(F.col("lost"), "the file is lost from here on").otherwise(F.col("error"))
+    (_read_section(spark, f"{root}/entities", "quarantine").select("source", "block_id", "error")
+     .join(places, ["source", "block_id"])
+     .select(F.col("source").alias("path"), F.col("begin").alias("offset"), "block_id", error.alias("error"))
+     .write.parquet(f"{root}/damaged"))
+
+    damaged = (spark.read.parquet(f"{root}/damaged").groupBy("path")
+               .agg(F.count("*").alias("n_damaged"), F.min("offset").alias("first_damage")))
+    found = places.groupBy(F.col("source").alias("path")).agg(F.count("*").alias("n_found"))
+    saved = (_read_section(spark, f"{root}/entities", "entities")
+             .groupBy(F.col("source").alias("path")).agg(F.count("*").alias("n_entities")))
+    report = files.select("path").join(found, "path", "left").join(damaged, "path", "left").join(saved, "path", "left")
+    report = report.fillna(0, ["n_found", "n_damaged", "n_entities"])
+    return report.select("path", (F.col("n_found") - F.col("n_damaged")).alias("n_frames"), "n_damaged", "n_entities",
+                         "first_damage", ((F.col("n_found") > 0) & (F.col("n_damaged") == 0)).alias("complete"))

@@ -40,6 +40,11 @@ def decode_extracts_to_table(spark: SparkSession, folder: str) -> DataFrame:
                                          new_run_folder(spark, "entity-table"))
 
 
+def recover_map_files(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.recover_map_files(spark, read_table(spark, folder, "map_downloads"),
+                                  new_run_folder(spark, "recovered"))
+
+
 # --- Jobs over raw extract files --------------------------------------------
 
 def block_area_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -402,6 +402,26 @@ def frame_index(data: bytes) -> list[tuple[int, str, int, int]]:
     return frames
 
 
+def frames_before_loss(data: bytes) -> list[tuple[int, int | None, int | None]]:
+    """Frames of a framed file that may be damaged, as (offset, blob offset, blob size).
+
+    Where a frame's header is unreadable or the file ends inside the frame, nothing
+    behind it can be found: the last entry is its offset, without a blob.
+    """
+    handle = _InMemory(data)
+    frames = []
+    offset = 0
+    while offset < len(data):
+        try:
+            _, blob_offset, blob_size = frame_at(handle, len(data), offset)
+        except DecodeError:
+            frames.append((offset, None, None))
+            break
+        frames.append((offset, blob_offset, blob_size))
+        offset = blob_offset + blob_size
+    return frames
+
+
 # ---------------------------------------------------------------------------
 # Task-side adapters: Arrow batches in, Arrow batches out.
 
@@ -498,6 +518,13 @@ def frame_index_series(contents):
     return pd.Series(out)
 
 
+def frames_before_loss_series(contents):
+    """pandas UDF body: each file's bytes to its frames, damaged ones included."""
+    import pandas as pd
+    return pd.Series([[{"begin": begin, "offset": offset, "size": size}
+                       for begin, offset, size in frames_before_loss(data or b"")] for data in contents])
+
+
 # ---------------------------------------------------------------------------
 # Reading framed files straight from storage, for files too large to be one value.
 

@@ -91,6 +91,19 @@ def pbf_frames(files: DataFrame) -> DataFrame:
                     .alias("blob")))
 
 
+def damaged_file_frames(files: DataFrame) -> DataFrame:
+    """Frames of files that may be damaged as rows (source, block_id, begin, blob).
+
+    `begin` is the byte offset of the frame in its file. The blob is null where the
+    rest of the file is lost.
+    """
+    frames = F.pandas_udf(pbf.frames_before_loss_series, "array<struct<begin:bigint,offset:bigint,size:bigint>>")
+    return (files.select(F.col("path").alias("source"), "content",
+                         F.posexplode(frames("content")).alias("block_id", "f"))
+            .select("source", F.col("block_id").cast("bigint").alias("block_id"), F.col("f.begin").alias("begin"),
+                    F.expr("substring(content, cast(f.offset as int) + 1, cast(f.size as int))").alias("blob")))
+
+
 def scan_pbf(files: DataFrame) -> DataFrame:
     """Entities of every framed file; fails the job if any frame cannot be decoded.
 
