@@ -8,8 +8,9 @@ down the levels: its place in the next level is the rank of its continuation bit
 So any token can be read without decoding the ones around it.
 
 Files are Parquet with one row a segment, in order of document id: partition and
-segment number, document ids, token counts, and the levels. A segment ends with the
-document that takes it past `SEGMENT_TOKENS`.
+segment number, the tokens before it in its partition, document ids, token counts,
+and the levels. A segment ends with the
+document that takes it past `segment_tokens`.
 
 Defined results: a null or empty text has only the end id; documents without id
 come first; repeated ids stay apart, in the order of a hash of their text.
@@ -21,6 +22,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +40,13 @@ RANK_STEP = 512
 CACHED_WORDS = 300_000
 #: Visible ASCII and Latin-1 letters: normalisation only changes their case.
 _PLAIN = "[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*"
+#: Such letters and the marks behind them; the split pattern cuts between the two, and only there.
+_LETTERS_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)").fullmatch
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
-SEGMENT = pa.schema([("partition", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                     ("counts", pa.list_(pa.int64())), ("levels", pa.list_(LEVEL))])
-SEGMENT_SQL = ("partition int, segment int, doc_ids array<bigint>, counts array<bigint>, "
+SEGMENT = pa.schema([("partition", pa.int32()), ("segment", pa.int32()), ("before", pa.int64()),
+                     ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("levels", pa.list_(LEVEL))])
+SEGMENT_SQL = ("partition int, segment int, before bigint, doc_ids array<bigint>, counts array<bigint>, "
                "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
 
 
@@ -106,33 +110,48 @@ class WordEncoder:
         special = "|".join(re.escape(token["content"]) for token in content["added_tokens"])
         self.plain = re.compile(f"(?!.*(?:{special})){_PLAIN}" if special else _PLAIN).fullmatch
         self.pieces = _Pieces(self.tokenizer.model)
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.words = _Words(self._encoded, {})
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        new = set(words).difference(self.words)
-        if new:
-            if len(self.words) > CACHED_WORDS:
-                self.words, self.older = {}, self.words
-                new = set(words)
-            if len(self.pieces) > 2 * CACHED_WORDS:
-                self.pieces.clear()
-            for word in new:
-                self.words[word] = self.older.get(word) or self._encoded(word)
-        return b"".join(map(self.words.__getitem__, words))
+        if len(self.words) > CACHED_WORDS:
+            self.words.older = {}
+            self.words = _Words(self._encoded, self.words)
+        if len(self.pieces) > 2 * CACHED_WORDS:
+            self.pieces.clear()
+        return b"".join(map(self.words.__getitem__, text.split()))
 
     def _encoded(self, word: bytes) -> bytes:
         if word.isalpha():
             return self.pieces[word.lower().decode()]
-        if word[:-1].isalpha() and word[-1:] in b".,;:":
-            return self.pieces[word[:-1].lower().decode()] + self.pieces[chr(word[-1])]
         text = word.decode()
+        simple = _LETTERS_AND_MARKS(text)
+        if simple:
+            letters, marks = simple.groups()
+            return self.pieces[letters.lower()] + (self.pieces[marks] if marks else b"")
         if self.plain(text):
             return b"".join(map(self.pieces.__getitem__, self.cut(text.lower())))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, kept with its words for the later tasks of a worker."""
+    return WordEncoder(path)
+
+
+class _Words(dict):
+    """Token ids of words, taken from older ones or worked out when first asked for."""
+
+    def __init__(self, encoded: Callable[[bytes], bytes], older: dict[bytes, bytes]):
+        super().__init__()
+        self.encoded, self.older = encoded, older
+
+    def __missing__(self, word: bytes) -> bytes:
+        # Reading `older` with `get` works out nothing there.
+        ids = self[word] = self.older.get(word) or self.encoded(word)
+        return ids
+
+
 class _Pieces(dict):
     """Token ids of lower-case pieces, worked out when first asked for."""
 
@@ -148,16 +167,17 @@ class _Pieces(dict):
 
 
 def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[bytes], bytes]],
-                 end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
+                 end_id: int, id_column: str = "doc_id", text_column: str = "text",
+                 segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Encode all documents and write them to `path` in ascending order of id."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(), np.uint32(end_id).tobytes()
         partition, number = TaskContext.get().partitionId(), 0
-        doc_ids, coded, size = [], [], 0
+        doc_ids, coded, size, before = [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
-            row = {"partition": partition, "segment": number, "doc_ids": doc_ids,
+            row = {"partition": partition, "segment": number, "before": before, "doc_ids": doc_ids,
                    "counts": [len(c) // 4 for c in coded],
                    "levels": pack(np.frombuffer(b"".join(coded), np.uint32))}
             return pa.RecordBatch.from_pylist([row], schema=SEGMENT)
@@ -167,9 +187,10 @@ def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[byt
                 doc_ids.append(doc_id)
                 coded.append(encode(text) + end)
                 size += len(coded[-1]) // 4
-                if size >= SEGMENT_TOKENS:
+                if size >= segment_tokens:
                     yield segment()
                     number += 1
+                    before += size
                     doc_ids, coded, size = [], [], 0
         if doc_ids:
             yield segment()
@@ -183,13 +204,9 @@ def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[byt
 def read_tokens(stored: DataFrame) -> DataFrame:
     """Every document of the files: (id, start, ids), `start` counting all tokens before it."""
     size = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    sizes = stored.select("partition", "segment", size.alias("size"))
-    # Few rows are ordered at a time: the partitions first, then the segments of each.
-    parts = (sizes.groupBy("partition").agg(F.sum("size").alias("part_size"))
-             .withColumn("part_start", F.sum("part_size").over(Window.orderBy("partition")) - F.col("part_size")))
-    starts = (sizes.withColumn("before", F.sum("size").over(
-        Window.partitionBy("partition").orderBy("segment")) - F.col("size"))
-        .join(parts, "partition").select("partition", "segment", (F.col("part_start") + F.col("before")).alias("start")))
+    start = F.sum("size").over(Window.orderBy("partition")) - F.col("size")
+    parts = (stored.groupBy("partition").agg(F.sum(size).alias("size"))
+             .select("partition", start.alias("part_start")))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,6 +219,7 @@ def read_tokens(stored: DataFrame) -> DataFrame:
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - counts),
                      pa.ListArray.from_arrays(offsets, ids)], names=["id", "start", "ids"])
 
-    return (stored.join(starts, ["partition", "segment"])
-            .select("start", "doc_ids", "counts", "levels")
+    # One row for each task that wrote: small enough to order in one place and to broadcast.
+    return (stored.join(F.broadcast(parts), "partition")
+            .select((F.col("part_start") + F.col("before")).alias("start"), "doc_ids", "counts", "levels")
             .mapInArrow(documents, "id bigint, start bigint, ids array<int>"))

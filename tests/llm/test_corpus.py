@@ -5,6 +5,7 @@ import os
 import random
 import time
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,7 +16,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from mapaudit.llm import (bpe, chat, decontamination, language_id, line_dedup, quality_classifier,
                           quality_rules, simhash, substring_dedup, token_store)
-from mapaudit.llm.text import per_worker
 from mapaudit.operators.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, row string, bits int"
@@ -283,12 +283,14 @@ def test_codes_give_any_token():
         assert [token_store.token_at(levels, i) for i in range(0, size, 11)] == ids[::11].tolist()
 
 
-def test_token_files_in_order_of_id(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("segment_tokens", [50, 1_000_000])
+def test_token_files_in_order_of_id(spark, tmp_path, segment_tokens):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(7)
     texts = [None, "", "ÀÉ'S don't, x;y <|endoftext|>. a\u0301 \u0130I", *(made_up(rng, 30) for _ in range(200))]
     docs = docs_of(spark, texts).orderBy("text")
-    token_store.write_tokens(docs, f"{tmp_path}/ids", per_worker(lambda: token_store.WordEncoder(path)), end_id=2)
+    token_store.write_tokens(docs, f"{tmp_path}/ids", partial(token_store.word_encoder, path), end_id=2,
+                             segment_tokens=segment_tokens)
     found = token_store.read_tokens(spark.read.parquet(f"{tmp_path}/ids")).orderBy("id").collect()
     library, start = Tokenizer.from_file(path), 0
     for row, text in zip(found, texts, strict=True):
@@ -344,3 +346,14 @@ def test_empty_tables(spark, rows, vocabulary):
     references = quality_rules.language_references(docs)
     assert docs.select(quality_rules.apply_rules(references, "text")).count() == 0
     assert docs.select(bpe.encode("text", vocabulary)).count() == 0
+
+
+def test_words_are_encoded_as_the_library_does(monkeypatch):
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, library = token_store.WordEncoder(path), Tokenizer.from_file(path)
+    rng = random.Random(10)
+    letters = "aBzÀßÿé×÷ªµ1'.,%$|<>-_`{\\漢́"
+    for _ in range(300):
+        text = " ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(20))
+        assert np.frombuffer(encode(text.encode()), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
