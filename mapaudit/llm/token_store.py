@@ -37,7 +37,7 @@ from mapaudit.llm.text import texts
 
 SEGMENT_TOKENS = 1_000_000
 RANK_STEP = 512
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 #: Visible ASCII and Latin-1 letters: normalisation only changes their case.
 _PLAIN = "[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*"
 #: Such letters and the marks behind them; the split pattern cuts between the two, and only there.
