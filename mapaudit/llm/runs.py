@@ -98,7 +98,7 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of each document's tokens, read back from token files."""
     path = f"{new_run_folder(spark, 'tokens')}/codes"
-    encoder = partial(token_store.word_encoder, vocabulary_file("word_bpe_49k.json"))
+    encoder = partial(token_store.WordEncoder, vocabulary_file("word_bpe_49k.json"))
     token_store.write_tokens(read_table(spark, folder, "documents"), path, encoder, end_id=2)
 
     @F.arrow_udf("bigint")

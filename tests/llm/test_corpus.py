@@ -289,7 +289,7 @@ def test_token_files_in_order_of_id(spark, tmp_path, segment_tokens):
     rng = random.Random(7)
     texts = [None, "", "ÀÉ'S don't, x;y <|endoftext|>. a\u0301 \u0130I", *(made_up(rng, 30) for _ in range(200))]
     docs = docs_of(spark, texts).orderBy("text")
-    token_store.write_tokens(docs, f"{tmp_path}/ids", partial(token_store.word_encoder, path), end_id=2,
+    token_store.write_tokens(docs, f"{tmp_path}/ids", partial(token_store.WordEncoder, path), end_id=2,
                              segment_tokens=segment_tokens)
     found = token_store.read_tokens(spark.read.parquet(f"{tmp_path}/ids")).orderBy("id").collect()
     library, start = Tokenizer.from_file(path), 0
