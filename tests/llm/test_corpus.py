@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import time
 from collections import Counter
 from functools import partial
@@ -195,6 +196,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 61)}, 101: 100}
 
 
+def test_size_estimates_of_components_do_not_grow_with_the_rounds(spark, capsys):
+    links = spark.createDataFrame([(i, i + 1) for i in range(10)], "a bigint, b bigint")
+    connected_components(links).explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]*)", capsys.readouterr().out)
+    assert sizes and all(size.endswith((" B", " KiB")) and "E+" not in size for size in sizes)
+
+
 def test_recurring_lines_stay_once(spark):
     line = "Posted on {} by the editors"
     texts = [f"own text {'abcdefgh'[i]} of doc\n{line.format(i)}\n\nshort one" for i in range(8)] + [None, ""]
