@@ -70,3 +70,14 @@ def test_a_crossing_lies_where_the_roads_meet(spark):
     nodes = spark.createDataFrame([(1, 0.0, 0.0, None, None), (2, 2.0, 2.0, None, None), (3, 0.0, 1.0, None, None), (4, 1.0, 0.0, None, None)], NODES)
     ways = spark.createDataFrame([(1, [1, 2], "road", None), (2, [3, 4], "path", 0)], WAYS)
     assert [tuple(r) for r in roads.crossing_ways_without_node(nodes, ways).collect()] == [(1, 0, 2, 0, 0.5, 0.5)]
+
+
+def test_what_lies_inside_a_border_of_many_ways(spark):
+    n = 400
+    corners = [(i, min(i, 100, max(300 - i, 0)) / 100, min(max(i - 100, 0), 100, n - i) / 100, None, None) for i in range(n)]
+    order = random.Random(1).sample(range(n), n)
+    nodes = spark.createDataFrame(corners + [(500, 0.5, 0.5, None, "school"), (501, 1.5, 0.5, None, "school"),
+                                             (502, 1.0, 0.5, None, "school")], NODES)
+    ways = spark.createDataFrame([(order[i], [i, (i + 1) % n], None, None) for i in range(n)], WAYS)
+    relations = spark.createDataFrame([(1, [(i, "way", "outer") for i in range(n)])], RELATIONS)
+    assert rows_of(areas.areas_around_nodes(nodes, ways, relations)) == [(500, 1, False), (502, 1, True)]
