@@ -11,6 +11,7 @@ from mapaudit.operators.skew import salted_left_join
 
 ANONYMOUS = 0
 SESSION_GAP_MINUTES = 60
+EDITS_PER_TASK = 500_000
 DELETE = "delete"
 
 
@@ -19,28 +20,42 @@ def edit_sessions(entities: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
 
     Copies of an edit count once; anonymous edits, and those without editor or time, are left
     out. Sessions are first found within each day, so that one very active editor is many
-    groups, and then joined where they run on: a day has few sessions of one editor.
+    groups, and then joined where they run on: a day has few sessions of one editor. The
+    number of tasks follows the number of edits, so a task's memory does not grow with the map.
     """
     edits = (entities.where(F.col("uid").isNotNull() & (F.col("uid") != ANONYMOUS) & F.col("edited_at").isNotNull())
-             .select("uid", "edited_at", "entity_type", "id", "changeset").distinct())
-    gap = gap_minutes * 60_000_000
+             .select("uid", "edited_at", "entity_type", "id", "changeset", F.to_date("edited_at").alias("day")))
+    tasks = edits.count() // EDITS_PER_TASK + 1
+    day, editor = Window.partitionBy("uid", "day"), Window.partitionBy("uid").orderBy("part")
+    in_order = day.orderBy("edited_at")
 
-    def begins(time: str, before: str, window):
-        apart = F.unix_micros(time) - F.lag(F.unix_micros(before)).over(window)
-        return F.when(apart.isNull() | (apart > gap), F.col(time))
+    def apart(before: str, time: str):
+        gap = F.unix_micros(time) - F.unix_micros(before)
+        return gap.isNull() | (gap > gap_minutes * 60_000_000)
 
-    day = Window.partitionBy("uid", F.to_date("edited_at")).orderBy("edited_at")
-    edits = (edits.withColumn("begins", begins("edited_at", "edited_at", day))
-             .withColumn("part", F.max("begins").over(day)).drop("begins").checkpoint())
-    editor = Window.partitionBy("uid").orderBy("part")
-    parts = (edits.groupBy("uid", "part").agg(F.max("edited_at").alias("part_end"))
-             .withColumn("begins", begins("part", "part_end", editor))
+    edits = (edits.repartition(tasks, "uid", "day")
+             .withColumn("before", F.lag("edited_at").over(in_order)).withColumn("day_end", F.max("edited_at").over(day))
+             .withColumn("begins", apart("before", "edited_at"))
+             .withColumn("part", F.max(F.when(F.col("begins"), F.col("edited_at"))).over(in_order)).checkpoint())
+    # Only a day's first part can run on from the day before.
+    parts = (edits.where("begins").select("uid", "part", "before", "day_end").repartition(tasks, "uid")
+             .withColumn("day_before", F.lag("day_end").over(editor))
+             .withColumn("begins", F.when(F.col("before").isNotNull() | apart("day_before", "part"), F.col("part")))
              .select("uid", "part", F.max("begins").over(editor).alias("session_start")))
-    return (edits.join(parts, ["uid", "part"]).groupBy("uid", "session_start")
-            .agg(F.max("edited_at").alias("session_end"),
-                 F.count_distinct(F.struct("entity_type", "id", "edited_at")).alias("n_edits"),
-                 F.count_distinct(F.struct("entity_type", "id")).alias("n_entities"),
-                 F.count_distinct("changeset").alias("n_changesets")))
+    edits = (edits.repartition(tasks, "uid", "part").join(parts.repartition(tasks, "uid", "part"), ["uid", "part"])
+             .select("uid", "session_start", "edited_at", "entity_type", "id", "changeset"))
+    # Each entity and each changeset of a session becomes one row, so the session itself only adds up.
+    entity = ["uid", "session_start", "entity_type", "id"]
+    by_entity = (edits.repartition(tasks, *entity).groupBy(*entity)
+                 .agg(F.max("edited_at").alias("session_end"), F.count_distinct("edited_at").alias("n_edits"))
+                 .select("uid", "session_start", "session_end", "n_edits", F.lit(1).alias("n_entities"), F.lit(0).alias("n_changesets")))
+    by_changeset = (edits.where(F.col("changeset").isNotNull()).select("uid", "session_start", "changeset")
+                    .repartition(tasks, "uid", "session_start", "changeset").distinct()
+                    .select("uid", "session_start", F.lit(None).alias("session_end"), F.lit(0).alias("n_edits"),
+                            F.lit(0).alias("n_entities"), F.lit(1).alias("n_changesets")))
+    return (by_entity.union(by_changeset).groupBy("uid", "session_start")
+            .agg(F.max("session_end").alias("session_end"),
+                 *[F.sum(n).alias(n) for n in ("n_edits", "n_entities", "n_changesets")]))
 
 
 def tag_usage(entities: DataFrame) -> DataFrame:

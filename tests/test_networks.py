@@ -1,13 +1,14 @@
 """Networks, merged and cut maps, and edits, against versions that read row by row."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
 import sequential_map
 from entity_builder import Map, frame
 from helpers import as_multiset, folder, rows_of
-from mapaudit.operators import merging, networks
+from mapaudit.operators import edits, merging, networks
 from mapaudit.operators import skew
 from mapaudit.plans import runs
 from mapaudit.sources.tables import read_entities, read_table
@@ -92,3 +93,18 @@ def test_changes_are_applied_once(spark, name):
     tables = [read_table(spark, folder(name), f"map_{part}") for part in ("nodes", "ways", "changes")]
     expected = sequential_map.apply_map_changes(*[[r.asDict() for r in t.collect()] for t in tables])
     assert rows_of(runs.apply_map_changes(spark, folder(name))) == as_multiset(expected)
+
+
+def test_sessions_are_found_by_as_many_tasks_as_the_edits_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr(edits, "EDITS_PER_TASK", 40)
+    rng = random.Random(3)
+    evening = datetime(2024, 5, 1, 20)
+    rows = [(rng.choice([1, 2, 3, 0, None]), evening + timedelta(minutes=20 * rng.randrange(200)), rng.choice(["node", "way"]),
+             rng.randrange(5), rng.choice([None, 7, 8])) for _ in range(400)]
+    columns = ["uid", "edited_at", "entity_type", "id", "changeset"]
+    table = spark.createDataFrame(rows + rows[:50], "uid bigint, edited_at timestamp, entity_type string, id bigint, changeset bigint")
+    found = edits.edit_sessions(table)
+    assert rows_of(found) == as_multiset(sequential_map.edit_sessions([dict(zip(columns, row)) for row in rows]))
+    found.explain()
+    n = sum(1 for row in rows + rows[:50] if row[0])
+    assert f", {n // 40 + 1}), REPARTITION_BY_NUM" in capsys.readouterr().out
