@@ -72,3 +72,17 @@ def test_a_phrase_is_counted_for_one_cycle_after_both_parts_are_known():
     assert counts(1) == [1, 2, 2]
     slots[hashes[b"b"] >> np.uint64(40)] = 2  # reached in the second scan, so the third and fourth count
     assert [counts(scan) for scan in range(2, 5)] == [[1, 2], [1, 2], []]  # b a, a b
+
+
+def test_counts_are_the_same_in_spans_of_any_length(monkeypatch):
+    texts = [b"a b c a b. a b c\nd", b"", b"a b c d e a b c"] * 5
+    block = collocations.Block(collocations._block("en", texts, 0))
+    found = []
+    for length in (1, 7, 1000):
+        monkeypatch.setattr(collocations, "SPAN_TOKENS", length)
+        counts = Counter()
+        for batch in block.count(np.ones(1 << 10, np.uint8), 1, 2, 3):
+            assert length > 7 or len(batch) <= 8
+            counts.update(dict(zip(batch["key"].to_pylist(), batch["n"].to_pylist())))
+        found.append(counts)
+    assert found[0] == found[1] == found[2] and sum(found[0].values()) > 0
