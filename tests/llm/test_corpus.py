@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from mapaudit.llm import (bpe, chat, decontamination, language_id, line_dedup, quality_classifier,
                           quality_rules, simhash, substring_dedup, token_store)
+from mapaudit.operators import components
 from mapaudit.operators.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, row string, bits int"
@@ -196,6 +197,30 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 61)}, 101: 100}
 
 
+def test_components_of_a_small_table_take_no_rounds_of_joins(spark, monkeypatch):
+    monkeypatch.setattr(components, "salted_left_join", None)
+    links = spark.createDataFrame([((7, i), (7, i + 1)) for i in range(500)],
+                                  "a struct<area: bigint, way: bigint>, b struct<area: bigint, way: bigint>")
+    assert {tuple(r.component) for r in connected_components(links).collect()} == {(7, 0)}
+
+
+def test_components_that_cross_partitions(spark):
+    rng = random.Random(3)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(330)]
+    lowest = list(range(400))
+    for _ in lowest:
+        for a, b in pairs:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = [tuple(r) for r in connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(found) == [(i, low) for i, low in enumerate(lowest) if low != i]
+
+
 def test_size_estimates_of_components_do_not_grow_with_the_rounds(spark, capsys):
     links = spark.createDataFrame([(i, i + 1) for i in range(10)], "a bigint, b bigint")
     connected_components(links).explain("cost")
