@@ -86,3 +86,14 @@ def test_counts_are_the_same_in_spans_of_any_length(monkeypatch):
             counts.update(dict(zip(batch["key"].to_pylist(), batch["n"].to_pylist())))
         found.append(counts)
     assert found[0] == found[1] == found[2] and sum(found[0].values()) > 0
+
+
+def test_few_rare_phrases_pass_for_frequent_ones(spark):
+    rng = np.random.default_rng(1)
+    slots = np.zeros((2, 1 << 15), np.uint8)
+    hashes = rng.integers(0, 1 << 63, 24_000, dtype=np.uint64) << np.uint64(1)
+    keys = (hashes[:4_000] >> np.uint64(24) << np.uint64(8)).view(np.int64)
+    collocations._mark_reached(slots, spark.createDataFrame([(int(key),) for key in keys], "key bigint"), 2)
+    known = collocations._slot_of(hashes, slots)
+    assert (known[:4_000] == 3).all()
+    assert (known[4_000:] > 0).mean() < 0.03  # one table of 65,536 slots would let 6 % pass
