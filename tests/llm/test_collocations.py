@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,47 @@ def test_few_rare_phrases_pass_for_frequent_ones(spark):
     known = collocations._slot_of(hashes, slots)
     assert (known[:4_000] == 3).all()
     assert (known[4_000:] > 0).mean() < 0.03  # one table of 65,536 slots would let 6 % pass
+
+
+@pytest.mark.parametrize("most", [10, 300, 10**6])
+def test_packed_counts_add_up_and_stay_small(monkeypatch, most):
+    monkeypatch.setattr(collocations, "PACKED_KEYS", most)
+    rng = np.random.default_rng(2)
+    keys = rng.integers(0, 1 << 40, 40_000) << 8 | 2
+    slots = np.zeros((2, 1 << 15), np.uint8)
+    tasks = [rng.choice(keys[:size], 20_000) for size in (50, 40_000, 40_000)]
+    sent = [batch for task in tasks for batch in collocations._packed_news(
+        [pa.RecordBatch.from_pydict({"key": task, "n": np.ones(len(task), np.int64)})], slots)]
+    assert sum(len(x) for batch in sent for x in batch["counts"].to_pylist()) < 8 * sum(len(set(task)) for task in tasks)
+    rows = sorted((row for batch in sent for row in batch.to_pylist()), key=lambda row: row["bucket"])
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 7], collocations._PACKED) for i in range(0, len(rows), 7)]
+    found = {True: Counter(), False: Counter()}
+    for batch in collocations._packed_totals(batches, 1, 5):
+        for reached, (_, (some, n)) in zip(batch["reached"].to_pylist(), collocations._unpack([batch])):
+            assert not found[reached].keys() & set(some.tolist())
+            found[reached].update(dict(zip(some.tolist(), n.tolist())))
+    counts = Counter(np.concatenate(tasks).tolist())
+    assert found[True] == {key: n for key, n in counts.items() if n >= 5}
+    assert found[False] == {key: n for key, n in counts.items() if n < 5}
+
+
+def test_phrases_known_as_frequent_are_not_sent_again():
+    keys = np.arange(1, 9) << 40
+    slots = np.zeros((2, 1 << 15), np.uint8)
+    counts = [pa.RecordBatch.from_pydict({"key": keys, "n": np.ones(8, np.int64)})]
+    assert sum(batch["size"][i].as_py() for batch in collocations._packed_news(counts, slots) for i in range(len(batch))) == 8
+    assert list(collocations._packed_news(counts, np.ones_like(slots))) == []
+
+
+@pytest.mark.parametrize("most", [3, 10**6])
+def test_packed_phrases_add_up(monkeypatch, most):
+    monkeypatch.setattr(collocations, "PACKED_KEYS", most)
+    texts = [b"a b c a b. a b \xc3\xa9\nd", b"", b"a b c d e a b c"]
+    rows = [row for lang in ("en", "de", "en")
+            for batch in collocations.Block(collocations._block(lang, texts, 0)).texts(np.ones(1 << 10, np.uint8), 2)
+            for row in batch.to_pylist()]
+    rows.sort(key=lambda row: row["bucket"])
+    found = [tuple(row.values()) for batch in collocations._phrase_totals(
+        [pa.RecordBatch.from_pylist(rows, collocations._PACKED_PHRASES)], 5) for row in batch.to_pylist()]
+    assert sorted(found) == [("de", "a", 5), ("de", "a b", 5), ("de", "b", 5),
+                             ("en", "a", 10), ("en", "a b", 10), ("en", "b", 10), ("en", "b c", 6), ("en", "c", 6)]
