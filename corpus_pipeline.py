@@ -50,11 +50,11 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text back."""
-    path = vocabulary_file("byte_bpe_50k.json")
+    tokens = bpe.round_trip("text", vocabulary_file("byte_bpe_50k.json"))
     text = F.coalesce("text", F.lit(""))
-    return (docs.withColumn("ids", bpe.encode("text", path))
-            .select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                    (bpe.decode("ids", path) == text).alias("exact")))
+    return (docs.withColumn("tokens", tokens)
+            .select("doc_id", "lang", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids",
+                    (F.col("tokens.decoded") == text).alias("exact")))
 
 
 STAGES = [

@@ -56,6 +56,23 @@ def test_texts_are_encoded_once_for_several_uses(spark, vocabulary, capsys):
     assert capsys.readouterr().out.count("[ids(") == 1
 
 
+def test_round_trip_equals_encoding_and_decoding(spark, vocabulary):
+    rng = random.Random(11)
+    docs = docs_of(spark, [made_up(rng) for _ in range(200)] + [None, ""])
+    apart = docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    apart = apart.withColumn("decoded", bpe.decode("ids", vocabulary)).orderBy("doc_id").collect()
+    assert docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("t")).select("doc_id", "t.*") \
+        .orderBy("doc_id").collect() == apart
+
+
+def test_a_task_that_tokenizes_needs_one_python_worker(spark, capsys):
+    tokens = corpus_pipeline.tokenize(spark, docs_of(spark, ["some text", None]).withColumn("source", F.lit("web")), "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    some, none = tokens.orderBy("doc_id").collect()
+    assert some.n_tokens == len(some.ids) > 0 == none.n_tokens and some.exact and none.exact
+
+
 def test_automaton_finds_every_window_and_short_item():
     rng = random.Random(2)
     for _ in range(300):
