junction_geometries: join junction points before the drawn lines

Symptom: On 84 MB of map data, junction_geometries wrote 644 MB of shuffle files and read 730 MB.
Evidence: 525 MB of that were finished polylines, sent by node id once for each junction on their way, only to look up the junction's own point.
Fix: Look up the point while a row is still a pair of node id and way id, where no shuffle is needed, and join the polylines last, by way id.
Effect: at 1 GB of input CPU 662 -> 496 s, shuffle 6.58 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 306 MB; at 6 GB of input CPU 2170 -> 1619 s, shuffle 40.30 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 396 -> 336 MB; with hot keys, at 1 GB of input CPU 623 -> 490 s, shuffle 6.58 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 306 MB.

@@ -244,7 +244,8 @@ def junction_geometries(entities: DataFrame) -> DataFrame:
     lines = polylines(ways, points)
     junction = points.select("node_id", F.col("lat").alias("junction_lat"),
                              F.col("lon").alias("junction_lon"))
-    return (through.join(lines, "way_id").join(junction, "node_id", "left")
+    # The lines come last, so that they are not sent on once for each of their junctions.
+    return (through.join(junction, "node_id", "left").join(lines, "way_id")
             .select("node_id", "way_id", "junction_lat", "junction_lon", "points"))
 
 

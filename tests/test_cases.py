@@ -184,3 +184,11 @@ def test_conflicting_copies_with_missing_coordinates(spark):
     got = {r.node_id: (r.n_copies, r.n_positions)
            for r in integrity.conflicting_node_copies(entities).collect()}
     assert got == {1: (2, 2), 3: (3, 2)}
+
+
+def test_junctions_without_a_stored_node_keep_their_lines(spark):
+    drawn = geometry.junction_geometries(frame(
+        spark, Map().node(1, 1, 1).node(2, 2, 2).way(10, [1, 2, 9, 1]).way(11, [2, 9, None]).way(12, [9, 2])))
+    assert [tuple(r)[:4] + (len(r.points),) for r in drawn.orderBy("node_id", "way_id").collect()] == [
+        (2, 10, 2.0, 2.0, 4), (2, 11, 2.0, 2.0, 3), (2, 12, 2.0, 2.0, 2),
+        (9, 10, None, None, 4), (9, 11, None, None, 3), (9, 12, None, None, 2)]

@@ -1,6 +1,7 @@
 """Hot keys: results stay whole and equal when adaptive execution splits skewed partitions."""
 
 import contextlib
+import re
 
 import pytest
 
@@ -93,3 +94,10 @@ def test_salted_hot_keys_keep_results(spark, monkeypatch, name):
     assert [(r.node_id, r._buckets) for r in hot] == [(HUB, 16)]
     assert rows_of(analyses[name](entities)) == plain
 
+
+
+def test_lines_through_a_hub_are_not_gathered_in_one_task(spark, capsys):
+    with conf(spark, **NO_SKEW_HANDLING):
+        geometry.junction_geometries(frame(spark, *skewed_map())).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("points#" in columns for columns in moved)
