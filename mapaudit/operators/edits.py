edit_sessions: count sessions in the task that holds their day

Symptom: On 84 MB of map data, edit_sessions wrote 320 MB of shuffle files and read 347 MB.
Evidence: The first shuffle, by editor and day, took 53 MB. Seven more took 267 MB to join sessions over midnight and to count them, for all edits, though few sessions come near midnight.
Fix: Count edits, entities and changesets right where a day's edits lie. Only sessions that begin or end within the allowed gap of midnight go through the later shuffles.
Effect: at 1 GB of input CPU 542 -> 469 s, shuffle 3.32 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 419 -> 252 MB; at 6 GB of input CPU 2344 -> 1596 s, shuffle 19.58 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 252 MB; with hot keys, at 1 GB of input CPU 551 -> 404 s, shuffle 2.98 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 252 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapaudit.operators.merging import latest_entities
@@ -19,28 +19,43 @@ def edit_sessions(entities: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     """Each editor's edits, grouped so that a session's edits follow within `gap_minutes`.
 
     Copies of an edit count once; anonymous edits, and those without editor or time, are left
-    out. Sessions are first found within each day, so that one very active editor is many
-    groups, and then joined where they run on: a day has few sessions of one editor. The
-    number of tasks follows the number of edits, so a task's memory does not grow with the map.
+    out. Edits are first grouped within each day, so that one very active editor is many
+    groups. Most sessions end in the day they began and are counted there. Only those that may
+    run on over midnight are joined and counted again. The number of tasks follows the
+    number of edits, so a task's memory does not grow with the map.
     """
     edits = (entities.where(F.col("uid").isNotNull() & (F.col("uid") != ANONYMOUS) & F.col("edited_at").isNotNull())
              .select("uid", "edited_at", "entity_type", "id", "changeset", F.to_date("edited_at").alias("day")))
     tasks = edits.count() // EDITS_PER_TASK + 1
-    day, editor = Window.partitionBy("uid", "day"), Window.partitionBy("uid").orderBy("part")
-    in_order = day.orderBy("edited_at")
+    gap_micros = gap_minutes * 60_000_000
+    by_time = Window.partitionBy("uid", "day").orderBy("edited_at", "entity_type", "id")
+    part, editor = Window.partitionBy("uid", "day", "part"), Window.partitionBy("uid").orderBy("part")
+    counts = ["n_edits", "n_entities", "n_changesets"]
 
-    def apart(before: str, time: str):
+    def apart(before: Column, time: str):
         gap = F.unix_micros(time) - F.unix_micros(before)
-        return gap.isNull() | (gap > gap_minutes * 60_000_000)
+        return gap.isNull() | (gap > gap_micros)
 
+    def on_day(time: str, micros: int):
+        return F.to_date(F.timestamp_micros(F.unix_micros(time) + micros)) == F.col("day")
+
+    edit, by_changeset = F.struct("edited_at", "entity_type", "id"), part.orderBy(F.col("changeset").asc_nulls_last())
     edits = (edits.repartition(tasks, "uid", "day")
-             .withColumn("before", F.lag("edited_at").over(in_order)).withColumn("day_end", F.max("edited_at").over(day))
-             .withColumn("begins", apart("before", "edited_at"))
-             .withColumn("part", F.max(F.when(F.col("begins"), F.col("edited_at"))).over(in_order)).checkpoint())
-    # Only a day's first part can run on from the day before.
-    parts = (edits.where("begins").select("uid", "part", "before", "day_end").repartition(tasks, "uid")
-             .withColumn("day_before", F.lag("day_end").over(editor))
-             .withColumn("begins", F.when(F.col("before").isNotNull() | apart("day_before", "part"), F.col("part")))
+             .withColumns({"begins": apart(F.lag("edited_at").over(by_time), "edited_at"),
+                           "is_copy": edit.eqNullSafe(F.lag(edit).over(by_time))})
+             .withColumn("part", F.max(F.when(F.col("begins"), F.col("edited_at"))).over(by_time))
+             # The highest rank is the number of distinct values.
+             .withColumn("entity_rank", F.dense_rank().over(part.orderBy("entity_type", "id")))
+             .withColumn("changeset_rank", F.when(F.col("changeset").isNotNull(), F.dense_rank().over(by_changeset)))
+             .withColumns({"part_end": F.max("edited_at").over(part), "n_edits": F.count_if(~F.col("is_copy")).over(part),
+                           "n_entities": F.max("entity_rank").over(part),
+                           "n_changesets": F.coalesce(F.max("changeset_rank").over(part), F.lit(0))})
+             .withColumn("whole", on_day("part", -gap_micros) & on_day("part_end", gap_micros))
+             .where("begins or not whole").checkpoint())
+    whole = edits.where("whole").select("uid", F.col("part").alias("session_start"), F.col("part_end").alias("session_end"), *counts)
+    edits = edits.where("not whole")
+    parts = (edits.where("begins").select("uid", "part", "part_end").repartition(tasks, "uid")
+             .withColumn("begins", F.when(apart(F.lag("part_end").over(editor), "part"), F.col("part")))
              .select("uid", "part", F.max("begins").over(editor).alias("session_start")))
     edits = (edits.repartition(tasks, "uid", "part").join(parts.repartition(tasks, "uid", "part"), ["uid", "part"])
              .select("uid", "session_start", "edited_at", "entity_type", "id", "changeset"))
@@ -53,9 +68,8 @@ def edit_sessions(entities: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
                     .repartition(tasks, "uid", "session_start", "changeset").distinct()
                     .select("uid", "session_start", F.lit(None).alias("session_end"), F.lit(0).alias("n_edits"),
                             F.lit(0).alias("n_entities"), F.lit(1).alias("n_changesets")))
-    return (by_entity.union(by_changeset).groupBy("uid", "session_start")
-            .agg(F.max("session_end").alias("session_end"),
-                 *[F.sum(n).alias(n) for n in ("n_edits", "n_entities", "n_changesets")]))
+    return whole.union(by_entity.union(by_changeset).groupBy("uid", "session_start")
+                       .agg(F.max("session_end").alias("session_end"), *[F.sum(n).alias(n) for n in counts]))
 
 
 def tag_usage(entities: DataFrame) -> DataFrame:

@@ -108,3 +108,24 @@ def test_sessions_are_found_by_as_many_tasks_as_the_edits_need(spark, monkeypatc
     found.explain()
     n = sum(1 for row in rows + rows[:50] if row[0])
     assert f", {n // 40 + 1}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+EDIT_COLUMNS = ["uid", "edited_at", "entity_type", "id", "changeset"]
+EDITS = "uid bigint, edited_at timestamp, entity_type string, id bigint, changeset bigint"
+
+
+def test_sessions_near_midnight(spark):
+    midnight, hour, tick = datetime(2024, 5, 2), timedelta(hours=1), timedelta(microseconds=1)
+    times = {1: [-hour, 0 * hour], 2: [-hour, tick], 3: [-hour - tick, -tick, hour - tick, 2 * hour],
+             4: [0.9 * n * hour for n in range(-30, 60)], 5: [-2 * hour, -hour, hour, 2 * hour + tick], 6: [hour, 12 * hour, 12.5 * hour, 23 * hour]}
+    rows = [(uid, midnight + time, kind, 7, changeset) for uid, after in times.items() for n, time in enumerate(after)
+            for kind, changeset in [("node", n % 3), ("node", None), (None, None), ("way", 5)][:n % 4 + 1]]
+    found = edits.edit_sessions(spark.createDataFrame(rows, EDITS))
+    assert rows_of(found) == as_multiset(sequential_map.edit_sessions([dict(zip(EDIT_COLUMNS, row)) for row in rows]))
+
+
+def test_sessions_within_a_day_are_not_moved_again(spark, capsys):
+    noon = datetime(2024, 5, 1, 12)
+    edits.edit_sessions(spark.createDataFrame([(1, noon, "node", 1, 1), (1, noon, "way", 1, None)], EDITS)).explain()
+    counted_at_once = capsys.readouterr().out.split("HashAggregate")[0]
+    assert "Scan ExistingRDD" in counted_at_once and "Exchange" not in counted_at_once
