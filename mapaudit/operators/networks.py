@@ -55,20 +55,20 @@ def way_network_edges(entities: DataFrame) -> DataFrame:
     several. A stretch has no length if one of its nodes has no known position.
     """
     lists = latest_ways(entities).select("way_id", without_repeats(F.col("node_refs")).alias("nodes"))
-    refs = (lists.where(F.size("nodes") > 1)
-            .select("way_id", F.size("nodes").alias("n"), F.posexplode("nodes").alias("idx", "node_id")))
-    # Lists of one node give no edge, but make the node a vertex where others pass it.
-    listed = lists.select(F.size("nodes").alias("n"), F.posexplode("nodes").alias("idx", "node_id"))
-    is_end = (F.col("idx") == 0) | (F.col("idx") == F.col("n") - 1)
-    vertices = listed.groupBy("node_id").agg((F.bool_or(is_end) | (F.count("*") > 1)).alias("is_vertex"))
-    nodes = vertices.join(latest_points(entities), "node_id", "left")
+    refs = lists.where(F.size("nodes") > 1).select("way_id", F.posexplode("nodes").alias("idx", "node_id"))
+    # Lists of one node give no edge, but make the node a vertex where others pass it. A node
+    # that ends one way and is passed by another is listed twice, so counting finds it too.
+    listed = lists.select(F.explode("nodes").alias("node_id"))
+    nodes = (listed.groupBy("node_id").agg((F.count("*") > 1).alias("is_shared"))
+             .join(latest_points(entities), "node_id", "left"))
     placed = salted_left_join(refs, nodes, ["node_id"], [F.col("way_id"), F.col("idx")])
     along = Window.partitionBy("way_id").orderBy("idx")
+    begins_edge = F.when(F.col("node_id").isNotNull(), (F.col("idx") == 0) | F.col("is_shared"))
     steps = placed.select(
-        "way_id", "idx", F.col("node_id").alias("from_node"), F.lead("node_id").over(along).alias("to_node"),
-        (F.sum(F.col("is_vertex").cast("int")).over(along) - 1).cast("int").alias("edge_idx"), "n",
+        "way_id", "idx", "node_id", F.lead("node_id").over(along).alias("to_node"),
+        (F.sum(begins_edge.cast("int")).over(along) - 1).cast("int").alias("edge_idx"), F.lead("idx").over(along).alias("next_idx"),
         great_circle_m(F.col("lat"), F.col("lon"), F.lead("lat").over(along), F.lead("lon").over(along)).alias("metres"))
-    return (steps.where(F.col("idx") < F.col("n") - 1).groupBy("way_id", "edge_idx")
-            .agg(F.min_by("from_node", "idx").alias("from_node"), F.max_by("to_node", "idx").alias("to_node"),
+    return (steps.where(F.col("next_idx").isNotNull()).groupBy("way_id", "edge_idx")
+            .agg(F.min_by("node_id", "idx").alias("from_node"), F.max_by("to_node", "idx").alias("to_node"),
                  (F.count("*") + 1).cast("int").alias("n_points"),
                  F.when(F.count("metres") == F.count("*"), F.sum("metres")).alias("length_m")))

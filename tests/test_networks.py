@@ -1,6 +1,7 @@
 """Networks, merged and cut maps, and edits, against versions that read row by row."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -129,3 +130,17 @@ def test_sessions_within_a_day_are_not_moved_again(spark, capsys):
     edits.edit_sessions(spark.createDataFrame([(1, noon, "node", 1, 1), (1, noon, "way", 1, None)], EDITS)).explain()
     counted_at_once = capsys.readouterr().out.split("HashAggregate")[0]
     assert "Scan ExistingRDD" in counted_at_once and "Exchange" not in counted_at_once
+
+
+def test_edges_of_lists_with_unknown_nodes(spark):
+    ways = Map().way(10, [None, 1, 2, 3]).way(11, [4, None, 2, None]).way(12, [6]).way(13, [5, 6, 7]).way(14, [8, 8]).way(15, [9, 20, 9, 21]).way(16, [None, None])
+    found = networks.way_network_edges(frame(spark, ways))
+    assert rows_of(found) == as_multiset([
+        (10, None, None, 1, 2, None), (10, -1, 1, 2, 2, None), (10, 0, 2, 3, 2, None), (11, 0, 4, 2, 3, None), (11, 1, 2, None, 2, None),
+        (13, 0, 5, 6, 2, None), (13, 1, 6, 7, 2, None), (15, 0, 9, 9, 3, None), (15, 1, 9, 21, 2, None)])
+
+
+def test_a_placed_reference_is_moved_as_six_columns(spark, capsys):
+    networks.way_network_edges(frame(spark, *random_map(1))).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[(\d+)\]: .*\blat#.*", capsys.readouterr().out)
+    assert sorted(moved) == ["5", "6"]  # a node's position with its bucket, and then each reference to it
